@@ -175,3 +175,52 @@ def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int
         val = row.get(f"s{t}")
         out.append(((val / total) if (k >= 2 and val is not None and total) else None, k, int(total)))
     return out
+
+
+def labelled_points(df: DataFrame, vec_col: str, label_col: str) -> DataFrame:
+    """Rows collapsed to distinct ``(vector, label)``: ``pid, v, w, lab``."""
+    from typica.session import shared_dir
+    shared_dir(df.sparkSession)
+    pts = (df.select(F.col(vec_col).alias("v"), F.col(label_col).cast("int").alias("c"))
+           .groupBy("v", "c").agg(F.count(F.lit(1)).alias("w")))
+    pts = pts.select(F.monotonically_increasing_id().alias("pid"), "v", "w", F.array("c").alias("lab"))
+    return pts.checkpoint(eager=True)
+
+
+def silhouette_of_labels(df: DataFrame, vec_col: str, label_col: str, metric: str) -> float:
+    """Mean silhouette of a labelled table; fewer than two clusters is an error."""
+    pts = labelled_points(df, vec_col, label_col)
+    if metric == "squared":
+        value, k = squared_silhouettes(pts)[0]
+    else:
+        value, k, _ = euclidean_silhouettes(pts, pts)[0]
+    if k < 2:
+        raise ValueError(f"silhouette needs at least two clusters, found {k}")
+    return value
+
+
+SAMPLE_BUCKETS = 1 << 30
+
+
+def sampled_euclidean_silhouette(df: DataFrame, vec_col: str, label_col: str, sample_cols,
+                                 target_rows: int = 20_000) -> tuple[float, int]:
+    """Euclidean silhouette averaged over a repeatable hash sample of anchor rows.
+
+    Anchors are the rows whose hash of ``sample_cols`` falls below the
+    sampling fraction, so the sample is the same on every run and
+    partitioning; every anchor's ``a`` and ``b`` are exact sums over all
+    points.  When the sample would hold every row the result is exact.
+    """
+    n = df.count()
+    fraction = 1.0 if n <= target_rows else target_rows / n
+    refs = labelled_points(df, vec_col, label_col)
+    if fraction >= 1.0:
+        anchors = refs
+    else:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in sample_cols]), F.lit(SAMPLE_BUCKETS))
+        sample = df.where(bucket < F.lit(int(fraction * SAMPLE_BUCKETS)))
+        anchors = labelled_points(sample, vec_col, label_col)
+    value, k, used = euclidean_silhouettes(anchors, refs)[0]
+    if k < 2:
+        raise ValueError(f"silhouette needs at least two clusters, found {k}")
+    return value, used

@@ -53,3 +53,14 @@ def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pca.cutoff_frame(spark, min_ratio=1e-12)
     finally:
         wide.unpersist()
+
+
+def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the component scores as header CSV (keys, PC1..PCm), then read them back."""
+    from typica.session import run_dir
+    from typica.sources.csv import read_scores_csv, write_scores_csv
+    vec, pca = _fit(spark, tables_dir)
+    scores = pca.transform(vec, "features", "scores", keep=MATRIX_KEYS)
+    path = run_dir(spark, "scores_csv")
+    write_scores_csv(scores, path, MATRIX_KEYS, pca.m)
+    return read_scores_csv(spark, path, "Date string, emp_id bigint", pca.m)

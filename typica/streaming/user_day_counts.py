@@ -4,58 +4,33 @@ The stream reads login event files in arrival order.  Each event counts
 once, from its first-arriving copy, and only if that copy landed at most
 72 hours after the event happened.
 
-* De-duplication is a stateful operator keyed by ``event_id``
-  (``applyInPandasWithState``): within a micro-batch it keeps the copy with
-  the earliest ``ingest_ts``; across batches the key's state says the
-  event was already seen.  State lives in the checkpoint and is evicted by
-  an event-time timeout once the watermark has passed the event, after
-  which any further copy is dropped as late by the watermark anyway.
-* The sink is ``foreachBatch``: every batch writes its partial counts (and
-  its late events) into its own ``batch_id`` partition with overwrite, so
-  a batch replayed after a failure or restart replaces itself and adds
-  nothing.  The final table is the sum over batches.
+Every micro-batch goes through ``foreachBatch`` as ordinary DataFrame work:
+
+1. the batch's copies collapse to the earliest ``ingest_ts`` per
+   ``event_id`` (one aggregation, combined map-side);
+2. events already seen by earlier batches are removed with an anti join
+   against the seen-ids table, which lives in the checkpoint folder and is
+   partitioned by batch and event day; only the event days present in the
+   batch are read, so the lookup stays small however long the stream runs;
+3. the batch writes its new ids, its partial counts and its late events
+   into its own ``batch_id`` partitions with overwrite.
+
+A batch replayed after a failure or a restart reads only earlier batches'
+ids and replaces its own partitions, so it adds nothing twice.  The final
+table is the sum of the batches' partial counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from typica.sources.events import LOGIN_TYPES, normalised_type, utc_day
+from typica.session import exists
+from typica.sources.events import LOGIN_TYPES, earliest_copies, normalised_type, utc_day
 
 LATE_AFTER_SECONDS = 72 * 3600
-FIRST_SCHEMA = "event_id long, emp_id long, event_type string, event_ts timestamp, ingest_ts timestamp"
-STATE_SCHEMA = "seen boolean"
-COUNT_COLUMNS = ["emp_id", "day", *LOGIN_TYPES]
-
-
-def _first_copy(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    batch = [p for p in pdfs if not p.empty]
-    if state.exists or not batch:
-        return
-    pdf = pd.concat(batch, ignore_index=True)
-    first = pdf.sort_values(["ingest_ts"], kind="stable").head(1)
-    event_ms = int(pd.Timestamp(first["event_ts"].iloc[0]).value // 1_000_000)
-    state.update((True,))
-    state.setTimeoutTimestamp(max(event_ms, state.getCurrentWatermarkMs()) + 1)
-    yield first[["event_id", "emp_id", "event_type", "event_ts", "ingest_ts"]]
-
-
-def first_copies(events: DataFrame, watermark_delay: str = "96 hours") -> DataFrame:
-    """Streaming first-arriving copy of every event (the earliest within a batch)."""
-    return (events.select("event_id", "emp_id", "event_type", "event_ts", "ingest_ts")
-            .withWatermark("event_ts", watermark_delay)
-            .groupBy("event_id")
-            .applyInPandasWithState(_first_copy, FIRST_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+FIRST_COLUMNS = ["event_id", "ingest_ts", "emp_id", "event_type", "event_ts"]
 
 
 def is_late(late_after_seconds: int = LATE_AFTER_SECONDS):
@@ -72,26 +47,49 @@ def batch_counts(firsts: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
         *[F.sum(F.when(F.col("event_type") == x, 1).otherwise(0)).cast("bigint").alias(x) for x in LOGIN_TYPES])
 
 
-def _writer(out_dir: str, late_after_seconds: int):
+def new_first_copies(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Earliest copy per event of this batch, minus events seen in earlier batches."""
+    spark = batch.sparkSession
+    firsts = earliest_copies(batch.select(*FIRST_COLUMNS), FIRST_COLUMNS) \
+        .withColumn("event_day", utc_day("event_ts"))
+    if not exists(spark, seen_dir):
+        return firsts
+    days = [r[0] for r in firsts.select("event_day").distinct().collect()]
+    if not days:
+        return firsts
+    seen = (spark.read.schema("event_id bigint, batch_id bigint, event_day date").parquet(seen_dir)
+            .where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+            .select("event_id", "event_day"))
+    return firsts.join(seen, ["event_id", "event_day"], "left_anti")
+
+
+def _writer(out_dir: str, seen_dir: str, late_after_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.persist()
-        try:
-            batch_counts(firsts, late_after_seconds).write.mode("overwrite").parquet(
-                f"{out_dir}/counts/batch_id={batch_id}")
-            firsts.where(is_late(late_after_seconds)).write.mode("overwrite").parquet(
-                f"{out_dir}/late/batch_id={batch_id}")
-        finally:
-            firsts.unpersist()
+        spark = batch.sparkSession
+        part = f"batch_id={batch_id}"
+        new_dir = f"{out_dir}/_new/{part}"
+        new_first_copies(batch, batch_id, seen_dir).write.mode("overwrite").parquet(new_dir)
+        firsts = spark.read.parquet(new_dir)
+        firsts.select("event_id", "event_day").write.mode("overwrite").partitionBy("event_day") \
+            .parquet(f"{seen_dir}/{part}")
+        batch_counts(firsts, late_after_seconds).write.mode("overwrite").parquet(f"{out_dir}/counts/{part}")
+        firsts.where(is_late(late_after_seconds)).drop("event_day") \
+            .write.mode("overwrite").parquet(f"{out_dir}/late/{part}")
     return write
 
 
 def start_user_day_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           schema, files_per_batch: int = 1, available_now: bool = True,
                           late_after_seconds: int = LATE_AFTER_SECONDS) -> StreamingQuery:
-    """Start the counting stream over the Parquet files of ``source_dir``."""
+    """Start the counting stream over the Parquet files of ``source_dir``.
+
+    Seen event ids are kept below the checkpoint folder, next to the
+    stream's offsets and commits.
+    """
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
-    writer = (first_copies(events).writeStream.foreachBatch(_writer(out_dir, late_after_seconds))
+    seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_event_ids"
+    writer = (events.writeStream.foreachBatch(_writer(out_dir, seen_dir, late_after_seconds))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

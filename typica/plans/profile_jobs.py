@@ -22,7 +22,7 @@ from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, usable_embedding
 from typica.plans.profiling import ProfileModel, fit_profile
 from typica.session import run_dir
 from typica.sources.cells import (
-    cells_to_matrix as pivot_cells, current_cells, next_version, profile_to_cells,
+    cells_to_matrix as pivot_cells, next_version, profile_to_cells,
     read_snapshot_text, upsert_cells, write_snapshot)
 from typica.sources.csv import read_activity_csv, write_profile_csv, write_scores_csv
 from typica.sources.events import LOGIN_TYPES, shared_event_user_days, EVENT_TYPES
@@ -52,7 +52,7 @@ def run_cell_job(spark: SparkSession, cells: DataFrame, stored_profile: DataFram
     Undecodable counter cells count as absent.  The merged profile cells
     are written as a new snapshot; the table being read is never touched.
     """
-    matrix = pivot_cells(current_cells(cells, by_row=True), names=None)
+    matrix = pivot_cells(cells)
     features = [c for c in matrix.columns if c != "row_key"]
     model = fit_profile(matrix, ["row_key"], features, settings)
     profile = model.profile_frame(spark)

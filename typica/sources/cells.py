@@ -75,18 +75,25 @@ def qualifiers(cells: DataFrame, family: str) -> list:
     return sorted(r["q"] for r in rows)
 
 
-def cells_to_matrix(current: DataFrame, family: str = "c", names: list | None = None) -> DataFrame:
+def cells_to_matrix(cells: DataFrame, family: str = "c", names: list | None = None) -> DataFrame:
     """One row per row key with a current cell in ``family``; one bigint column per qualifier.
 
-    An invalid value counts as absent (null).
+    An invalid value counts as absent (null).  Cells of other families are
+    dropped before the single shuffle, by text row key; choosing the
+    current version and pivoting both reuse that partitioning.
     """
-    checked = checked_counters(current, family)
-    prefix = len(family) + 2
-    checked = checked.withColumn("q", F.substring("column", prefix, 1 << 20))
+    fam = family_cells(cells, family)
     if names is None:
-        names = qualifiers(family_cells(current, family), family)
-    good = F.when(F.col("reason").isNull(), F.col("parsed"))
-    return checked.groupBy("row_key").pivot("q", names).agg(F.max(good))
+        names = qualifiers(fam, family)
+    prefix = len(family) + 2
+    keyed = fam.select(text("row_key").alias("row_key"),
+                       F.substring(text("column"), prefix, 1 << 20).alias("q"), "value", "version")
+    cur = (keyed.repartition("row_key").groupBy("row_key", "q")
+           .agg(F.max(F.struct("version", "value")).alias("cur"))
+           .select("row_key", "q", F.col("cur.value").alias("value")))
+    good = F.when(counter_reason("value").isNull(), counter_value("value"))
+    cur = cur.select("row_key", "q", good.alias("v"))
+    return cur.groupBy("row_key").agg(*[F.max(F.when(F.col("q") == n, F.col("v"))).alias(n) for n in names])
 
 
 def split_row_key(matrix: DataFrame) -> DataFrame:

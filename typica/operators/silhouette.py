@@ -81,99 +81,90 @@ def squared_silhouettes(labelled: DataFrame) -> list:
     return out
 
 
-def _s_expr(a: Column, b: Column, own_n: Column) -> Column:
-    top = F.greatest(a, b)
-    return (F.when(own_n <= 1, F.lit(0.0))
-            .when(top <= 0, F.lit(0.0))
-            .otherwise(F.try_divide(b - a, top)))
-
-
 # Euclidean ------------------------------------------------------------------
 
-def _block_sums_fn(n_labels_total: int, offsets: list, sizes: list):
-    """Pandas cogroup kernel: per anchor, weighted distance sums per (key, cluster)."""
+def _block_sums_fn(offsets: list, sizes: list):
+    """Pandas cogroup kernel: per anchor, weighted distance sums per (labelling, cluster).
+
+    Emits long rows ``(pid, t, c, s)`` so the sums of several blocks are
+    added by an ordinary aggregation.
+    """
+    total = sum(sizes)
+    t_of = np.concatenate([np.full(k, t) for t, k in enumerate(sizes)]).astype(np.int32)
+    c_of = np.concatenate([np.arange(k) for k in sizes]).astype(np.int32)
 
     def kernel(anchors: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
         if anchors.empty or refs.empty:
-            return pd.DataFrame({"pid": pd.Series([], dtype="int64"), "sums": pd.Series([], dtype=object)})
+            return pd.DataFrame({"pid": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="int32"),
+                                 "c": pd.Series([], dtype="int32"), "s": pd.Series([], dtype="float64")})
         xa = np.stack(anchors["v"].to_numpy()).astype(np.float64)
         xr = np.stack(refs["v"].to_numpy()).astype(np.float64)
         wr = refs["w"].to_numpy().astype(np.float64)
         labs = np.stack(refs["lab"].to_numpy()).astype(np.int64)
-        weights = np.zeros((xr.shape[0], n_labels_total))
+        weights = np.zeros((xr.shape[0], total))
         rows = np.arange(xr.shape[0])
         for t, off in enumerate(offsets):
             weights[rows, off + labs[:, t]] = wr
-        out = np.empty((xa.shape[0], n_labels_total))
+        out = np.empty((xa.shape[0], total))
         step = max(1, 4_000_000 // max(1, xr.shape[0] * xa.shape[1]))
-        for s in range(0, xa.shape[0], step):
-            diff = xa[s:s + step, None, :] - xr[None, :, :]
-            out[s:s + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) @ weights
-        return pd.DataFrame({"pid": anchors["pid"].to_numpy(), "sums": list(out)})
+        for i in range(0, xa.shape[0], step):
+            diff = xa[i:i + step, None, :] - xr[None, :, :]
+            out[i:i + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) @ weights
+        pid = anchors["pid"].to_numpy()
+        return pd.DataFrame({"pid": np.repeat(pid, total), "t": np.tile(t_of, len(pid)),
+                             "c": np.tile(c_of, len(pid)), "s": out.reshape(-1)})
 
     return kernel
 
 
-def euclidean_sums(anchors: DataFrame, refs: DataFrame, sizes: list,
-                   block_points: int = BLOCK_POINTS) -> tuple[DataFrame, list]:
-    """Per anchor: ``pid, w, lab, sums`` with Euclidean distance sums to every cluster.
-
-    ``sizes[t]`` is the number of cluster ids (0..size-1) of labelling t.
-    """
-    a = anchors.select("pid", "v", "w", "lab")
-    r = refs.select("pid", "v", "w", "lab")
-    n_a = a.count()
-    n_r = r.count()
-    ba = max(1, math.ceil(n_a / block_points))
-    br = max(1, math.ceil(n_r / block_points))
-    a_blk = (a.withColumn("i", F.pmod(F.xxhash64("v"), F.lit(ba)))
-             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
-    r_blk = (r.withColumn("j", F.pmod(F.xxhash64("v"), F.lit(br)))
-             .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(ba - 1)))))
-    size_list = [int(x) for x in sizes]
-    offsets = [sum(size_list[:t]) for t in range(len(size_list))]
-    total = sum(size_list)
-    kernel = _block_sums_fn(total, offsets, size_list)
-    partial = (a_blk.groupBy("i", "j").cogroup(r_blk.groupBy("i", "j"))
-               .applyInPandas(kernel, "pid long, sums array<double>"))
-    summed = partial.groupBy("pid").agg(*[F.sum(F.col("sums")[t]).alias(f"t{t}") for t in range(total)])
-    summed = summed.select("pid", F.array(*[F.col(f"t{t}") for t in range(total)]).alias("sums"))
-    return a.join(summed, "pid"), offsets
+def _s_expr(a: Column, b: Column, own_n: Column) -> Column:
+    top = F.greatest(a, b)
+    return (F.when(own_n <= 1, F.lit(0.0))
+            .when(top <= 0, F.lit(0.0))
+            .otherwise(F.try_divide(b - a, top)))
 
 
 def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int = BLOCK_POINTS) -> list:
     """``[(silhouette or None, non-empty clusters, anchor weight)]`` per labelling.
 
     With ``anchors`` equal to ``refs`` this is the exact all-pairs value.
+    Points are hashed into blocks of about ``block_points``; each pair of
+    an anchor block and a reference block meets in one cogroup task.
     """
+    spark = refs.sparkSession
     m, n_lab = _width(refs)
     moments = cluster_moments(refs, m)
     sizes = [(max(moments[t]) + 1) if moments.get(t) else 1 for t in range(n_lab)]
-    joined, offsets = euclidean_sums(anchors, refs, sizes, block_points)
-    cols = []
-    for t in range(n_lab):
-        clusters = moments.get(t, {})
-        if len(clusters) < 2:
-            continue
-        ids = sorted(clusters)
-        lab = F.col("lab")[t]
-        n_lit = {c: clusters[c][0] for c in ids}
-        own_n = F.element_at(F.create_map(*[x for c in ids for x in (F.lit(c), F.lit(n_lit[c]))]), lab)
-        own_sum = F.get(F.col("sums"), lab + F.lit(offsets[t]))
-        a = F.try_divide(own_sum, own_n - 1)
-        b = F.least(*[F.when(lab != c, F.col("sums")[offsets[t] + c] / F.lit(float(n_lit[c]))) for c in ids]) \
-            if len(ids) > 1 else F.lit(None)
-        cols.append(F.sum(F.col("w") * _s_expr(a, b, own_n)).alias(f"s{t}"))
-    if cols:
-        row = joined.agg(F.sum("w").alias("W"), *cols).first().asDict()
-    else:
-        row = {"W": anchors.agg(F.sum("w")).first()[0]}
-    total = row["W"] or 0
+    offsets = [sum(sizes[:t]) for t in range(n_lab)]
+    a = anchors.select("pid", "v", "w", "lab")
+    r = refs.select("pid", "v", "w", "lab")
+    ba = max(1, math.ceil(a.count() / block_points))
+    br = max(1, math.ceil(r.count() / block_points))
+    a_blk = (a.withColumn("i", F.pmod(F.xxhash64("v"), F.lit(ba)))
+             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
+    r_blk = (r.withColumn("j", F.pmod(F.xxhash64("v"), F.lit(br)))
+             .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(ba - 1)))))
+    sums = (a_blk.groupBy("i", "j").cogroup(r_blk.groupBy("i", "j"))
+            .applyInPandas(_block_sums_fn(offsets, sizes), "pid long, t int, c int, s double")
+            .groupBy("pid", "t", "c").agg(F.sum("s").alias("s")))
+    size_rows = [(t, c, int(n)) for t in range(n_lab) for c, (n, _, _) in moments.get(t, {}).items()]
+    cluster_n = spark.createDataFrame(size_rows, "t int, c int, n bigint")
+    own = a.select("pid", "w", F.posexplode("lab").alias("t", "own"))
+    per = sums.join(F.broadcast(cluster_n), ["t", "c"]).join(own, ["pid", "t"])
+    is_own = F.col("c") == F.col("own")
+    ab = per.groupBy("pid", "t", "w").agg(
+        F.max(F.when(is_own, F.col("n"))).alias("own_n"),
+        F.max(F.when(is_own, F.try_divide(F.col("s"), F.col("n") - 1))).alias("a"),
+        F.min(F.when(~is_own, F.col("s") / F.col("n"))).alias("b"))
+    rows = (ab.groupBy("t").agg(F.sum(F.col("w") * _s_expr(F.col("a"), F.col("b"), F.col("own_n"))).alias("ws"),
+                                F.sum("w").alias("w")).collect())
+    by_t = {r["t"]: (r["ws"], r["w"]) for r in rows}
+    total_w = int(anchors.agg(F.sum("w")).first()[0] or 0)
     out = []
     for t in range(n_lab):
         k = len(moments.get(t, {}))
-        val = row.get(f"s{t}")
-        out.append(((val / total) if (k >= 2 and val is not None and total) else None, k, int(total)))
+        ws, w = by_t.get(t, (None, 0))
+        out.append(((ws / w) if (k >= 2 and ws is not None and w) else None, k, total_w))
     return out
 
 

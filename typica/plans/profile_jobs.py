@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.config import EUCLIDEAN, SQUARED, ProfileSettings
-from typica.operators.profile import PROFILE_COLUMNS
-from typica.plans.cell_jobs import COUNTERS, login_cells
+from typica.plans.cell_jobs import login_cells
 from typica.plans.event_jobs import day_hour_matrix, user_day_matrix, user_matrix
 from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, usable_embeddings
 from typica.plans.profiling import ProfileModel, fit_profile
 from typica.session import run_dir
 from typica.sources.cells import (
     cells_to_matrix as pivot_cells, next_version, profile_to_cells,
-    read_snapshot_text, upsert_cells, write_snapshot)
+    upsert_cells, write_snapshot)
 from typica.sources.csv import read_activity_csv, write_profile_csv, write_scores_csv
 from typica.sources.events import LOGIN_TYPES, shared_event_user_days, EVENT_TYPES
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS, numeric_features, read_table

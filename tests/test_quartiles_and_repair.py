@@ -107,3 +107,14 @@ def test_repair_keeps_rows_and_in_fence_values(spark, values):
             assert after == before
         else:
             assert after == s.median
+
+
+def test_narrowing_keeps_the_answer_exact(spark, monkeypatch):
+    from typica.operators import quantiles
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 50)
+    rng = np.random.default_rng(9)
+    vals = rng.exponential(size=4000).tolist()
+    df = frame(spark, {"v": vals})
+    q = quantiles.exact_quartiles(long_values(df, ["v"]), accuracy=20, features=["v"])["v"]
+    for got, p in ((q.q1, 0.25), (q.median, 0.5), (q.q3, 0.75)):
+        assert got == pytest.approx(midpoint(vals, p), rel=1e-12)

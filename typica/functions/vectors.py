@@ -16,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+UNROLL_LIMIT = 256
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -68,7 +71,7 @@ def project(v, mean: Sequence[float], components: Sequence[Sequence[float]]) ->
     """
     v = _col(v)
     d = len(mean)
-    if d <= 64:
+    if d * max(1, len(components)) <= UNROLL_LIMIT:
         centred = [v.getItem(i) - F.lit(float(mean[i])) for i in range(d)]
         outs = []
         for comp in components:

@@ -118,3 +118,38 @@ def silhouette_kernel(stats: list):
                             "ws": tot[:, 0], "w": tot[:, 1]})
 
     return run
+
+
+def farthest_kernel(seeds: list, mean: list | None):
+    """Per partition, the best next seed candidate as ``(d, v)``.
+
+    With no seeds yet the candidate is the point nearest ``mean`` (``d`` is
+    its squared distance); otherwise it is the point farthest from its
+    nearest seed (``d`` is minus that distance).  Ties go to the
+    lexicographically smallest vector, so the global minimum over
+    partitions is the same however the points are split.
+    """
+    cs = None if not seeds else np.asarray(seeds, dtype=np.float64)
+    mu = None if mean is None else np.asarray(mean, dtype=np.float64)[None, :]
+
+    def run(batches):
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _matrix(pdf["v"])
+            if cs is None:
+                diff = x - mu
+                d = np.einsum("ij,ij->i", diff, diff)
+            else:
+                d = -nearest_labels(x, cs)[1]
+            lo = d.min()
+            cand = x[d == lo]
+            order = np.lexsort(cand.T[::-1])
+            row = (float(lo), cand[order[0]].tolist())
+            if best is None or (row[0], row[1]) < (best[0], best[1]):
+                best = row
+        if best is not None:
+            yield pd.DataFrame({"d": [best[0]], "v": [best[1]]})
+
+    return run

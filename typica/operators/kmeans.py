@@ -28,8 +28,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typica.functions.vectors import nearest, squared_distance_to
-from typica.operators.kernels import label_kernel, lloyd_kernel, lloyd_schema
+from typica.functions.vectors import nearest
+from typica.operators.kernels import farthest_kernel, label_kernel, lloyd_kernel, lloyd_schema
 from typica.session import shared_dir
 
 
@@ -78,18 +78,29 @@ def point_summary(points: DataFrame) -> tuple[int, int, list]:
     return int(row["D"]), m, mean
 
 
+def _next_seed(points: DataFrame, seeds: list, mean: list):
+    rows = (points.select("v").mapInPandas(farthest_kernel(seeds, None if seeds else mean),
+                                           "d double, v array<double>").collect())
+    if not rows:
+        return None
+    return min(((r["d"], list(r["v"])) for r in rows), key=lambda dv: (dv[0], dv[1]))
+
+
 def farthest_first_seeds(points: DataFrame, k_max: int, mean: list) -> list:
-    """Up to ``k_max`` seeds; fewer only when there are fewer distinct points."""
-    best = points.agg(F.min(F.struct(squared_distance_to("v", mean).alias("d"),
-                                     F.col("v").alias("v"))).alias("b")).first()["b"]
-    seeds = [list(best["v"])]
+    """Up to ``k_max`` seeds; fewer only when there are fewer distinct points.
+
+    Each step is one pass: a NumPy kernel proposes one candidate per
+    partition and the driver keeps the best of those few rows.
+    """
+    first = _next_seed(points, [], mean)
+    if first is None:
+        return []
+    seeds = [first[1]]
     while len(seeds) < k_max:
-        dists = [squared_distance_to("v", s) for s in seeds]
-        mind = dists[0] if len(dists) == 1 else F.least(*dists)
-        best = points.agg(F.min(F.struct((-mind).alias("d"), F.col("v").alias("v"))).alias("b")).first()["b"]
-        if best is None or best["d"] == 0:
+        best = _next_seed(points, seeds, mean)
+        if best is None or best[0] == 0:
             break
-        seeds.append(list(best["v"]))
+        seeds.append(best[1])
     return seeds
 
 

@@ -18,6 +18,12 @@ Exact selection at scale works in two aggregations over the long
    thousand distinct values at most, never a whole column) then names the
    exact ``x[r]``.
 
+When a column is so large that a bracket could exceed ``MAX_BRACKET_ROWS``
+rows (about ``8 n / accuracy``), brackets are first narrowed: a grid of
+approximate percentiles over just the bracket's rows shrinks it about 300
+times per round, so the final ranking never handles more than a bounded
+slice of a column.
+
 A bracket that misses its rank (possible only if the sketch's guarantee
 fails) is retried without bounds, so the result is always exact.
 """
@@ -31,8 +37,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PROBS = (0.25, 0.5, 0.75)
-DEFAULT_ACCURACY = 100_000
+DEFAULT_ACCURACY = 10_000
 _SLACK = 3.0
+MAX_BRACKET_ROWS = 2_000_000
+_GRID = [i / 1000 for i in range(1001)]
 
 
 @dataclass(frozen=True)
@@ -91,6 +99,9 @@ def exact_quartiles(long: DataFrame, accuracy: int = DEFAULT_ACCURACY,
         for q in range(len(PROBS)):
             brackets[(r["feature"], q)] = (float(r["br"][2 * q]), float(r["br"][2 * q + 1]))
 
+    if counts and max(counts.values()) * (2 * _SLACK + 2) / accuracy > MAX_BRACKET_ROWS:
+        brackets = _narrow(spark, long, brackets, counts, accuracy)
+
     found: dict = {}
     pending = brackets
     for attempt in range(2):
@@ -118,6 +129,44 @@ def exact_quartiles(long: DataFrame, accuracy: int = DEFAULT_ACCURACY,
     return out
 
 
+def _bracket_table(spark: SparkSession, long: DataFrame, brackets: dict) -> DataFrame:
+    feature_type = long.schema["feature"].dataType
+    rows = [(feat, q, lo, hi) for (feat, q), (lo, hi) in brackets.items()]
+    return spark.createDataFrame(rows, f"feature {feature_type.simpleString()}, q int, lo double, hi double")
+
+
+def _narrow(spark: SparkSession, long: DataFrame, brackets: dict, counts: dict, accuracy: int,
+            rounds: int = 3) -> dict:
+    """Shrink brackets that may hold more than ``MAX_BRACKET_ROWS`` rows."""
+    brackets = dict(brackets)
+    for _ in range(rounds):
+        table = _bracket_table(spark, long, brackets)
+        lo = F.coalesce(F.col("lo"), F.lit(float("-inf")))
+        hi = F.coalesce(F.col("hi"), F.lit(float("inf")))
+        joined = long.join(F.broadcast(table), "feature")
+        sizes = (joined.groupBy("feature", "q")
+                 .agg(F.sum(F.when(F.col("value") < lo, 1).otherwise(0)).alias("below"),
+                      F.sum(F.when((F.col("value") >= lo) & (F.col("value") <= hi), 1).otherwise(0)).alias("inside"))
+                 .collect())
+        big = {(r["feature"], r["q"]): (int(r["below"]), int(r["inside"])) for r in sizes
+               if r["inside"] > MAX_BRACKET_ROWS}
+        if not big:
+            break
+        sub = _bracket_table(spark, long, {k: brackets[k] for k in big})
+        grids = (long.join(F.broadcast(sub), "feature")
+                 .where((F.col("value") >= lo) & (F.col("value") <= hi))
+                 .groupBy("feature", "q").agg(F.percentile_approx("value", _GRID, accuracy).alias("g"))
+                 .collect())
+        for r in grids:
+            key = (r["feature"], r["q"])
+            below, inside = big[key]
+            r0, r1 = _ranks(counts[key[0]], PROBS[key[1]])
+            i0 = max(0, int(math.floor((r0 - below) / inside * 1000)) - 2)
+            i1 = min(1000, int(math.ceil((r1 - below) / inside * 1000)) + 2)
+            brackets[key] = (float(r["g"][i0]), float(r["g"][i1]))
+    return brackets
+
+
 def _select_in_brackets(spark: SparkSession, long: DataFrame, brackets: dict, counts: dict) -> dict:
     """For each (feature, q) bracket, the exact values at its two target ranks."""
     feature_type = long.schema["feature"].dataType

@@ -120,7 +120,7 @@ def usable_embeddings(df: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
     emb = F.col("embedding")
     ok = (emb.isNotNull() & (F.size(emb) == width)
           & F.forall(emb, lambda x: x.isNotNull() & ~F.isnan(x)))
-    return df.where(ok).select("vec_id", F.transform(emb, lambda x: x.cast("double")).alias("embedding"))
+    return df.where(ok).select("vec_id", emb.cast("array<double>").alias("embedding"))
 
 
 def embedding_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from typica.operators.outliers import FeatureStats, Fences, fit_fences
 from typica.operators.pca import PcaFit, fit_pca
 from typica.operators.profile import PROFILE_SCHEMA, profile_from_clustering
 from typica.operators.silhouette import euclidean_silhouettes, squared_silhouettes
+from typica.session import shared_dir
 
 
 @dataclass
@@ -118,6 +119,18 @@ class ProfileModel:
         return ProfileModel(keys, features, fences, pca, None, [], profile_rows, settings)
 
 
+def materialise(df: DataFrame, keys, features) -> DataFrame:
+    """Write the pipeline input once to the shared checkpoint folder and read it from there.
+
+    Fitting reads its input several times (quartiles, PCA, scores); an
+    input derived by shuffles, such as counted events, is computed once
+    instead of once per pass, and the lineage is cut for what follows.
+    """
+    shared_dir(df.sparkSession)
+    cols = [F.col(k) for k in keys] + [F.col(f).cast("double").alias(f) for f in features]
+    return df.select(*cols).checkpoint(eager=True)
+
+
 def prepare_scores(df: DataFrame, keys, features, settings: ProfileSettings):
     """Fit fences and PCA; return them with the scored rows (keys, scores)."""
     fences = fit_fences(df, features, settings.iqr_factor)
@@ -156,6 +169,7 @@ def best_k(rows) -> tuple[int, float]:
 def fit_profile(df: DataFrame, keys, features, settings: ProfileSettings, k: int | None = None) -> ProfileModel:
     """Fit the whole profile; ``k`` fixes the number of clusters instead of sweeping."""
     keys, features = list(keys), list(features)
+    df = materialise(df, keys, features)
     fences, pca, scores = prepare_scores(df, keys, features, settings)
     points = weighted_points(scores, "scores")
     if k is not None:

@@ -131,3 +131,18 @@ def detector_score_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(df.where(F.col("Date") >= TRAINING_END))
 
 
+
+
+def user_day_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days from the training end on, scored against the profile of the days before.
+
+    The batch counterpart of the streaming scorer: counts come from the
+    whole login table, the model from the employee-day profile (k = 4)
+    fitted on earlier days, and each later day gets its nearest dense
+    centre, squared distance, that cluster's threshold and the flag.
+    """
+    counts = user_day_matrix(spark, tables_dir)
+    start = F.lit(TRAINING_END).cast("date")
+    model = fit_detector(counts.where(F.col("day") < start), ["emp_id", "day"], LOGIN_TYPES,
+                         run_dir(spark, "user_day_detector"), SQUARED, k=FIXED_K)
+    return model.score(counts.where(F.col("day") >= start))

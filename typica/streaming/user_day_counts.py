@@ -103,8 +103,15 @@ def read_user_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return parts.groupBy("emp_id", "day").agg(*[F.sum(t).cast("bigint").alias(t) for t in LOGIN_TYPES])
 
 
+LATE_SCHEMA = ("event_id bigint, ingest_ts timestamp, emp_id bigint, event_type string, "
+               "event_ts timestamp, batch_id bigint")
+
+
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/late")
+    """First copies that arrived too late to count, with their lag in hours."""
+    late = spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late")
+    lag = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(3_600_000_000)
+    return late.select("event_id", "emp_id", "event_type", "event_ts", "ingest_ts", lag.alias("lag_hours"))
 
 
 def run_to_end(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, schema,

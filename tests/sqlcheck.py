@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run on DuckDB over the same Parquet tables."""
+"""Compare a Spark result with expected SQL run on DuckDB over the same Parquet tables."""
 
 import datetime
 import glob

@@ -22,6 +22,7 @@ def test_fixture_matrix_and_versions(spark):
     assert matrix == {"2024-01-01": (1, 5), "2024-01-02": (2, None)}
 
 
+# Deliberately broken counter values, made up for the test.
 @pytest.mark.parametrize("value", ["1.5", "abc", "n/a", "-", "", "99999999999999999999"])
 def test_invalid_counters_fail_strict_decoding(spark, value):
     cells = cell_frame(spark, [("r1", "c:f1", "3", 1), ("r2", "c:f1", value, 1)])
@@ -36,6 +37,7 @@ def test_padded_and_signed_counters_are_valid(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up cells: a decimal, an overflowing number, a good value and bytes that are not UTF-8.
     rows = [("r1", "c:a", "1.5", 1), ("r2", "c:a", "99999999999999999999", 1), ("r3", "c:a", "4", 1)]
     cells = cell_frame(spark, rows).unionByName(spark.createDataFrame(
         [(bytearray(b"r4"), bytearray(b"c:a"), bytearray(b"\xff\xfe"), 1)], C.CELL_SCHEMA))

@@ -129,7 +129,7 @@ def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int
 
     With ``anchors`` equal to ``refs`` this is the exact all-pairs value.
     Points are hashed into blocks of about ``block_points``; each pair of
-    an anchor block and a reference block meets in one cogroup task.
+    an anchor block and a block of the other points meets in one cogroup task.
     """
     spark = refs.sparkSession
     m, n_lab = _width(refs)

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs of this package, one ``sql/<query>.sql`` file per job.
+"""Expected SQL for the jobs of this package, one ``sql/<query>.sql`` file per job.
 
 Each file states what its job returns in plain SQL over the input tables
 registered as views under their own names; tests run it on DuckDB and
@@ -16,5 +16,5 @@ def names() -> list:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()

@@ -45,3 +45,15 @@ def test_constant_input_fails(spark):
     df = spark.createDataFrame([([1.0, 2.0],)] * 5, "features array<double>")
     with pytest.raises(ValueError):
         fit_pca(df, "features")
+
+
+def test_gram_form_matches_covariance_form(spark):
+    from typica.operators.pca import wide_variance_ratios
+    rng = np.random.default_rng(21)
+    x = rng.poisson(3.0, size=(12, 40)).astype(float)
+    x[:, :5] += rng.normal(size=(12, 1)) * 4
+    df = spark.createDataFrame([(i, list(map(float, r))) for i, r in enumerate(x)], "day int, x array<double>")
+    gram = wide_variance_ratios(df, "day", "x")
+    cov = fit_pca(df, "x", 0.65, max_components=12).ratios
+    assert gram[:11] == pytest.approx(list(cov)[:11], abs=1e-9)
+    assert sum(gram) == pytest.approx(1.0)

@@ -153,3 +153,21 @@ def farthest_kernel(seeds: list, mean: list | None):
             yield pd.DataFrame({"d": [best[0]], "v": [best[1]]})
 
     return run
+
+
+def gram_kernel(n_rows: int):
+    """Per block of columns: centre each column over the rows and emit its share of ``Y Y^T``.
+
+    Input rows are ``(blk, r, x)`` for one column j per group of rows:
+    ``r`` is the row index, ``x`` an array of the block's column values
+    stored column by column.  Output: ``(a, b, g)`` for ``a <= b``.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = np.stack(pdf["x"].to_numpy()).astype(np.float64)  # columns x n_rows
+        cols = cols - cols.mean(axis=1, keepdims=True)
+        g = cols.T @ cols
+        a, b = np.triu_indices(n_rows)
+        return pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "g": g[a, b]})
+
+    return run

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.operators.outliers import fit_array_fences
-from typica.operators.pca import fit_pca
+from typica.operators.pca import WIDE_COLUMNS, PcaFit, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
 from typica.plans.event_jobs import day_user_matrix
 from typica.sources.tables import MATRIX_KEYS
@@ -37,22 +37,23 @@ def pca_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day-by-employee matrix, repaired per employee over the days, then PCA.
+    """Day-by-employee matrix, repaired per employee over the days, then PCA variance shares.
 
-    With far fewer days than employees only the first (days - 1)
-    components can carry variance, so only that many are decomposed.
+    Narrow matrices use the covariance form.  With many employees and few
+    days the shares come from the days' Gram matrix instead, which never
+    forms an employee-by-employee matrix.
     """
     wide = day_user_matrix(spark, tables_dir).select(
-        "day", F.transform("counts", lambda x: x.cast("double")).alias("x"))
-    wide = wide.persist()
-    try:
-        n_days, width = wide.select(F.count(F.lit(1)), F.max(F.size("x"))).first()
-        fences = fit_array_fences(wide, "x", int(width))
-        repaired = wide.select("day", fences.repair_array("x").alias("x"))
+        "day", F.transform("counts", lambda x: x.cast("double")).alias("x")).checkpoint(eager=True)
+    n_days, width = wide.select(F.count(F.lit(1)), F.max(F.size("x"))).first()
+    fences = fit_array_fences(wide, "x", int(width))
+    repaired = wide.select("day", fences.repair_array("x").alias("x"))
+    if int(width) <= WIDE_COLUMNS:
         pca = fit_pca(repaired, "x", VARIANCE_TARGET, max_components=min(int(width), int(n_days)))
         return pca.cutoff_frame(spark, min_ratio=1e-12)
-    finally:
-        wide.unpersist()
+    ratios = wide_variance_ratios(repaired, "day", "x")
+    shares = PcaFit(tuple(), tuple(), tuple(ratios), VARIANCE_TARGET, int(n_days))
+    return shares.cutoff_frame(spark, min_ratio=1e-12)
 
 
 def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,23 @@ from pyspark.sql import functions as F
 from typica.functions.vectors import project
 
 
+def cutoff_rows(ratios, variance: float, min_ratio: float | None = None) -> list:
+    """``(component, ratio, before, kept)``: kept while the share before it is below the target."""
+    rows, before = [], 0.0
+    for j, r in enumerate(ratios, start=1):
+        if min_ratio is None or r > min_ratio:
+            rows.append((j, float(r), float(before), bool(before < variance)))
+        before += r
+    return rows
+
+
+CUTOFF_SCHEMA = "component int, variance_ratio double, before double, kept boolean"
+
+
+def cutoff_frame(spark: SparkSession, ratios, variance: float, min_ratio: float | None = None) -> DataFrame:
+    return spark.createDataFrame(cutoff_rows(ratios, variance, min_ratio), CUTOFF_SCHEMA)
+
+
 @dataclass(frozen=True)
 class PcaFit:
     mean: tuple            # d column means
@@ -32,6 +49,7 @@ class PcaFit:
     ratios: tuple          # variance share of each fitted component
     variance: float        # cumulative target, e.g. 0.65
     n_rows: int
+    kept_count: int | None = None   # fixed number of kept components, as for a loaded model
 
     @property
     def before(self) -> list:
@@ -44,6 +62,8 @@ class PcaFit:
     @property
     def m(self) -> int:
         """Fewest components whose cumulative share reaches the target."""
+        if self.kept_count is not None:
+            return self.kept_count
         return sum(1 for b in self.before if b < self.variance)
 
     @property
@@ -65,10 +85,7 @@ class PcaFit:
         return spark.createDataFrame(rows, "component int, variance_ratio double, cumulative double")
 
     def cutoff_frame(self, spark: SparkSession, min_ratio: float | None = None) -> DataFrame:
-        rows = [(j, float(r), float(b), bool(b < self.variance))
-                for j, (r, b) in enumerate(zip(self.ratios, self.before), start=1)
-                if min_ratio is None or r > min_ratio]
-        return spark.createDataFrame(rows, "component int, variance_ratio double, before double, kept boolean")
+        return cutoff_frame(spark, self.ratios, self.variance, min_ratio)
 
     def components_frame(self, spark: SparkSession) -> DataFrame:
         rows = [(j, float(self.ratios[j - 1]), [float(x) for x in c], [float(x) for x in self.mean])

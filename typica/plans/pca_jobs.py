@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.operators.outliers import fit_array_fences
-from typica.operators.pca import WIDE_COLUMNS, PcaFit, fit_pca, wide_variance_ratios
+from typica.operators.pca import WIDE_COLUMNS, cutoff_frame, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
 from typica.plans.event_jobs import day_user_matrix
 from typica.sources.tables import MATRIX_KEYS
@@ -51,9 +51,7 @@ def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     if int(width) <= WIDE_COLUMNS:
         pca = fit_pca(repaired, "x", VARIANCE_TARGET, max_components=min(int(width), int(n_days)))
         return pca.cutoff_frame(spark, min_ratio=1e-12)
-    ratios = wide_variance_ratios(repaired, "day", "x")
-    shares = PcaFit(tuple(), tuple(), tuple(ratios), VARIANCE_TARGET, int(n_days))
-    return shares.cutoff_frame(spark, min_ratio=1e-12)
+    return cutoff_frame(spark, wide_variance_ratios(repaired, "day", "x"), VARIANCE_TARGET, min_ratio=1e-12)
 
 
 def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

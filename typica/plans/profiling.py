@@ -113,7 +113,8 @@ class ProfileModel:
         comps = sorted(spark.read.parquet(f"{path}/components").collect(), key=lambda r: r["component"])
         mean = tuple(comps[0]["center"]) if comps else tuple()
         pca = PcaFit(mean, tuple(tuple(r["loadings"]) for r in comps),
-                     tuple(r["variance_ratio"] for r in comps), 2.0, meta["n_rows"])
+                     tuple(r["variance_ratio"] for r in comps), meta["variance"], meta["n_rows"],
+                     kept_count=len(comps))
         profile_rows = [tuple(r) for r in spark.read.parquet(f"{path}/profile").collect()]
         settings = ProfileSettings(metric=meta["metric"])
         return ProfileModel(keys, features, fences, pca, None, [], profile_rows, settings)

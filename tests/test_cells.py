@@ -73,3 +73,9 @@ def test_numpy_style_centres_parse(spark):
     df = spark.createDataFrame([("[-4.78604239  7.02045285]",), ("[1.5, -2]",), ("[]",)], "t string")
     got = [r[0] for r in df.select(C.parse_center(F.col("t"))).collect()]
     assert got == [[-4.78604239, 7.02045285], [1.5, -2.0], []]
+
+
+def test_profile_cells_keyed_by_cluster(spark):
+    prof = profile(spark, [(0, 1.0, 3.0, 1.4, 10, [0.0, 0.0], 5.1), (2, 0.0, 4.0, 1.0, 12, [100.0, 0.0], 5.5)])
+    keys = {r["row_key"] for r in C.profile_to_cells(prof, key_by="cluster").collect()}
+    assert keys == {"0", "2"}

@@ -57,3 +57,15 @@ def test_gram_form_matches_covariance_form(spark):
     cov = fit_pca(df, "x", 0.65, max_components=12).ratios
     assert gram[:11] == pytest.approx(list(cov)[:11], abs=1e-9)
     assert sum(gram) == pytest.approx(1.0)
+
+
+def test_scores_have_mean_zero_and_m_is_minimal(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 5)) * np.array([5.0, 3.0, 2.0, 1.0, 0.5])
+    df = spark.createDataFrame([(list(map(float, r)),) for r in x], "features array<double>")
+    pca = fit_pca(df, "features", 0.65)
+    cum = np.cumsum(pca.ratios)
+    assert cum[pca.m - 1] >= 0.65 and (pca.m == 1 or cum[pca.m - 2] < 0.65)
+    scores = np.array([r["scores"] for r in pca.transform(df, "features").collect()])
+    assert scores.shape[1] == pca.m
+    assert np.abs(scores.mean(axis=0)).max() < 1e-9

@@ -118,3 +118,12 @@ def test_narrowing_keeps_the_answer_exact(spark, monkeypatch):
     q = quantiles.exact_quartiles(long_values(df, ["v"]), accuracy=20, features=["v"])["v"]
     for got, p in ((q.q1, 0.25), (q.median, 0.5), (q.q3, 0.75)):
         assert got == pytest.approx(midpoint(vals, p), rel=1e-12)
+
+
+def test_missing_value_policies(spark):
+    from pyspark.errors import PySparkException
+    df = frame(spark, {"e": FIXTURE["e"]})
+    fences = fit_fences(df, ["e"])
+    assert [r["e"] for r in fences.repair_and_fill(df, [], "zero").collect()] == [1, 2, 0, 4, 5, 4]
+    with pytest.raises(PySparkException):
+        fences.repair_and_fill(df, [], "error").collect()

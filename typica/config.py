@@ -5,7 +5,8 @@ Euclidean distances and sweeps k over 2..9, the cell-table job measures
 plain Euclidean distances and sweeps k over 2..5 with up to 300
 iterations.  The remaining constants (IQR factor 1.5, variance target
 0.65, minimum cluster size 10, threshold factor alpha 1.5) are the same
-for both.
+for both.  Null feature values are filled with the column median by
+default; ``on_missing`` can instead fill zeros or fail the job.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ class ProfileSettings:
     variance: float = 0.65
     min_density: int = 10
     alpha: float = 1.5
+    on_missing: str = "median"       # "median", "zero" or "error" for null features
 
     def with_(self, **changes) -> "ProfileSettings":
         return replace(self, **changes)

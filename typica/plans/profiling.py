@@ -135,7 +135,7 @@ def materialise(df: DataFrame, keys, features) -> DataFrame:
 def prepare_scores(df: DataFrame, keys, features, settings: ProfileSettings):
     """Fit fences and PCA; return them with the scored rows (keys, scores)."""
     fences = fit_fences(df, features, settings.iqr_factor)
-    repaired = fences.repair_and_fill(df, keys)
+    repaired = fences.repair_and_fill(df, keys, settings.on_missing)
     vec = repaired.select(*keys, array_of(features).alias("features"))
     pca = fit_pca(vec, "features", settings.variance)
     return fences, pca, pca.transform(vec, "features", "scores", keep=keys)

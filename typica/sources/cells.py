@@ -131,13 +131,21 @@ def _num(col: str, ddl: str):
     return F.expr(f"try_cast(trim({col}) as {ddl})")
 
 
-def profile_to_cells(profile: DataFrame, family: str = PROFILE_FAMILY) -> DataFrame:
-    """Seven text cells per profile row, keyed by position in cluster order.
-
-    A profile has one row per cluster, so numbering it with a window over
-    the whole (k-row) table is cheap.
+def profile_to_cells(profile: DataFrame, family: str = PROFILE_FAMILY, key_by: str = "position") -> DataFrame:
+    """Seven text cells per profile row.
+
+    Rows are keyed by their position in cluster order (``key_by="position"``,
+    so a later, smaller profile overwrites the first rows of an earlier one)
+    or by the cluster id (``key_by="cluster"``).  A profile has one row per
+    cluster, so numbering it with a window over the whole (k-row) table is
+    cheap.
     """
-    pos = (F.row_number().over(Window.orderBy("cluster")) - 1).cast("string")
+    if key_by == "cluster":
+        pos = F.col("cluster").cast("string")
+    elif key_by == "position":
+        pos = (F.row_number().over(Window.orderBy("cluster")) - 1).cast("string")
+    else:
+        raise ValueError(f"key_by must be 'position' or 'cluster', not {key_by!r}")
     values = profile.select(
         pos.alias("row_key"),
         F.col("cluster").cast("string").alias("CLUSTER_ID"),

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from typica.functions.vectors import nearest
 from typica.operators.kernels import farthest_kernel, label_kernel, lloyd_kernel, lloyd_schema
-from typica.session import shared_dir
+from typica.session import run_dir, write_table
 
 
 @dataclass(frozen=True)
@@ -52,18 +52,17 @@ class Clustering:
         return spark.createDataFrame(rows, "cluster int, center array<double>")
 
 
-def weighted_points(df: DataFrame, vec_col: str, checkpoint: bool = True) -> DataFrame:
-    """Distinct vectors with their row counts: ``(pid, v, w)``.
+def weighted_points(df: DataFrame, vec_col: str, path: str | None = None) -> DataFrame:
+    """Distinct vectors with their row counts: ``(pid, v, w)``, written once as a table.
 
-    ``pid`` is a stable id given after the table is materialised.
+    ``pid`` is a stable id, fixed by the write.  Without ``path`` the table
+    goes to a fresh folder below the shared folder.
     """
-    shared_dir(df.sparkSession)
+    spark = df.sparkSession
     pts = (df.select(F.col(vec_col).alias("v"))
-           .groupBy("v").agg(F.count(F.lit(1)).alias("w")))
-    pts = pts.withColumn("pid", F.monotonically_increasing_id()).select("pid", "v", "w")
-    if checkpoint:
-        pts = pts.checkpoint(eager=True)
-    return pts
+           .groupBy("v").agg(F.count(F.lit(1)).alias("w"))
+           .select(F.monotonically_increasing_id().alias("pid"), "v", "w"))
+    return write_table(pts, path or run_dir(spark, "points"))
 
 
 def point_summary(points: DataFrame) -> tuple[int, int, list]:

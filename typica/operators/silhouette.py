@@ -168,14 +168,13 @@ def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int
     return out
 
 
-def labelled_points(df: DataFrame, vec_col: str, label_col: str) -> DataFrame:
-    """Rows collapsed to distinct ``(vector, label)``: ``pid, v, w, lab``."""
-    from typica.session import shared_dir
-    shared_dir(df.sparkSession)
+def labelled_points(df: DataFrame, vec_col: str, label_col: str, path: str | None = None) -> DataFrame:
+    """Rows collapsed to distinct ``(vector, label)``: ``pid, v, w, lab``, written once as a table."""
+    from typica.session import run_dir, write_table
     pts = (df.select(F.col(vec_col).alias("v"), F.col(label_col).cast("int").alias("c"))
-           .groupBy("v", "c").agg(F.count(F.lit(1)).alias("w")))
-    pts = pts.select(F.monotonically_increasing_id().alias("pid"), "v", "w", F.array("c").alias("lab"))
-    return pts.checkpoint(eager=True)
+           .groupBy("v", "c").agg(F.count(F.lit(1)).alias("w"))
+           .select(F.monotonically_increasing_id().alias("pid"), "v", "w", F.array("c").alias("lab")))
+    return write_table(pts, path or run_dir(df.sparkSession, "labelled_points"))
 
 
 def silhouette_of_labels(df: DataFrame, vec_col: str, label_col: str, metric: str) -> float:

@@ -9,6 +9,7 @@ from typica.operators.outliers import fit_array_fences
 from typica.operators.pca import WIDE_COLUMNS, cutoff_frame, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
 from typica.plans.event_jobs import day_user_matrix
+from typica.session import run_dir, write_table
 from typica.sources.tables import MATRIX_KEYS
 
 VARIANCE_TARGET = 0.65
@@ -43,8 +44,8 @@ def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     days the shares come from the days' Gram matrix instead, which never
     forms an employee-by-employee matrix.
     """
-    wide = day_user_matrix(spark, tables_dir).select(
-        "day", F.transform("counts", lambda x: x.cast("double")).alias("x")).checkpoint(eager=True)
+    wide = write_table(day_user_matrix(spark, tables_dir).select(
+        "day", F.transform("counts", lambda x: x.cast("double")).alias("x")), run_dir(spark, "day_user"))
     n_days, width = wide.select(F.count(F.lit(1)), F.max(F.size("x"))).first()
     fences = fit_array_fences(wide, "x", int(width))
     repaired = wide.select("day", fences.repair_array("x").alias("x"))

@@ -28,7 +28,7 @@ from typica.operators.outliers import FeatureStats, Fences, fit_fences
 from typica.operators.pca import PcaFit, fit_pca
 from typica.operators.profile import PROFILE_SCHEMA, profile_from_clustering
 from typica.operators.silhouette import euclidean_silhouettes, squared_silhouettes
-from typica.session import shared_dir
+from typica.session import scratch, write_table
 
 
 @dataclass
@@ -120,16 +120,15 @@ class ProfileModel:
         return ProfileModel(keys, features, fences, pca, None, [], profile_rows, settings)
 
 
-def materialise(df: DataFrame, keys, features) -> DataFrame:
-    """Write the pipeline input once to the shared checkpoint folder and read it from there.
+def materialise(df: DataFrame, keys, features, path: str) -> DataFrame:
+    """Write the pipeline input (keys, features as doubles) once and read it from there.
 
     Fitting reads its input several times (quartiles, PCA, scores); an
     input derived by shuffles, such as counted events, is computed once
     instead of once per pass, and the lineage is cut for what follows.
     """
-    shared_dir(df.sparkSession)
     cols = [F.col(k) for k in keys] + [F.col(f).cast("double").alias(f) for f in features]
-    return df.select(*cols).checkpoint(eager=True)
+    return write_table(df.select(*cols), path)
 
 
 def prepare_scores(df: DataFrame, keys, features, settings: ProfileSettings):
@@ -168,18 +167,24 @@ def best_k(rows) -> tuple[int, float]:
 
 
 def fit_profile(df: DataFrame, keys, features, settings: ProfileSettings, k: int | None = None) -> ProfileModel:
-    """Fit the whole profile; ``k`` fixes the number of clusters instead of sweeping."""
+    """Fit the whole profile; ``k`` fixes the number of clusters instead of sweeping.
+
+    Intermediate tables live in a scratch folder that is removed once the
+    model-sized results are on the driver.
+    """
     keys, features = list(keys), list(features)
-    df = materialise(df, keys, features)
-    fences, pca, scores = prepare_scores(df, keys, features, settings)
-    points = weighted_points(scores, "scores")
-    if k is not None:
-        clustering = repeatable_kmeans(points, [k], settings.max_iter, strict=True)[k]
-        rows = []
-    else:
-        rows, clusterings = sweep(points, settings.ks, settings)
-        chosen, _ = best_k(rows)
-        clustering = clusterings[chosen]
-    prof = profile_from_clustering(points, clustering, settings.metric, settings.min_density, settings.alpha)
-    profile_rows = sorted((tuple(r) for r in prof.collect()), key=lambda r: r[0])
+    spark = df.sparkSession
+    with scratch(spark, "profile-fit") as tmp:
+        data = materialise(df, keys, features, f"{tmp}/input")
+        fences, pca, scores = prepare_scores(data, keys, features, settings)
+        points = weighted_points(scores, "scores", f"{tmp}/points")
+        if k is not None:
+            clustering = repeatable_kmeans(points, [k], settings.max_iter, strict=True)[k]
+            rows = []
+        else:
+            rows, clusterings = sweep(points, settings.ks, settings)
+            chosen, _ = best_k(rows)
+            clustering = clusterings[chosen]
+        prof = profile_from_clustering(points, clustering, settings.metric, settings.min_density, settings.alpha)
+        profile_rows = sorted((tuple(r) for r in prof.collect()), key=lambda r: r[0])
     return ProfileModel(keys, features, fences, pca, clustering, rows, profile_rows, settings)

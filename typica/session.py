@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,3 +54,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        fs.delete(jpath, True)
+
+
+@contextmanager
+def scratch(spark: SparkSession, name: str):
+    """A fresh folder below the shared folder, removed when the block ends.
+
+    Only results already brought to the driver may outlive the block.
+    """
+    path = run_dir(spark, name)
+    try:
+        yield path
+    finally:
+        delete_own(spark, path)
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet and continue from the written table.
+
+    Later passes read the compact copy instead of recomputing the plan,
+    and the lineage ends at the files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

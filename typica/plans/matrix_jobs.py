@@ -96,6 +96,8 @@ def validate_matrix(df: DataFrame, out_dir: str, features=MATRIX_FEATURES) -> tu
     written = spark.read.parquet(out_dir)
     counts = {r["status"]: int(r["n"]) for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("matrix validation: %d accepted, %d set aside", counts.get("accepted", 0), counts.get("set_aside", 0))
+    spark.createDataFrame([(k, v) for k, v in sorted(counts.items())], "status string, n bigint") \
+        .write.mode("overwrite").parquet(f"{out_dir}_counts")
     set_aside = written.where(F.col("status") == "set_aside")
     return set_aside, counts
 

@@ -21,7 +21,7 @@ from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, usable_embedding
 from typica.plans.profiling import ProfileModel, fit_profile
 from typica.session import run_dir
 from typica.sources.cells import (
-    cells_to_matrix as pivot_cells, next_version, profile_to_cells,
+    cells_to_matrix as pivot_cells, next_version, profile_to_cells, split_row_key,
     upsert_cells, write_snapshot)
 from typica.sources.csv import read_activity_csv, write_profile_csv, write_scores_csv
 from typica.sources.events import LOGIN_TYPES, shared_event_user_days, EVENT_TYPES
@@ -146,3 +146,21 @@ def user_day_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_detector(counts.where(F.col("day") < start), ["emp_id", "day"], LOGIN_TYPES,
                          run_dir(spark, "user_day_detector"), SQUARED, k=FIXED_K)
     return model.score(counts.where(F.col("day") >= start))
+
+
+def cell_day_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cell-table rows from the training end on, scored against the Euclidean profile of earlier rows.
+
+    The cell job's steps and settings (six counters, undecodable cells
+    absent, k = 2..5 by Euclidean silhouette) are fitted on row keys dated
+    before the training end and saved; later rows get nulls filled with the
+    saved medians, no repair, the nearest dense centre, the Euclidean
+    distance to it, that cluster's threshold and the flag.
+    """
+    matrix = split_row_key(pivot_cells(login_cells(spark, tables_dir)))
+    features = [c for c in matrix.columns if c not in ("row_key", "emp_id", "Date")]
+    keys = ["row_key", "emp_id", "Date"]
+    path = run_dir(spark, "cell_detector")
+    fit_detector(matrix.where(F.col("Date") < TRAINING_END), keys, features, path, EUCLIDEAN)
+    model = ProfileModel.load(spark, path)
+    return model.score(matrix.where(F.col("Date") >= TRAINING_END))

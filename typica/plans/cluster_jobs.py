@@ -9,18 +9,26 @@ from typica.operators.kmeans import (
     cluster_sizes, repeatable_kmeans, sizes_frame, spark_kmeans, weighted_points)
 from typica.plans.cell_jobs import COUNTERS, cell_matrix
 from typica.plans.matrix_jobs import activity
-from typica.plans.profiling import best_k as choose_k, prepare_scores, sweep
+from typica.plans.profiling import best_k as choose_k, materialise, prepare_scores, sweep
+from typica.session import run_dir
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS
 
 DEFAULT_K = 4
 
 
+def _scores(spark: SparkSession, df: DataFrame, keys, features, settings, name: str) -> DataFrame:
+    data = materialise(df, keys, features, run_dir(spark, name))
+    return prepare_scores(data, keys, features, settings)[2]
+
+
 def matrix_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_scores(activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES, SQUARED)[2]
+    """PCA scores of the repaired, filled activity matrix."""
+    return _scores(spark, activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES, SQUARED, "matrix_input")
 
 
 def cell_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_scores(cell_matrix(spark, tables_dir), ["row_key"], COUNTERS, EUCLIDEAN)[2]
+    """PCA scores of the cell matrix (six counters, undecodable cells absent)."""
+    return _scores(spark, cell_matrix(spark, tables_dir), ["row_key"], COUNTERS, EUCLIDEAN, "cell_input")
 
 
 def _centres_with_sizes(spark, scores: DataFrame, clustering) -> DataFrame:

@@ -12,8 +12,9 @@ Every micro-batch goes through ``foreachBatch`` as ordinary DataFrame work:
    against the seen-ids table, which lives in the checkpoint folder and is
    partitioned by batch and event day; only the event days present in the
    batch are read, so the lookup stays small however long the stream runs;
-3. the batch writes its new ids, its partial counts and its late events
-   into its own ``batch_id`` partitions with overwrite.
+3. the batch writes its new first copies (which are also its share of the
+   seen ids), its partial counts and its late events into its own
+   ``batch_id`` partitions with overwrite.
 
 A batch replayed after a failure or a restart reads only earlier batches'
 ids and replaces its own partitions, so it adds nothing twice.  The final
@@ -67,11 +68,10 @@ def _writer(out_dir: str, seen_dir: str, late_after_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"batch_id={batch_id}"
-        new_dir = f"{out_dir}/_new/{part}"
-        new_first_copies(batch, batch_id, seen_dir).write.mode("overwrite").parquet(new_dir)
-        firsts = spark.read.parquet(new_dir)
-        firsts.select("event_id", "event_day").write.mode("overwrite").partitionBy("event_day") \
-            .parquet(f"{seen_dir}/{part}")
+        # The batch's new first copies, by event day, are also its share of the seen ids.
+        own = f"{seen_dir}/{part}"
+        new_first_copies(batch, batch_id, seen_dir).write.mode("overwrite").partitionBy("event_day").parquet(own)
+        firsts = spark.read.parquet(own)
         batch_counts(firsts, late_after_seconds).write.mode("overwrite").parquet(f"{out_dir}/counts/{part}")
         firsts.where(is_late(late_after_seconds)).drop("event_day") \
             .write.mode("overwrite").parquet(f"{out_dir}/late/{part}")

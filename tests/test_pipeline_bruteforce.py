@@ -77,3 +77,31 @@ def test_user_profile_euclidean_matches_numpy(spark, sf01):
     counts = event_jobs.user_matrix(spark, sf01).toPandas()
     want, _ = bf.profile(counts[LOGIN_TYPES].astype(float).to_numpy(), range(2, 6), 300, squared=False)
     assert_profiles(profile_jobs.user_profile_euclidean(spark, sf01).collect(), want)
+
+
+def test_approx_quartiles_within_one_percent_in_rank(spark, sf01):
+    from typica.plans import matrix_jobs
+    x = matrix(spark, sf01)
+    for r in matrix_jobs.approx_quartiles(spark, sf01).collect():
+        col = x[:, MATRIX_FEATURES.index(r["feature"])]
+        col = col[~np.isnan(col)]
+        assert r["n"] == len(col)
+        for p, v in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            assert v in set(col.tolist())
+            assert (col < v).sum() <= (p + 0.01) * len(col)
+            assert (col <= v).sum() >= (p - 0.01) * len(col)
+
+
+def test_day_hour_profile_matches_numpy(spark, sf001):
+    df = event_jobs.day_hour_matrix(spark, sf001).toPandas()
+    hours = [f"h{h:02d}" for h in range(24)]
+    want, _ = bf.profile(df[hours].astype(float).to_numpy(), range(2, 10), 20, squared=True)
+    assert_profiles(profile_jobs.day_hour_profile(spark, sf001).collect(), want)
+
+
+def test_embedding_profile_matches_numpy(spark, sf001):
+    emb = spark.read.parquet(os.path.join(sf001, "embeddings.parquet")).toPandas()
+    ok = emb["embedding"].map(lambda e: e is not None and len(e) == 64 and not np.isnan(np.asarray(e, dtype=float)).any())
+    x = np.stack(emb.loc[ok, "embedding"].map(lambda e: np.asarray(e, dtype=float)).to_numpy())
+    want, _ = bf.profile(x, range(2, 10), 20, squared=True)
+    assert_profiles(profile_jobs.embedding_profile(spark, sf001).collect(), want)

@@ -111,3 +111,16 @@ def test_repeatable_kmeans_needs_enough_distinct_points(spark):
     with pytest.raises(ValueError):
         repeatable_kmeans(pts, [3], 20)
     assert repeatable_kmeans(pts, [2, 3], 20, strict=False) == {}
+
+
+def test_sampled_sweep_is_close_and_exact_when_full(spark):
+    rng = np.random.default_rng(13)
+    x = np.concatenate([rng.normal(c, 1.0, size=(150, 2)) for c in ((0, 0), (7, 0), (0, 7))])
+    df = spark.createDataFrame([(list(map(float, np.round(r, 2))),) for r in x], "scores array<double>")
+    pts = weighted_points(df, "scores")
+    exact, _ = sweep(pts, (2, 3, 4), EUCLIDEAN)
+    full, _ = sweep(pts, (2, 3, 4), EUCLIDEAN.with_(silhouette_sample_rows=10_000))
+    part, _ = sweep(pts, (2, 3, 4), EUCLIDEAN.with_(silhouette_sample_rows=200))
+    assert [r[1] for r in full] == pytest.approx([r[1] for r in exact], abs=1e-12)
+    assert [r[1] for r in part] == pytest.approx([r[1] for r in exact], abs=0.05)
+    assert best_k(part)[0] == best_k(exact)[0] == 3

@@ -6,7 +6,9 @@ plain Euclidean distances and sweeps k over 2..5 with up to 300
 iterations.  The remaining constants (IQR factor 1.5, variance target
 0.65, minimum cluster size 10, threshold factor alpha 1.5) are the same
 for both.  Null feature values are filled with the column median by
-default; ``on_missing`` can instead fill zeros or fail the job.
+default; ``on_missing`` can instead fill zeros or fail the job.  The
+Euclidean silhouette is exact (every pair) unless ``silhouette_sample_rows``
+asks for an estimate over a repeatable sample of about that many rows.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ class ProfileSettings:
     min_density: int = 10
     alpha: float = 1.5
     on_missing: str = "median"       # "median", "zero" or "error" for null features
+    silhouette_sample_rows: int | None = None   # Euclidean sweep: exact when None, else a hash sample
 
     def with_(self, **changes) -> "ProfileSettings":
         return replace(self, **changes)

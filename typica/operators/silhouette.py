@@ -214,3 +214,16 @@ def sampled_euclidean_silhouette(df: DataFrame, vec_col: str, label_col: str, sa
     if k < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {k}")
     return value, used
+
+
+def hash_sample_points(points: DataFrame, target_rows: int) -> DataFrame:
+    """Weighted points whose vector hash falls in a fraction holding about ``target_rows`` rows.
+
+    Every copy of a vector is in or out together, as with a hash of the
+    row's values; the full set is returned when it is already small enough.
+    """
+    total = points.agg(F.sum("w")).first()[0] or 0
+    if total <= target_rows:
+        return points
+    bucket = F.pmod(F.xxhash64("v"), F.lit(SAMPLE_BUCKETS))
+    return points.where(bucket < F.lit(int(target_rows / total * SAMPLE_BUCKETS)))

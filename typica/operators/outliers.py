@@ -81,19 +81,25 @@ class Fences:
     def repair(self, df: DataFrame, keys) -> DataFrame:
         return df.select(*keys, *[self.repaired(f).alias(f) for f in self.features])
 
+    def _filled_as(self, feature: str, col: Column, on_missing: str) -> Column:
+        if on_missing == "median":
+            return self.filled(feature, col)
+        if on_missing == "zero":
+            return F.coalesce(col, F.lit(0.0))
+        if on_missing == "error":
+            bad = F.raise_error(F.lit(f"feature {feature!r} has a missing value")).cast("double")
+            return F.when(col.isNull(), bad).otherwise(col)
+        raise ValueError(f"on_missing must be 'median', 'zero' or 'error', not {on_missing!r}")
+
     def repair_and_fill(self, df: DataFrame, keys, on_missing: str = "median") -> DataFrame:
         """Repair outliers, then fill nulls with the median, with zero, or fail on any null."""
-        if on_missing == "median":
-            cols = [self.filled(f, self.repaired(f)) for f in self.features]
-        elif on_missing == "zero":
-            cols = [F.coalesce(self.repaired(f), F.lit(0.0)) for f in self.features]
-        elif on_missing == "error":
-            cols = [F.when(self.repaired(f).isNull(),
-                           F.raise_error(F.lit(f"feature {f!r} has a missing value")).cast("double"))
-                    .otherwise(self.repaired(f)) for f in self.features]
-        else:
-            raise ValueError(f"on_missing must be 'median', 'zero' or 'error', not {on_missing!r}")
-        return df.select(*keys, *[c.alias(f) for c, f in zip(cols, self.features)])
+        return df.select(*keys, *[self._filled_as(f, self.repaired(f), on_missing).alias(f)
+                                  for f in self.features])
+
+    def fill_missing(self, df: DataFrame, keys, on_missing: str = "median") -> DataFrame:
+        """Fill nulls without repairing outliers, as for rows being scored."""
+        return df.select(*keys, *[self._filled_as(f, _clean(F.col(f)), on_missing).alias(f)
+                                  for f in self.features])
 
     def fill(self, df: DataFrame, keys) -> DataFrame:
         return df.select(*keys, *[self.filled(f).alias(f) for f in self.features])

@@ -52,10 +52,10 @@ class ProfileModel:
     def vectors(self, df: DataFrame, repair: bool) -> DataFrame:
         """Key columns plus ``features``: filled (and optionally repaired) values."""
         if repair:
-            cols = [self.fences.filled(f, self.fences.repaired(f)).alias(f) for f in self.features]
+            filled = self.fences.repair_and_fill(df, self.keys, self.settings.on_missing)
         else:
-            cols = [self.fences.filled(f).alias(f) for f in self.features]
-        return df.select(*self.keys, *cols).select(*self.keys, array_of(self.features).alias("features"))
+            filled = self.fences.fill_missing(df, self.keys, self.settings.on_missing)
+        return filled.select(*self.keys, array_of(self.features).alias("features"))
 
     def scores(self, df: DataFrame, repair: bool = True) -> DataFrame:
         return self.pca.transform(self.vectors(df, repair), "features", "scores", keep=self.keys)
@@ -73,8 +73,8 @@ class ProfileModel:
     def score(self, df: DataFrame) -> DataFrame:
         """Later rows: nulls to the saved median, no repair, nearest dense centre.
 
-        ``unusual`` is true when the squared distance to the nearest dense
-        centre exceeds that cluster's threshold.
+        ``dist`` is in the profile's metric (squared or plain Euclidean) and
+        ``unusual`` is true when it exceeds that cluster's threshold.
         """
         spark = df.sparkSession
         schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in self.keys]

@@ -78,18 +78,18 @@ def point_summary(points: DataFrame) -> tuple[int, int, list]:
 
 
 def _next_seed(points: DataFrame, seeds: list, mean: list):
-    rows = (points.select("v").mapInPandas(farthest_kernel(seeds, None if seeds else mean),
-                                           "d double, v array<double>").collect())
-    if not rows:
-        return None
-    return min(((r["d"], list(r["v"])) for r in rows), key=lambda dv: (dv[0], dv[1]))
+    """Best candidate over all partitions: smallest ``d``, then smallest vector."""
+    best = (points.select("v").mapInPandas(farthest_kernel(seeds, None if seeds else mean),
+                                           "d double, v array<double>")
+            .agg(F.min(F.struct("d", "v")).alias("b")).first()["b"])
+    return None if best is None else (best["d"], list(best["v"]))
 
 
 def farthest_first_seeds(points: DataFrame, k_max: int, mean: list) -> list:
     """Up to ``k_max`` seeds; fewer only when there are fewer distinct points.
 
     Each step is one pass: a NumPy kernel proposes one candidate per
-    partition and the driver keeps the best of those few rows.
+    partition and a ``min`` over those candidates picks the seed.
     """
     first = _next_seed(points, [], mean)
     if first is None:

@@ -9,6 +9,7 @@ from typica.operators.profile import empty_profile
 from typica.sources.csv import (
     read_activity_csv, read_profile_csv, read_scores_csv, write_profile_csv, write_scores_csv)
 
+# A made-up activity export.
 EXPORT = """Date,f1,f2,f3
 2024-01-01,1,5,-50
 2024-01-02,2,5,10

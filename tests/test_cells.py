@@ -1,6 +1,8 @@
 """Cell tables: current cells, strict decoding, pivoting, profile cells and upserts."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -79,3 +81,20 @@ def test_profile_cells_keyed_by_cluster(spark):
     prof = profile(spark, [(0, 1.0, 3.0, 1.4, 10, [0.0, 0.0], 5.1), (2, 0.0, 4.0, 1.0, 12, [100.0, 0.0], 5.5)])
     keys = {r["row_key"] for r in C.profile_to_cells(prof, key_by="cluster").collect()}
     assert keys == {"0", "2"}
+
+
+cell_coords = st.tuples(st.sampled_from(["0", "1", "2", "3"]), st.sampled_from(["cluster_info:A", "cluster_info:B"]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.dictionaries(cell_coords, st.text(alphabet="0123456789.", min_size=1, max_size=4), max_size=8),
+       st.dictionaries(cell_coords, st.text(alphabet="0123456789.", min_size=1, max_size=4), min_size=1, max_size=8))
+def test_upsert_is_a_keyed_merge_and_idempotent(spark, stored, new):
+    stored_df = C.as_cell_table(spark.createDataFrame(
+        [(k[0], k[1], v, 5) for k, v in stored.items()], "row_key string, column string, value string, version bigint"))
+    new_df = spark.createDataFrame([(k[0], k[1], v) for k, v in new.items()], "row_key string, column string, value string")
+    merged = C.upsert_cells(stored_df, new_df, 6)
+    got = {(r["row_key"], r["column"]): r["value"] for r in merged.collect()}
+    assert got == {**stored, **new}
+    again = C.upsert_cells(C.as_cell_table(merged), new_df, 7)
+    assert {(r["row_key"], r["column"]): r["value"] for r in again.collect()} == got

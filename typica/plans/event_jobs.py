@@ -26,10 +26,10 @@ def clean_events(events: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]
     Re-running over the same input writes the same rows.
     """
     spark = events.sparkSession
-    classified = classified_events(events)
     status = F.when(F.col("reason").isNull(), "clean").otherwise("set_aside")
-    classified.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    classified = classified_events(events).withColumn("status", status)
+    classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = spark.read.schema(classified.schema).parquet(out_dir)
     clean = written.where(F.col("status") == "clean").select(*EVENT_COLUMNS)
     set_aside = written.where(F.col("status") == "set_aside").select(*EVENT_COLUMNS, "reason")
     return clean, set_aside

@@ -90,10 +90,10 @@ def validate_matrix(df: DataFrame, out_dir: str, features=MATRIX_FEATURES) -> tu
     the two tables are then read back from the written folder.
     """
     spark = df.sparkSession
-    tagged = df.withColumn("reason", quarantine_reason(features))
-    tagged.withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("set_aside")) \
-        .write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    tagged = df.withColumn("reason", quarantine_reason(features)) \
+        .withColumn("status", F.when(F.col("reason").isNull(), "accepted").otherwise("set_aside"))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    written = spark.read.schema(tagged.schema).parquet(out_dir)
     counts = {r["status"]: int(r["n"]) for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("matrix validation: %d accepted, %d set aside", counts.get("accepted", 0), counts.get("set_aside", 0))
     spark.createDataFrame([(k, v) for k, v in sorted(counts.items())], "status string, n bigint") \

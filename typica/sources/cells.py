@@ -93,6 +93,8 @@ def cells_to_matrix(cells: DataFrame, family: str = "c", names: list | None = No
            .select("row_key", "q", F.col("cur.value").alias("value")))
     good = F.when(counter_reason("value").isNull(), counter_value("value"))
     cur = cur.select("row_key", "q", good.alias("v"))
+    if not names:
+        return cur.select("row_key").distinct()
     return cur.groupBy("row_key").agg(*[F.max(F.when(F.col("q") == n, F.col("v"))).alias(n) for n in names])
 
 

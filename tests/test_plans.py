@@ -42,3 +42,16 @@ def test_dedupe_aggregates_partially_before_the_shuffle(spark, sf001):
 def test_stream_free_jobs_have_no_python_udf(spark, sf001):
     for df in (cell_jobs.cell_scan(spark, sf001), event_jobs.day_hour_matrix(spark, sf001)):
         assert "BatchEvalPython" not in plan(df)
+
+
+def test_assignment_and_profile_need_no_join(spark):
+    from typica.operators import profile as P
+    from typica.operators.kmeans import Clustering
+    df = spark.createDataFrame([([float(i % 7), float(i % 3)],) for i in range(100)], "v array<double>")
+    centres = spark.createDataFrame([(0, [0.0, 0.0]), (1, [5.0, 2.0])], "cluster int, center array<double>")
+    assigned = plan(P.assign_nearest(df.withColumnRenamed("v", "features"), centres))
+    assert "Join" not in assigned and "Exchange" not in assigned
+    points = df.groupBy("v").count().withColumnRenamed("count", "w")
+    prof = plan(P.profile_from_clustering(points, Clustering(2, ((0.0, 0.0), (5.0, 2.0))), "squared", 1, 1.5))
+    assert "Join" not in prof
+    assert "BatchEvalPython" not in prof and "ArrowEvalPython" not in prof

@@ -80,13 +80,16 @@ def distance_stats(with_dist: DataFrame, min_density: int = 10, label: str = "cl
 
 
 def merge_stats(with_dist: DataFrame, min_density: int = 10, label: str = "cluster") -> DataFrame:
-    """Max, min and mean tables per dense cluster, inner-joined on the cluster."""
-    dense = with_dist.join(dense_clusters(with_dist, min_density, label)
-                           .select(F.col("cluster").alias(label)), label, "left_semi")
-    g = dense.groupBy(F.col(label).cast("int").alias("cluster"))
-    mx = g.agg(F.max("dist").alias("max_dist"))
-    mn = g.agg(F.min("dist").alias("min_dist"))
-    av = g.agg(F.avg("dist").alias("mean_dist"))
+    """Max, min and mean tables per dense cluster, inner-joined on the cluster.
+
+    The three tables are projections of one aggregation, so the planner
+    reuses its exchange instead of aggregating the rows three times; the
+    joins then run on one row per cluster.
+    """
+    stats = distance_stats(with_dist, min_density, label)
+    mx = stats.select("cluster", "max_dist")
+    mn = stats.select("cluster", "min_dist")
+    av = stats.select("cluster", "mean_dist")
     return mx.join(mn, "cluster").join(av, "cluster").select("cluster", "max_dist", "min_dist", "mean_dist")
 
 

@@ -10,11 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typica.llm import langid, packing, quality, simhash, tokenstore
+from typica.llm import htmltext, imatch, langid, packing, pieces, quality, simhash, tokenstore, toxicity, warc
 from typica.session import run_dir
 from typica.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 4096
 
 
@@ -55,3 +56,35 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document's token ids into sequences of at most ``SEQUENCE_TOKENS``."""
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(packing.token_pieces(docs, tokenizer_file(), end_id=1, capacity=SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """I-Match fingerprints of every document and of an edit that replaces its second half."""
+    return imatch.edited_likeness(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return htmltext.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC archives, index them and list the captures found there."""
+    folder = run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/archives")
+    warc.build_index(spark, f"{folder}/archives", f"{folder}/index")
+    return warc.captures(spark, f"{folder}/index")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled three quarters that aren't held out."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    labelled = docs.select("doc_id", "text").join(labels.where(_remainder(4) != 2).select("doc_id", "toxic"), "doc_id")
+    scored = toxicity.score(docs, toxicity.fit(labelled))
+    return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece pieces, decode it and say whether the text came back."""
+    return pieces.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_file(PIECE_TOKENIZER))

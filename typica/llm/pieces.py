@@ -86,10 +86,11 @@ class PieceTokenizer:
         if len(self.bytes) != 256:
             raise ValueError("the vocabulary lacks byte pieces")
         words = {p: i for i, p in enumerate(pieces) if p and i not in special and i not in self.bytes.values()}
-        ranks = sorted(-scores[i] for i in words.values())
-        if ranks == list(range(len(ranks))):
-            total = math.log(sum(1 / (r + 2) for r in range(len(ranks))))
-            scores = [-math.log(max(0, -s) + 2) - total for s in scores]
+        if all(scores[i] == int(scores[i]) for i in words.values()):      # ranks of merges
+            total = math.log(sum(1 / (r + 2) for r in range(len(words))))
+            scores = list(scores)
+            for rank, i in enumerate(sorted(words.values(), key=lambda i: (-scores[i], i))):
+                scores[i] = -math.log(rank + 2) - total
         self.scores = scores
         self.byte_score = min(scores[i] for i in words.values()) - 10
         self.trie = DoubleArrayTrie(words)

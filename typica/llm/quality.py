@@ -21,6 +21,7 @@ from typica.session import run_dir, write_table
 SPACE = " \t\n\u000b\f\r"
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
+ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept")
 
 
 @dataclass(frozen=True)
@@ -105,4 +106,6 @@ def apply_rules(docs: DataFrame, host: str, text: str = "text", limits: QualityL
     clean = F.when(F.col("_common").isNull(), whole).otherwise(F.array_join(F.transform(left, lambda p: p["line"]), "\n"))
     out = joined.withColumn("clean_text", clean)
     depleted = F.length("clean_text") < limits.min_kept_share * F.length(whole)
-    return out.withColumn("kept", ~F.col("base_failed") & ~depleted).drop("_host", "_common")
+    out = out.withColumn("kept", ~F.col("base_failed") & ~depleted)
+    # Through a generator, because a filter on ``kept`` is pushed below projections and repeats their expressions.
+    return out.select(*[c for c in docs.columns if c not in ADDED], F.inline(F.array(F.struct(*ADDED))))

@@ -82,7 +82,11 @@ class ToxicityModel:
                 self.finder.add_word(mark, mark)
             self.finder.make_automaton()
         lower = text.lower()
-        hidden = [self.restored(m[0]) for m in DISGUISED.finditer(lower)]
+        hidden = []
+        for m in DISGUISED.finditer(lower):
+            hidden.append(self.restored(m[0]))
+            if GAPS.search(m[0]):      # a one-letter word beside letters set apart isn't one of them
+                hidden += [self.restored(m[0][1:]), self.restored(m[0][:-1])]
         plain = f" {OTHER.sub(' ', lower)}  {'  '.join(hidden)} "
         found = {mark for _, mark in self.finder.iter(plain)} if self.marks else ()
         clean = 1 - self.base

@@ -19,7 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from typica.config import SQUARED
 from typica.plans import cell_jobs, cluster_jobs, event_jobs, matrix_jobs, pca_jobs, profile_jobs
+from typica.sources.tables import MATRIX_KEYS
 
 JOB_MODULES = (matrix_jobs, pca_jobs, cluster_jobs, cell_jobs, event_jobs, profile_jobs)
 
@@ -42,6 +44,10 @@ def main(argv=None) -> int:
     c = sub.add_parser("csv", help="profile a CSV export")
     c.add_argument("export")
     c.add_argument("out_dir")
+    c.add_argument("--keys", default=",".join(MATRIX_KEYS), help="comma-separated key columns, such as Date")
+    c.add_argument("--k", nargs=2, type=int, default=(min(SQUARED.ks), max(SQUARED.ks)), metavar=("LEAST", "MOST"), help="numbers of clusters to try")
+    c.add_argument("--min-size", type=int, default=SQUARED.min_density, help="members that a cluster needs to be profiled")
+    c.add_argument("--alpha", type=float, default=SQUARED.alpha, help="threshold = alpha * mean distance + largest distance")
     k = sub.add_parser("cells", help="profile a cell table and merge the profile into stored cells")
     k.add_argument("cells")
     k.add_argument("profile_cells")
@@ -54,7 +60,8 @@ def main(argv=None) -> int:
 
     spark = SparkSession.builder.appName(f"typica-{args.command}").getOrCreate()
     if args.command == "csv":
-        profile, _ = profile_jobs.run_csv_job(spark, args.export, args.out_dir)
+        settings = SQUARED.with_(ks=tuple(range(args.k[0], args.k[1] + 1)), min_density=args.min_size, alpha=args.alpha)
+        profile, _ = profile_jobs.run_csv_job(spark, args.export, args.out_dir, args.keys.split(","), settings)
         profile.show(truncate=False)
     elif args.command == "cells":
         profile, _, snapshot = profile_jobs.run_cell_job(

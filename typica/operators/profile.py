@@ -26,6 +26,7 @@ from typica.functions.vectors import euclidean_distance, squared_distance
 
 PROFILE_SCHEMA = ("cluster int, min_dist double, max_dist double, mean_dist double, "
                   "density bigint, center array<double>, threshold double")
+BROADCAST_CLUSTERS = 10_000
 PROFILE_COLUMNS = ["cluster", "min_dist", "max_dist", "mean_dist", "density", "center", "threshold"]
 
 
@@ -33,20 +34,28 @@ def cluster_centers(labelled: DataFrame, vec_col: str = "features", label: str =
     """Mean vector and size of every cluster: ``cluster, center, size``.
 
     Vectors are summed element-wise in one aggregation (partial sums are
-    combined map-side); the width comes from the first row.
+    combined map-side); the width comes from the first row.  An empty table
+    has no clusters.
     """
-    m = int(labelled.select(F.size(vec_col)).first()[0])
+    first = labelled.select(F.size(vec_col)).first()
+    m = int(first[0]) if first else 0
     agg = labelled.groupBy(label).agg(
         F.count(F.lit(1)).alias("size"),
         *[F.sum(F.col(vec_col)[i]).alias(f"s{i}") for i in range(m)])
     center = F.array(*[F.col(f"s{i}") / F.col("size") for i in range(m)])
-    return agg.select(F.col(label).cast("int").alias("cluster"), center.alias("center"),
+    return agg.select(F.col(label).cast("int").alias("cluster"), center.cast("array<double>").alias("center"),
                       F.col("size").cast("bigint").alias("size"))
 
 
+def _small(clusters: DataFrame) -> DataFrame:
+    """Broadcast a table of clusters once counted; most rows may share a label, so they shouldn't be shuffled by it."""
+    few = clusters.limit(BROADCAST_CLUSTERS + 1).count() <= BROADCAST_CLUSTERS
+    return F.broadcast(clusters) if few else clusters
+
+
 def attach_center(labelled: DataFrame, centers: DataFrame, label: str = "cluster") -> DataFrame:
     """Left equi-join of every row to its own cluster's centre."""
-    return labelled.join(centers.select(F.col("cluster").alias(label), "center"), label, "left")
+    return labelled.join(_small(centers.select(F.col("cluster").alias(label), "center")), label, "left")
 
 
 def with_distance(df: DataFrame, metric: str, vec_col: str = "features", center_col: str = "center",
@@ -68,7 +77,7 @@ def dense_clusters(labelled: DataFrame, min_density: int = 10, label: str = "clu
 def dense_members(labelled: DataFrame, min_density: int = 10, label: str = "cluster") -> DataFrame:
     """Rows of dense clusters, as a semi join against the dense cluster ids."""
     dense = dense_clusters(labelled, min_density, label).select(F.col("cluster").alias(label))
-    return labelled.join(dense, label, "left_semi")
+    return labelled.join(_small(dense), label, "left_semi")
 
 
 def distance_stats(with_dist: DataFrame, min_density: int = 10, label: str = "cluster") -> DataFrame:

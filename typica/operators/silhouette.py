@@ -59,6 +59,9 @@ def _width(labelled: DataFrame) -> tuple[int, int]:
 def squared_silhouettes(labelled: DataFrame) -> list:
     """``[(silhouette or None, non-empty clusters)]``, one per labelling in ``lab``."""
     m, n_lab = _width(labelled)
+    # Moments are taken around the mean: far from the origin they would cancel.
+    mean = labelled.agg(*[(F.sum(F.col("v")[i] * F.col("w")) / F.sum("w")).alias(f"m{i}") for i in range(m)]).first()
+    labelled = labelled.withColumn("v", F.array(*[F.col("v")[i] - F.lit(mean[i]) for i in range(m)]))
     moments = cluster_moments(labelled, m)
     stats = []
     for t in range(n_lab):

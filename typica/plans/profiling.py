@@ -16,7 +16,8 @@ small tables and loaded back.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,15 +98,15 @@ class ProfileModel:
         self.fences.frame(spark).write.mode("overwrite").parquet(f"{path}/repair_stats")
         self.pca.components_frame(spark).write.mode("overwrite").parquet(f"{path}/components")
         self.profile_frame(spark).write.mode("overwrite").parquet(f"{path}/profile")
-        meta = [(",".join(self.keys), ",".join(self.features), self.settings.metric,
+        meta = [(list(self.keys), list(self.features), json.dumps(asdict(self.settings)),
                  float(self.pca.variance), int(self.pca.n_rows))]
-        spark.createDataFrame(meta, "keys string, features string, metric string, variance double, n_rows bigint") \
+        spark.createDataFrame(meta, "keys array<string>, features array<string>, settings string, variance double, n_rows bigint") \
             .write.mode("overwrite").parquet(f"{path}/meta")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "ProfileModel":
         meta = spark.read.parquet(f"{path}/meta").first()
-        keys, features = meta["keys"].split(","), meta["features"].split(",")
+        keys, features = list(meta["keys"]), list(meta["features"])
         stats = {r["feature"]: FeatureStats(*[r[c] for c in
                  ("feature", "n", "q1", "median", "q3", "iqr", "lower", "upper")])
                  for r in spark.read.parquet(f"{path}/repair_stats").collect()}
@@ -116,7 +117,8 @@ class ProfileModel:
                      tuple(r["variance_ratio"] for r in comps), meta["variance"], meta["n_rows"],
                      kept_count=len(comps))
         profile_rows = [tuple(r) for r in spark.read.parquet(f"{path}/profile").collect()]
-        settings = ProfileSettings(metric=meta["metric"])
+        settings = json.loads(meta["settings"])
+        settings = ProfileSettings(**settings | {"ks": tuple(settings["ks"])})
         return ProfileModel(keys, features, fences, pca, None, [], profile_rows, settings)
 
 

@@ -21,7 +21,6 @@ CELL_SCHEMA = "row_key binary, column binary, value binary, version bigint"
 PROFILE_FAMILY = "cluster_info"
 PROFILE_QUALIFIERS = ["CLUSTER_ID", "MAX_DIST", "MIN_DIST", "MEAN_DIST",
                       "CLUSTER_CENTER", "CLUSTER_DENSITY", "THRESHOLD"]
-MAX_QUALIFIERS = 10_000
 
 
 def current_cells(cells: DataFrame, by_row: bool = False) -> DataFrame:
@@ -66,12 +65,9 @@ def quarantined_counters(current: DataFrame, family: str = "c") -> DataFrame:
 
 
 def qualifiers(cells: DataFrame, family: str) -> list:
-    """Distinct qualifiers of a family, sorted; the schema width must stay bounded."""
+    """Distinct qualifiers of a family, sorted: the columns of its matrix."""
     prefix = f"{family}:"
-    rows = (cells.select(F.substring(text("column"), len(prefix) + 1, 1 << 20).alias("q"))
-            .distinct().limit(MAX_QUALIFIERS + 1).collect())
-    if len(rows) > MAX_QUALIFIERS:
-        raise ValueError(f"family {family!r} has more than {MAX_QUALIFIERS} qualifiers")
+    rows = cells.select(F.substr(text("column"), F.lit(len(prefix) + 1)).alias("q")).distinct().collect()
     return sorted(r["q"] for r in rows)
 
 
@@ -87,7 +83,7 @@ def cells_to_matrix(cells: DataFrame, family: str = "c", names: list | None = No
         names = qualifiers(fam, family)
     prefix = len(family) + 2
     keyed = fam.select(text("row_key").alias("row_key"),
-                       F.substring(text("column"), prefix, 1 << 20).alias("q"), "value", "version")
+                       F.substr(text("column"), F.lit(prefix)).alias("q"), "value", "version")
     cur = (keyed.repartition("row_key").groupBy("row_key", "q")
            .agg(F.max(F.struct("version", "value")).alias("cur"))
            .select("row_key", "q", F.col("cur.value").alias("value")))
@@ -113,7 +109,7 @@ def decode_profile_cells(cells: DataFrame, family: str = PROFILE_FAMILY) -> Data
     cur = family_cells(current_cells(cells, by_row=True), family)
     prefix = len(family) + 2
     cur = cur.select(text("row_key").alias("row_key"),
-                     F.substring(text("column"), prefix, 1 << 20).alias("q"),
+                     F.substr(text("column"), F.lit(prefix)).alias("q"),
                      text("value").alias("value"), "version")
     wide = cur.groupBy("row_key").pivot("q", PROFILE_QUALIFIERS).agg(F.max("value"))
     versions = cur.groupBy("row_key").agg(F.max("version").alias("version"))

@@ -40,8 +40,8 @@ def _type(spark: SparkSession, ddl: str):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV, overwriting; an empty frame still writes its header."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Header CSV, overwriting; an empty frame still writes its header and text keeps its spaces."""
+    df.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_scores_csv(scores: DataFrame, path: str, keys, m: int, col: str = "scores") -> None:

@@ -27,19 +27,23 @@ EVENT_COLUMNS = ["event_id", "emp_id", "user_name", "event_ts", "ingest_ts", "ev
                  "host", "src_ip", "user_agent", "session_id", "detail"]
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MAX_WIDE_FEATURES = 200_000
 
 
 def normalised_type(col: str = "event_type") -> Column:
     return F.lower(F.trim(F.col(col)))
 
 
+def _whole(col: str, unit: int) -> Column:
+    """Whole units since 1970, rounded down before it as well."""
+    return F.expr(f"(unix_micros({col}) - pmod(unix_micros({col}), {unit})) div {unit}")
+
+
 def utc_day(col: str) -> Column:
-    return F.date_from_unix_date(F.expr(f"cast(unix_micros({col}) div {MICROS_PER_DAY} as int)"))
+    return F.date_from_unix_date(_whole(col, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(col: str) -> Column:
-    return F.expr(f"cast(pmod(unix_micros({col}) div {MICROS_PER_HOUR}, 24) as int)")
+    return F.pmod(_whole(col, MICROS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def earliest_copies(events: DataFrame, columns) -> DataFrame:
@@ -98,18 +102,16 @@ def day_hour_counts(counted: DataFrame) -> DataFrame:
 def day_user_counts(counted: DataFrame) -> DataFrame:
     """Wide rows: ``day, emp_ids`` (every counted employee, ascending) and aligned ``counts``.
 
-    The employee list is the row width, so it is fetched once with a size
-    check and inlined; each day gathers at most one entry per employee.
+    The employee list is one row that Spark hands to every task.  Each day gets a zero for every
+    employee beside its counts, so the work is in proportion to the matrix.
     """
     per = (counted.select(utc_day("event_ts").alias("day"), "emp_id")
            .groupBy("day", "emp_id").agg(F.count(F.lit(1)).alias("n")))
-    emps = [r[0] for r in per.select("emp_id").distinct().orderBy("emp_id").limit(MAX_WIDE_FEATURES + 1).collect()]
-    if len(emps) > MAX_WIDE_FEATURES:
-        raise ValueError(f"more than {MAX_WIDE_FEATURES} employees; too wide for one row per day")
-    emp_arr = F.lit(emps).cast("array<bigint>")
-    daily = per.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("emp_id", "n"))).alias("m"))
-    counts = F.transform(emp_arr, lambda e: F.coalesce(F.element_at(F.col("m"), e), F.lit(0)).cast("bigint"))
-    return daily.select("day", emp_arr.alias("emp_ids"), counts.alias("counts"))
+    everyone = per.agg(F.sort_array(F.collect_set("emp_id")).alias("emp_ids")).scalar()
+    zeros = per.select("day").distinct().select("day", F.explode(everyone).alias("emp_id"), F.lit(0).cast("bigint").alias("n"))
+    full = per.union(zeros).groupBy("day", "emp_id").agg(F.sum("n").alias("n"))
+    wide = full.groupBy("day").agg(F.sort_array(F.collect_list(F.struct("emp_id", "n"))).alias("row"))
+    return wide.select("day", F.col("row.emp_id").alias("emp_ids"), F.col("row.n").alias("counts"))
 
 
 def shared_event_user_days(events: DataFrame) -> DataFrame:

@@ -70,8 +70,9 @@ def _writer(out_dir: str, seen_dir: str, late_after_seconds: int):
         part = f"batch_id={batch_id}"
         # The batch's new first copies, by event day, are also its share of the seen ids.
         own = f"{seen_dir}/{part}"
-        new_first_copies(batch, batch_id, seen_dir).write.mode("overwrite").partitionBy("event_day").parquet(own)
-        firsts = spark.read.parquet(own)
+        new = new_first_copies(batch, batch_id, seen_dir)
+        new.write.mode("overwrite").partitionBy("event_day").parquet(own)
+        firsts = spark.read.schema(new.schema).parquet(own)      # a batch of redeliveries leaves no file to infer from
         batch_counts(firsts, late_after_seconds).write.mode("overwrite").parquet(f"{out_dir}/counts/{part}")
         firsts.where(is_late(late_after_seconds)).drop("event_day") \
             .write.mode("overwrite").parquet(f"{out_dir}/late/{part}")

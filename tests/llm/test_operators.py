@@ -148,7 +148,8 @@ def test_toxicity_reads_disguised_words(spark, docs, none):
     plain = "we walked along the river number{} and talked about the weather"
     rows = [(f"{plain.format(chr(97 + i) * 2)} you {('idiot', 'moron')[i % 2]} {chr(97 + i)}", 1) for i in range(26)]
     rows += [(f"{plain.format(chr(97 + i % 26) + chr(97 + i // 26))} you friend {i}", 0) for i in range(260)] + [(None, 1), ("x", None)]
-    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(table, table)
     for text in ("You 1d10t!", "what a m o r o n", "idiooooot"):
         assert model.score(text) > 0.5, text
     assert model.score("") < 0.3 and model.score("we talked about the 3rd river") < 0.3

@@ -80,8 +80,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled three quarters that aren't held out."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.where(_remainder(4) != 2).select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(docs, toxicity.fit(labelled))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels.where(_remainder(4) != 2)))
     return scored.select("doc_id", (_remainder(4) == 2).alias("held_out"), "score", "predicted")
 
 

@@ -12,7 +12,6 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -20,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from typica.session import run_dir, write_table
+
 #: Labelled documents read per label.
 SAMPLE_ROWS = 3000
 #: Lengths of the word beginnings that are counted beside whole words.
@@ -29,14 +30,30 @@ MIN_SHARE, MIN_RATIO = 0.02, 25
 #: Letters that digits and signs commonly stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
+APART = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?![^\W_])")    # l e t t e r s apart
 DISGUISED = re.compile(
-    r"(?<![^\W_])(?:[^\W\d_][ .\-_*]){3,}[^\W\d_](?![^\W_])"                       # l e t t e r s apart
-    r"|[^\W_]*[^\W\d_][0-9@$!|+€(*]+(?=[^\W\d_])[^\s]*|(?<!\S)[0-9@$!|+€(]+[^\W\d_][^\s]*"  # signs within a word
+    r"[^\W_]*[^\W\d_][0-9@$!|+€(*]+(?=[^\W\d_])[^\s]*|(?<!\S)[0-9@$!|+€(]+[^\W\d_][^\s]*"  # signs within a word
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                            # a letter three times or more
 GAPS = re.compile(r"[ .\-_*]+")
 REPEAT = re.compile(r"(.)\1+")
 OTHER = re.compile(r"[\W\d_]+")
 EDGE = " "
+#: Distinct words kept per worker process; the store starts afresh beyond it.
+MAX_KNOWN_WORDS = 600_000
+
+
+class _WordMarks(dict):
+    """Marks in each word met so far, found when first asked for."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple:
+        if len(self) > MAX_KNOWN_WORDS:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
 
 
 @dataclass
@@ -73,42 +90,49 @@ class ToxicityModel:
             best = after
         return max(best.values())[1].strip()
 
+    def _marks_in(self, word: str) -> tuple:
+        """Marks in a word as written or as restored."""
+        hidden = [self.restore(m[0]) for m in DISGUISED.finditer(word)]
+        plain = f" {OTHER.sub(' ', word)}  {'  '.join(hidden)} "
+        return tuple(sorted({mark for _, mark in self.finder.iter(plain)})) if self.marks else ()
+
     def score(self, text: str) -> float:
         """Probability that the whole text is labelled toxic."""
         if self.finder is None:
-            self.restored = lru_cache(1 << 16)(self.restore)
             self.finder = ahocorasick.Automaton()
             for mark in self.marks:
                 self.finder.add_word(mark, mark)
             self.finder.make_automaton()
+            self.words = _WordMarks(self._marks_in)
         lower = text.lower()
-        hidden = []
-        for m in DISGUISED.finditer(lower):
-            hidden.append(self.restored(m[0]))
-            if GAPS.search(m[0]):      # a one-letter word beside letters set apart isn't one of them
-                hidden += [self.restored(m[0][1:]), self.restored(m[0][:-1])]
-        plain = f" {OTHER.sub(' ', lower)}  {'  '.join(hidden)} "
-        found = {mark for _, mark in self.finder.iter(plain)} if self.marks else ()
+        found = set().union(*set(map(self.words.__getitem__, lower.split())))
+        for m in APART.finditer(lower):
+            # A one-letter word beside letters set apart isn't one of them.
+            for part in (m[0], m[0][1:], m[0][:-1]):
+                found.update(self.words[self.restore(part)])
         clean = 1 - self.base
         for mark in found:
             clean *= 1 - self.marks[mark]
         return float(min(1.0, max(0.0, 1 - clean)))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from at most ``sample_rows`` labelled documents per label, chosen by hash.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+        sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+    """Learn from at most ``sample_rows`` labelled documents per label, chosen by hash of their key.
 
     Near copies, told by their smallest line hash, count once, or one copied document would make all
     its words look telling.  Null labels and texts are left out.  Without rows of both labels nothing
     marks a text and every score is the share of toxic labels.
     """
-    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).cast("string").alias("text")).where("label in (0, 1) and text != ''")
-    totals = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    # Copies choose the same hash, so ranking by it puts them side by side in the sample.
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
+    chosen = known.withColumn("rank", rank).where(F.col("rank") <= sample_rows).drop("rank")
     line = F.array_min(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("line", "size", "text"))
-    sample = rows.withColumns({"line": line, "size": F.length("text")}).withColumn("rank", rank) \
-        .where(F.col("rank") <= sample_rows).dropDuplicates(["label", "line"]).drop("rank")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text != ''")
+    # At most two samples of keys are broadcast; only their texts are written, for the counts below.
+    sample = write_table(texts.join(F.broadcast(chosen), "key").withColumn("line", line).dropDuplicates(["label", "line"]),
+                         run_dir(docs.sparkSession, "labelled-sample"))
     words = F.array_distinct(F.split(F.lower("text"), "[^\\p{L}]+"))
     begins = [F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.lit(EDGE), F.substring(w, 1, n))) for n in BEGINNINGS]
     whole = F.transform(F.filter(words, lambda w: F.length(w) > 2), lambda w: F.concat(F.lit(EDGE), w, F.lit(EDGE)))

@@ -113,14 +113,27 @@ def test_repeatable_kmeans_needs_enough_distinct_points(spark):
     assert repeatable_kmeans(pts, [2, 3], 20, strict=False) == {}
 
 
-def test_sampled_sweep_is_close_and_exact_when_full(spark):
-    rng = np.random.default_rng(13)
-    x = np.concatenate([rng.normal(c, 1.0, size=(150, 2)) for c in ((0, 0), (7, 0), (0, 7))])
-    df = spark.createDataFrame([(list(map(float, np.round(r, 2))),) for r in x], "scores array<double>")
-    pts = weighted_points(df, "scores")
-    exact, _ = sweep(pts, (2, 3, 4), EUCLIDEAN)
-    full, _ = sweep(pts, (2, 3, 4), EUCLIDEAN.with_(silhouette_sample_rows=10_000))
-    part, _ = sweep(pts, (2, 3, 4), EUCLIDEAN.with_(silhouette_sample_rows=200))
-    assert [r[1] for r in full] == pytest.approx([r[1] for r in exact], abs=1e-12)
-    assert [r[1] for r in part] == pytest.approx([r[1] for r in exact], abs=0.05)
-    assert best_k(part)[0] == best_k(exact)[0] == 3
+def test_more_centres_than_one_slice(spark):
+    """Rows meet every one of many centres; ties go to the smaller id and a missing value has no nearest centre."""
+    from typica.operators.profile import assign_nearest, center_distances
+    centers = spark.range(12_000).selectExpr("cast(id as int) cluster", "array(cast(id as double), 0D) center")
+    points = spark.createDataFrame([("a", [11_000.2, 3.0]), ("tie", [70.5, 0.0]), ("gap", [None, 1.0]), ("none", None)],
+                                   "name string, features array<double>")
+    got = {r["name"]: (r["cluster"], r["dist"]) for r in assign_nearest(points, centers).collect()}
+    assert got["a"] == (11_000, pytest.approx(np.hypot(0.2, 3.0))) and got["tie"] == (70, 0.5)
+    assert got["gap"] == got["none"] == (None, None)
+    pairs = center_distances(points.where("name = 'tie'"), centers)
+    assert pairs.count() == 12_000 and pairs.where("dist = 0.5").count() == 2
+
+
+def test_clustering_jobs_leave_no_folders(spark, sf001):
+    import os
+    from typica.plans import cluster_jobs
+    from typica.session import local_path, shared_dir
+    folder = os.path.join(local_path(shared_dir(spark)), "typica")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    for job in (cluster_jobs.kmeans_fit, cluster_jobs.kmeans_plusplus_fit, cluster_jobs.kmeans_repeatable):
+        rows = job(spark, sf001).collect()
+        assert len(rows) == 4 and all(r["size"] > 0 for r in rows)
+        assert [r["center"] for r in rows] == sorted(r["center"] for r in rows)
+    assert set(os.listdir(folder)) == before

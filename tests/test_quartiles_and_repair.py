@@ -109,15 +109,28 @@ def test_repair_keeps_rows_and_in_fence_values(spark, values):
             assert after == s.median
 
 
-def test_narrowing_keeps_the_answer_exact(spark, monkeypatch):
+def test_ties_and_missed_brackets_stay_exact(spark, monkeypatch):
     from typica.operators import quantiles
-    monkeypatch.setattr(quantiles, "MAX_BRACKET_ROWS", 50)
     rng = np.random.default_rng(9)
-    vals = rng.exponential(size=4000).tolist()
-    df = frame(spark, {"v": vals})
-    q = quantiles.exact_quartiles(long_values(df, ["v"]), accuracy=20, features=["v"])["v"]
-    for got, p in ((q.q1, 0.25), (q.median, 0.5), (q.q3, 0.75)):
-        assert got == pytest.approx(midpoint(vals, p), rel=1e-12)
+    columns = {"spread": rng.exponential(size=4000), "tied": rng.choice([0.0, 0.0, 0.0, 1.0, 7.0], size=4000)}
+    long = long_values(frame(spark, {c: v.tolist() for c, v in columns.items()}), list(columns))
+    brackets, tried = quantiles._brackets, []
+
+    def too_high(rows, accuracy, slack):
+        tried.append(slack)
+        counts, found = brackets(rows, accuracy, slack)
+        if len(tried) == 1:
+            found = {key: (hi + 1, hi + 2) for key, (lo, hi) in found.items()}
+        return counts, found
+
+    for broken in (False, True):
+        if broken:
+            monkeypatch.setattr(quantiles, "_brackets", too_high)
+        stats = exact_quartiles(long, accuracy=100, features=list(columns))
+        for c, values in columns.items():
+            got = (stats[c].q1, stats[c].median, stats[c].q3)
+            assert got == pytest.approx([midpoint(values.tolist(), p) for p in (0.25, 0.5, 0.75)], rel=1e-12)
+    assert len(tried) == 2
 
 
 def test_missing_value_policies(spark):

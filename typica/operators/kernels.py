@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 
 def nearest_labels(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,18 +157,148 @@ def farthest_kernel(seeds: list, mean: list | None):
 
 
 def gram_kernel(n_rows: int):
-    """Per block of columns: centre each column over the rows and emit its share of ``Y Y^T``.
+    """Per partition of columns ``x`` (one value per row): the sum of their shares of ``Y Y^T``, as rows ``(a, g)``."""
 
-    Input rows are ``(blk, r, x)`` for one column j per group of rows:
-    ``r`` is the row index, ``x`` an array of the block's column values
-    stored column by column.  Output: ``(a, b, g)`` for ``a <= b``.
+    def run(batches):
+        g = np.zeros((n_rows, n_rows))
+        for pdf in batches:
+            if len(pdf):
+                cols = _matrix(pdf["x"])
+                cols -= cols.mean(axis=1, keepdims=True)
+                g += cols.T @ cols
+        yield pd.DataFrame({"a": np.arange(n_rows, dtype=np.int32), "g": list(g)})
+
+    return run
+
+
+def sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Element-wise sum of the arrays ``g`` of one ``a``."""
+    return pd.DataFrame({"a": pdf["a"].iloc[:1], "g": [_matrix(pdf["g"]).sum(axis=0)]})
+
+
+CENTERS_AT_ONCE = 64
+
+
+def _vectors(column: pa.Array, width: int) -> np.ndarray:
+    """Rows of an Arrow list column as a matrix; a missing vector or value is NaN."""
+    x = np.full((len(column), width), np.nan)
+    x[column.is_valid().to_numpy(zero_copy_only=False)] = \
+        column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    return x
+
+
+def _center_slices(x: np.ndarray, centers: np.ndarray):
+    """First index of a slice of centres, and the squared distance of every row to each of them."""
+    for at in range(0, len(centers), CENTERS_AT_ONCE):
+        near = centers[at:at + CENTERS_AT_ONCE]
+        d2 = np.zeros((len(x), len(near)))
+        for i in range(x.shape[1]):
+            d2 += (x[:, i, None] - near[None, :, i]) ** 2
+        yield at, d2
+
+
+def _distances(d2: np.ndarray) -> pa.Array:
+    return pa.array(np.sqrt(d2), mask=np.isnan(d2))
+
+
+def assign_kernel(ids: list, centers: list):
+    """Replace the last column, a vector, by the nearest centre's id and the distance to it."""
+    ids, centers = np.asarray(ids, dtype=np.int32), np.asarray(centers, dtype=np.float64)
+
+    def run(batches):
+        for batch in batches:
+            x = _vectors(batch.column(batch.num_columns - 1), centers.shape[1])
+            best, label = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+            for at, d2 in _center_slices(x, centers):
+                lab = d2.argmin(axis=1)
+                low = d2[np.arange(len(x)), lab]
+                closer = low < best
+                best[closer], label[closer] = low[closer], at + lab[closer]
+            missing = np.isnan(x).any(axis=1)
+            best[missing] = np.nan
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(ids[label], mask=missing), _distances(best)],
+                names=[*batch.schema.names[:-1], "cluster", "dist"])
+
+    return run
+
+
+def pairs_kernel(ids: list, centers: list):
+    """Replace the last column, a vector, by one row per centre with its id and distance."""
+    ids, centers = np.asarray(ids, dtype=np.int32), np.asarray(centers, dtype=np.float64)
+
+    def run(batches):
+        for batch in batches:
+            x = _vectors(batch.column(batch.num_columns - 1), centers.shape[1])
+            for at, d2 in _center_slices(x, centers):
+                rows = pa.array(np.repeat(np.arange(len(x)), d2.shape[1]))
+                yield pa.RecordBatch.from_arrays(
+                    [*[c.take(rows) for c in batch.columns[:-1]],
+                     pa.array(np.tile(ids[at:at + d2.shape[1]], len(x))), _distances(d2.reshape(-1))],
+                    names=[*batch.schema.names[:-1], "cluster", "dist"])
+
+    return run
+
+
+def pair_sums_kernel(sizes: list, same: bool):
+    """Cogroup kernel: summed distances from each point of a block to every cluster of another block.
+
+    Rows are ``(pid, w, lab, s)`` with ``s`` over all clusters of all labellings.  Where both sides
+    hold the same points, a pair of blocks meets once and serves the points of both.
     """
+    offsets = np.concatenate([[0], np.cumsum(sizes)])[:-1]
+
+    def members(pdf: pd.DataFrame) -> np.ndarray:
+        weights = np.zeros((len(pdf), sum(sizes)))
+        clusters = np.stack(pdf["lab"].to_numpy()).astype(np.int64) + offsets
+        weights[np.arange(len(pdf))[:, None], clusters] = pdf["w"].to_numpy(dtype=np.float64)[:, None]
+        return weights
+
+    def run(key, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"pid": [], "w": [], "lab": [], "s": []})
+        x, y = _matrix(left["v"]), _matrix(right["v"])
+        both = same and key[0] != key[1]
+        of_left, of_right = members(left) if both else None, members(right)
+        to_right, to_left = np.empty((len(x), sum(sizes))), np.zeros((len(y), sum(sizes)))
+        step = max(1, 4_000_000 // (len(y) * max(1, x.shape[1])))
+        for at in range(0, len(x), step):
+            diff = x[at:at + step, None, :] - y[None, :, :]
+            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            to_right[at:at + step] = dist @ of_right
+            if both:
+                to_left += dist.T @ of_left[at:at + step]
+        out = left[["pid", "w", "lab"]].assign(s=list(to_right))
+        return pd.concat([out, right[["pid", "w", "lab"]].assign(s=list(to_left))]) if both else out
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cols = np.stack(pdf["x"].to_numpy()).astype(np.float64)  # columns x n_rows
-        cols = cols - cols.mean(axis=1, keepdims=True)
-        g = cols.T @ cols
-        a, b = np.triu_indices(n_rows)
-        return pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "g": g[a, b]})
+    return run
+
+
+def euclidean_kernel(counts: list):
+    """Per partition: ``(t, sum of w * s, sum of w)`` from each point's summed distances to all clusters.
+
+    ``counts[t]`` holds the size of every cluster of labelling t, zero for an unused id.
+    """
+    counts = [np.asarray(n, dtype=np.float64) for n in counts]
+
+    def run(batches):
+        tot = np.zeros((len(counts), 2))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            sums, w = _matrix(pdf["s"]), pdf["w"].to_numpy(dtype=np.float64)
+            labs, rows, at = np.stack(pdf["lab"].to_numpy()).astype(np.int64), np.arange(len(pdf)), 0
+            for t, n in enumerate(counts):
+                own, part = labs[:, t], sums[:, at:at + len(n)]
+                at += len(n)
+                a = part[rows, own] / np.maximum(n[own] - 1, 1)
+                other = np.where(n > 0, part / np.maximum(n, 1), np.inf)
+                other[rows, own] = np.inf
+                b = other.min(axis=1)
+                top = np.maximum(a, b)
+                usable = (n[own] > 1) & (top > 0) & np.isfinite(top)
+                s = np.where(usable, np.where(usable, b - a, 0.0) / np.where(usable, top, 1.0), 0.0)
+                tot[t] += (w * s).sum(), w.sum()
+        yield pd.DataFrame({"t": np.arange(len(counts), dtype=np.int32), "ws": tot[:, 0], "w": tot[:, 1]})
 
     return run

@@ -126,46 +126,31 @@ def fit_pca(df: DataFrame, vec_col: str, variance: float = 0.65, max_components:
     return PcaFit(tuple(float(x) for x in mean), comps, tuple(float(r) for r in ratios), variance, n)
 
 
-WIDE_COLUMNS = 1_000
-MAX_GRAM_ROWS = 20_000
-BLOCK_VALUES = 4_000_000
-
-
 def wide_variance_ratios(df: DataFrame, key_col: str, vec_col: str) -> list:
     """Variance shares of a wide table with few rows, largest first.
 
     The d x d covariance and the n x n Gram matrix of the centred rows
-    have the same non-zero eigenvalues, so with n rows far fewer than d
-    columns only the small matrix is formed.  Values are transposed into
-    column blocks by a shuffle; each task centres its columns and adds its
-    share of the Gram matrix with NumPy; one aggregation sums the shares.
-    A block holds at most about ``BLOCK_VALUES`` values.
+    have the same non-zero eigenvalues, so only the small matrix is formed,
+    whatever the width.  Values are transposed by a shuffle; each task
+    centres its columns and adds up their share of the Gram matrix with
+    NumPy, and the shares are summed row by row.  The driver decomposes the
+    n x n matrix.
     """
-    import math
-
-    from typica.operators.kernels import gram_kernel
+    from typica.operators.kernels import gram_kernel, sum_rows
 
-    keys = [r[0] for r in df.select(key_col).orderBy(key_col).limit(MAX_GRAM_ROWS + 1).collect()]
+    keys = [r[0] for r in df.select(key_col).orderBy(key_col).collect()]
     n = len(keys)
-    if n > MAX_GRAM_ROWS:
-        raise ValueError(f"more than {MAX_GRAM_ROWS} rows; use the covariance form instead")
     if n < 2:
         raise ValueError(f"PCA needs at least two rows, got {n}")
-    spark = df.sparkSession
-    index = spark.createDataFrame([(k, i) for i, k in enumerate(keys)],
-                                  f"{key_col} {df.schema[key_col].dataType.simpleString()}, r int")
-    width = int(df.select(F.max(F.size(vec_col))).first()[0])
-    blocks = max(1, math.ceil(n * width / BLOCK_VALUES))
-    long = (df.join(F.broadcast(index), key_col)
-            .select("r", F.posexplode(vec_col).alias("j", "x")))
-    per_col = (long.groupBy("j").agg(F.array_sort(F.collect_list(F.struct("r", "x"))).alias("rx"))
-               .select(F.pmod(F.col("j"), F.lit(blocks)).alias("blk"),
-                       F.transform("rx", lambda e: e.getField("x").cast("double")).alias("x")))
-    gram = (per_col.groupBy("blk").applyInPandas(gram_kernel(n), "a int, b int, g double")
-            .groupBy("a", "b").agg(F.sum("g").alias("g")).collect())
+    index = df.sparkSession.createDataFrame([(k, i) for i, k in enumerate(keys)],
+                                            f"{key_col} {df.schema[key_col].dataType.simpleString()}, r int")
+    long = df.join(index, key_col).select("r", F.posexplode(vec_col).alias("j", "x"))
+    columns = (long.groupBy("j").agg(F.array_sort(F.collect_list(F.struct("r", "x"))).alias("rx"))
+               .select(F.transform("rx", lambda e: e.getField("x").cast("double")).alias("x")))
+    shares = columns.mapInPandas(gram_kernel(n), "a int, g array<double>")
     g = np.zeros((n, n))
-    for row in gram:
-        g[row["a"], row["b"]] = g[row["b"], row["a"]] = row["g"]
+    for row in shares.groupBy("a").applyInPandas(sum_rows, "a int, g array<double>").collect():
+        g[row["a"]] = row["g"]
     vals = np.clip(np.linalg.eigvalsh(g)[::-1], 0.0, None)
     total = vals.sum()
     if not np.isfinite(total) or total <= 0:

@@ -21,8 +21,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from typica.functions.vectors import euclidean_distance, squared_distance
+from typica.operators.kernels import assign_kernel, pairs_kernel
 
 PROFILE_SCHEMA = ("cluster int, min_dist double, max_dist double, mean_dist double, "
                   "density bigint, center array<double>, threshold double")
@@ -143,37 +145,26 @@ def empty_profile(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], PROFILE_SCHEMA)
 
 
-MAX_LITERAL_CENTERS = 10_000
-
-
-def collect_centers(centers: DataFrame) -> tuple[list, list]:
-    """Cluster ids and centres of a centre table, which must stay small."""
-    rows = centers.select("cluster", "center").orderBy("cluster").limit(MAX_LITERAL_CENTERS + 1).collect()
-    if len(rows) > MAX_LITERAL_CENTERS:
-        raise ValueError(f"more than {MAX_LITERAL_CENTERS} centres; assign with a join instead")
-    return [int(r["cluster"]) for r in rows], [list(r["center"]) for r in rows]
+def _per_center(df: DataFrame, centers: DataFrame, vec_col: str, keep, kernel) -> DataFrame:
+    """Run a kernel over the kept columns and the vector; it knows every cluster's id and centre."""
+    keep = [c for c in df.columns if c != vec_col] if keep is None else list(keep)
+    rows = centers.select("cluster", "center").orderBy("cluster").collect()
+    kept = df.select(*keep)
+    schema = StructType(kept.schema.fields + [StructField("cluster", IntegerType()), StructField("dist", DoubleType())])
+    if not rows:
+        return df.sparkSession.createDataFrame([], schema)
+    run = kernel([r["cluster"] for r in rows], [r["center"] for r in rows])
+    return df.select(*keep, F.col(vec_col).cast("array<double>")).mapInArrow(run, schema)
 
 
 def assign_nearest(df: DataFrame, centers: DataFrame, vec_col: str = "features", keep=None) -> DataFrame:
-    """Nearest centre (ties to the smaller id) and the Euclidean distance to it."""
-    from typica.functions.vectors import nearest
-    ids, vecs = collect_centers(centers)
-    keep = [c for c in df.columns if c != vec_col] if keep is None else list(keep)
-    near = nearest(vec_col, vecs)
-    id_arr = F.array(*[F.lit(i) for i in ids])
-    return df.select(*keep, F.get(id_arr, near.getField("c")).alias("cluster"),
-                     F.sqrt(near.getField("d")).alias("dist"))
+    """Nearest centre (ties to the smaller id) and the Euclidean distance to it.
 
+    Both are null for a vector with a missing value.  Without centres there are no rows.
+    """
+    return _per_center(df, centers, vec_col, keep, assign_kernel)
 
-def center_distances(df: DataFrame, centers: DataFrame, vec_col: str = "features", keep=None) -> DataFrame:
-    """One row per (row, centre) with the Euclidean distance, generated per row.
 
-    The centres are a literal list, so the pairs come from exploding a
-    k-element array on each row rather than from a join.
-    """
-    from typica.functions.vectors import squared_distance_to
-    ids, vecs = collect_centers(centers)
-    keep = [c for c in df.columns if c != vec_col] if keep is None else list(keep)
-    pairs = F.array(*[F.struct(F.lit(i).alias("cluster"), F.sqrt(squared_distance_to(vec_col, v)).alias("dist"))
-                      for i, v in zip(ids, vecs)])
-    return df.select(*keep, F.explode(pairs).alias("p")).select(*keep, "p.cluster", "p.dist")
+def center_distances(df: DataFrame, centers: DataFrame, vec_col: str = "features", keep=None) -> DataFrame:
+    """One row per (row, centre) with the Euclidean distance, generated per batch of rows rather than by a join."""
+    return _per_center(df, centers, vec_col, keep, pairs_kernel)

@@ -6,26 +6,22 @@ Midpoint rule: with the n non-missing values of a feature sorted as
 linearly and ``percentile_approx`` is approximate, so neither is used for
 the answer directly.
 
-Exact selection at scale works in two aggregations over the long
-``(feature, value)`` table:
+Exact selection takes two steps over the long ``(feature, value)`` table,
+the same at every size:
 
 1. one ``groupBy(feature)`` with ``percentile_approx`` brackets every
    wanted rank between two values ``lo <= x[r] <= hi``; the sketch's rank
    error is ``n / accuracy``, so each bracket holds only a small slice of
    the rows;
-2. one aggregation counts the rows below each bracket and the distinct
-   values inside it; a running count over the bracket alone (a few
-   thousand distinct values at most, never a whole column) then names the
-   exact ``x[r]``.
-
-When a column is so large that a bracket could exceed ``MAX_BRACKET_ROWS``
-rows (about ``8 n / accuracy``), brackets are first narrowed: a grid of
-approximate percentiles over just the bracket's rows shrinks it about 300
-times per round, so the final ranking never handles more than a bounded
-slice of a column.
+2. one aggregation counts the rows below each bracket and each distinct
+   value inside it.  The distinct values are sorted by range over all
+   tasks; the counts of the earlier ranges tell where each range starts,
+   so a running count inside the one range that holds a rank names the
+   exact ``x[r]``.  No task ever sees a whole bracket, however many
+   distinct values it has.
 
 A bracket that misses its rank (possible only if the sketch's guarantee
-fails) is retried without bounds, so the result is always exact.
+fails) is widened tenfold until it holds it, so the result is always exact.
 """
 
 from __future__ import annotations
@@ -36,11 +32,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from typica.session import scratch, write_table
+
 PROBS = (0.25, 0.5, 0.75)
 DEFAULT_ACCURACY = 10_000
 _SLACK = 3.0
-MAX_BRACKET_ROWS = 2_000_000
-_GRID = [i / 1000 for i in range(1001)]
 
 
 @dataclass(frozen=True)
@@ -84,40 +80,20 @@ def exact_quartiles(long: DataFrame, accuracy: int = DEFAULT_ACCURACY,
     Returns ``{feature: Quartiles}``.  Features listed in ``features`` but
     without any value get ``n = 0`` and null quartiles.
     """
-    spark = long.sparkSession
-    delta = _SLACK / accuracy
-    probs = []
-    for p in PROBS:
-        probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    first = (long.groupBy("feature")
-             .agg(F.count("value").alias("n"),
-                  F.percentile_approx("value", probs, accuracy).alias("br"))
-             .collect())
-    counts = {r["feature"]: int(r["n"]) for r in first}
-    brackets = {}
-    for r in first:
-        for q in range(len(PROBS)):
-            brackets[(r["feature"], q)] = (float(r["br"][2 * q]), float(r["br"][2 * q + 1]))
-
-    if counts and max(counts.values()) * (2 * _SLACK + 2) / accuracy > MAX_BRACKET_ROWS:
-        brackets = _narrow(spark, long, brackets, counts, accuracy)
-
-    found: dict = {}
-    pending = brackets
-    for attempt in range(2):
-        rows = _select_in_brackets(spark, long, pending, counts) if pending else {}
-        retry = {}
-        for key in pending:
-            res = rows.get(key)
-            if res is not None and res[2]:
-                found[key] = (res[0] + res[1]) / 2.0
-            else:
-                retry[key] = (None, None)
-        if not retry:
+    slack, counts, found = _SLACK / accuracy, {}, {}
+    pending = long
+    while True:
+        seen, brackets = _brackets(pending, accuracy, slack)
+        counts |= seen
+        brackets = {key: ends for key, ends in brackets.items() if key not in found}
+        if not brackets:
             break
-        if attempt == 1:
-            raise RuntimeError(f"exact rank selection failed for {sorted(retry)[:3]}")
-        pending = retry
+        found |= _select_in_brackets(long, brackets, counts)
+        missed = sorted({feature for feature, q in brackets if (feature, q) not in found})
+        if not missed:
+            break
+        slack *= 10
+        pending = long.where(F.col("feature").isin(missed))
 
     out = {}
     for feat in (features if features is not None else sorted(counts)):
@@ -129,75 +105,44 @@ def exact_quartiles(long: DataFrame, accuracy: int = DEFAULT_ACCURACY,
     return out
 
 
-def _bracket_table(spark: SparkSession, long: DataFrame, brackets: dict) -> DataFrame:
-    feature_type = long.schema["feature"].dataType
-    rows = [(feat, q, lo, hi) for (feat, q), (lo, hi) in brackets.items()]
-    return spark.createDataFrame(rows, f"feature {feature_type.simpleString()}, q int, lo double, hi double")
-
-
-def _narrow(spark: SparkSession, long: DataFrame, brackets: dict, counts: dict, accuracy: int,
-            rounds: int = 3) -> dict:
-    """Shrink brackets that may hold more than ``MAX_BRACKET_ROWS`` rows."""
-    brackets = dict(brackets)
-    for _ in range(rounds):
-        table = _bracket_table(spark, long, brackets)
-        lo = F.coalesce(F.col("lo"), F.lit(float("-inf")))
-        hi = F.coalesce(F.col("hi"), F.lit(float("inf")))
-        joined = long.join(F.broadcast(table), "feature")
-        sizes = (joined.groupBy("feature", "q")
-                 .agg(F.sum(F.when(F.col("value") < lo, 1).otherwise(0)).alias("below"),
-                      F.sum(F.when((F.col("value") >= lo) & (F.col("value") <= hi), 1).otherwise(0)).alias("inside"))
-                 .collect())
-        big = {(r["feature"], r["q"]): (int(r["below"]), int(r["inside"])) for r in sizes
-               if r["inside"] > MAX_BRACKET_ROWS}
-        if not big:
-            break
-        sub = _bracket_table(spark, long, {k: brackets[k] for k in big})
-        grids = (long.join(F.broadcast(sub), "feature")
-                 .where((F.col("value") >= lo) & (F.col("value") <= hi))
-                 .groupBy("feature", "q").agg(F.percentile_approx("value", _GRID, accuracy).alias("g"))
-                 .collect())
-        for r in grids:
-            key = (r["feature"], r["q"])
-            below, inside = big[key]
-            r0, r1 = _ranks(counts[key[0]], PROBS[key[1]])
-            i0 = max(0, int(math.floor((r0 - below) / inside * 1000)) - 2)
-            i1 = min(1000, int(math.ceil((r1 - below) / inside * 1000)) + 2)
-            brackets[key] = (float(r["g"][i0]), float(r["g"][i1]))
-    return brackets
-
-
-def _select_in_brackets(spark: SparkSession, long: DataFrame, brackets: dict, counts: dict) -> dict:
-    """For each (feature, q) bracket, the exact values at its two target ranks."""
-    feature_type = long.schema["feature"].dataType
-    rows = []
-    for (feat, q), (lo, hi) in brackets.items():
-        r0, r1 = _ranks(counts[feat], PROBS[q])
-        rows.append((feat, q, lo, hi, r0, r1))
+def _brackets(long: DataFrame, accuracy: int, slack: float) -> tuple[dict, dict]:
+    """Values per feature, and per (feature, q) two values between which the quartile lies."""
+    probs = [min(1.0, max(0.0, p + side)) for p in PROBS for side in (-slack, slack)]
+    rows = (long.groupBy("feature")
+            .agg(F.count("value").alias("n"), F.percentile_approx("value", probs, accuracy).alias("ends"))
+            .collect())
+    return ({r["feature"]: int(r["n"]) for r in rows},
+            {(r["feature"], q): tuple(r["ends"][2 * q:2 * q + 2]) for r in rows for q in range(len(PROBS))})
+
+
+def _select_in_brackets(long: DataFrame, brackets: dict, counts: dict) -> dict:
+    """The exact quartile of each (feature, q) whose bracket holds its ranks; others are left out."""
+    spark = long.sparkSession
+    rows = [(feat, q, lo, hi, *_ranks(counts[feat], PROBS[q])) for (feat, q), (lo, hi) in brackets.items()]
     table = spark.createDataFrame(
-        rows, f"feature {feature_type.simpleString()}, q int, lo double, hi double, r0 bigint, r1 bigint")
-    lo = F.coalesce(F.col("lo"), F.lit(float("-inf")))
-    hi = F.coalesce(F.col("hi"), F.lit(float("inf")))
-    tagged = (long.join(F.broadcast(table), "feature")
-              .where(F.col("value") <= hi)
-              .select("feature", "q", "r0", "r1",
-                      F.when(F.col("value") < lo, F.lit(None)).otherwise(F.col("value")).alias("v")))
-    counted = tagged.groupBy("feature", "q", "r0", "r1", "v").agg(F.count(F.lit(1)).alias("c"))
-    part = Window.partitionBy("feature", "q")
-    running = part.orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("cum", F.sum("c").over(running))
-    picked = (ranked.groupBy("feature", "q", "r0", "r1")
-              .agg(F.sum(F.when(F.col("v").isNull(), F.col("c")).otherwise(0)).alias("below"),
-                   F.sum("c").alias("upto_hi"),
-                   F.min(F.when(F.col("v").isNotNull() & (F.col("cum") > F.col("r0")), F.col("v"))).alias("x0"),
-                   F.min(F.when(F.col("v").isNotNull() & (F.col("cum") > F.col("r1")), F.col("v"))).alias("x1"))
-              .collect())
-    out = {}
-    for r in picked:
-        ok = (r["below"] <= r["r0"] and r["upto_hi"] >= r["r1"] + 1
-              and r["x0"] is not None and r["x1"] is not None)
-        out[(r["feature"], r["q"])] = (r["x0"], r["x1"], ok)
-    return out
+        rows, f"feature {long.schema['feature'].dataType.simpleString()}, q int, lo double, hi double, r0 bigint, r1 bigint")
+    group = ["feature", "q"]
+    counted = (long.join(table, "feature").where(F.col("value") <= F.col("hi"))
+               .groupBy(*group, F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("v"))   # null: below the bracket
+               .agg(F.count(F.lit(1)).alias("c")))
+    with scratch(spark, "quartiles") as tmp:
+        ranges = write_table(counted.repartitionByRange(*group, F.col("v").asc_nulls_first())
+                             .withColumn("part", F.spark_partition_id()), f"{tmp}/ranges")
+        earlier = Window.partitionBy(*group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = (ranges.groupBy(*group, "part").agg(F.sum("c").alias("size"))
+                  .withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+                  .join(table.select(*group, "r0", "r1"), group)
+                  .where((F.col("start") <= F.col("r1")) & (F.col("start") + F.col("size") > F.col("r0"))))
+        running = Window.partitionBy(*group, "part").orderBy(F.col("v").asc_nulls_first()) \
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto = F.col("start") + F.sum("c").over(running)
+        picked = (ranges.join(starts, [*group, "part"]).withColumn("upto", upto).groupBy(*group)
+                  .agg(F.max(F.col("v").isNull() & (F.col("upto") > F.col("r0"))).alias("below"),
+                       F.min(F.when(F.col("upto") > F.col("r0"), F.col("v"))).alias("x0"),
+                       F.min(F.when(F.col("upto") > F.col("r1"), F.col("v"))).alias("x1"))
+                  .collect())
+    return {(r["feature"], r["q"]): (r["x0"] + r["x1"]) / 2.0 for r in picked
+            if not r["below"] and r["x0"] is not None and r["x1"] is not None}
 
 
 def quartiles_frame(spark: SparkSession, stats: dict, feature_type: str = "string",

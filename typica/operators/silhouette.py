@@ -16,9 +16,8 @@ the same passes.
   linear in the points.
 * Euclidean distance has no such form and needs every pair.  The pairs
   are never emitted as rows: points are hashed into blocks, each pair of
-  blocks meets in one ``cogroup`` task, and NumPy reduces the block's
-  distance matrix to per-point, per-cluster sums at once.  The shuffle
-  carries each point once per block of the other side.
+  blocks meets once in a ``cogroup`` task, and NumPy reduces the block's
+  distance matrix to one array of per-cluster sums for each point of both.
 * The sampled estimate keeps exact sums for a repeatable, hash-chosen
   sample of anchor rows and averages ``s`` over them only.
 """
@@ -27,12 +26,11 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from typica.operators.kernels import silhouette_kernel
+from typica.operators.kernels import euclidean_kernel, pair_sums_kernel, silhouette_kernel
+from typica.session import run_dir, scratch, write_table
 
 BLOCK_POINTS = 2048
 
@@ -86,47 +84,6 @@ def squared_silhouettes(labelled: DataFrame) -> list:
 
 # Euclidean ------------------------------------------------------------------
 
-def _block_sums_fn(offsets: list, sizes: list):
-    """Pandas cogroup kernel: per anchor, weighted distance sums per (labelling, cluster).
-
-    Emits long rows ``(pid, t, c, s)`` so the sums of several blocks are
-    added by an ordinary aggregation.
-    """
-    total = sum(sizes)
-    t_of = np.concatenate([np.full(k, t) for t, k in enumerate(sizes)]).astype(np.int32)
-    c_of = np.concatenate([np.arange(k) for k in sizes]).astype(np.int32)
-
-    def kernel(anchors: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        if anchors.empty or refs.empty:
-            return pd.DataFrame({"pid": pd.Series([], dtype="int64"), "t": pd.Series([], dtype="int32"),
-                                 "c": pd.Series([], dtype="int32"), "s": pd.Series([], dtype="float64")})
-        xa = np.stack(anchors["v"].to_numpy()).astype(np.float64)
-        xr = np.stack(refs["v"].to_numpy()).astype(np.float64)
-        wr = refs["w"].to_numpy().astype(np.float64)
-        labs = np.stack(refs["lab"].to_numpy()).astype(np.int64)
-        weights = np.zeros((xr.shape[0], total))
-        rows = np.arange(xr.shape[0])
-        for t, off in enumerate(offsets):
-            weights[rows, off + labs[:, t]] = wr
-        out = np.empty((xa.shape[0], total))
-        step = max(1, 4_000_000 // max(1, xr.shape[0] * xa.shape[1]))
-        for i in range(0, xa.shape[0], step):
-            diff = xa[i:i + step, None, :] - xr[None, :, :]
-            out[i:i + step] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff)) @ weights
-        pid = anchors["pid"].to_numpy()
-        return pd.DataFrame({"pid": np.repeat(pid, total), "t": np.tile(t_of, len(pid)),
-                             "c": np.tile(c_of, len(pid)), "s": out.reshape(-1)})
-
-    return kernel
-
-
-def _s_expr(a: Column, b: Column, own_n: Column) -> Column:
-    top = F.greatest(a, b)
-    return (F.when(own_n <= 1, F.lit(0.0))
-            .when(top <= 0, F.lit(0.0))
-            .otherwise(F.try_divide(b - a, top)))
-
-
 def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int = BLOCK_POINTS) -> list:
     """``[(silhouette or None, non-empty clusters, anchor weight)]`` per labelling.
 
@@ -134,46 +91,32 @@ def euclidean_silhouettes(anchors: DataFrame, refs: DataFrame, block_points: int
     Points are hashed into blocks of about ``block_points``; each pair of
     an anchor block and a block of the other points meets in one cogroup task.
     """
-    spark = refs.sparkSession
     m, n_lab = _width(refs)
     moments = cluster_moments(refs, m)
-    sizes = [(max(moments[t]) + 1) if moments.get(t) else 1 for t in range(n_lab)]
-    offsets = [sum(sizes[:t]) for t in range(n_lab)]
-    a = anchors.select("pid", "v", "w", "lab")
-    r = refs.select("pid", "v", "w", "lab")
-    ba = max(1, math.ceil(a.count() / block_points))
-    br = max(1, math.ceil(r.count() / block_points))
-    a_blk = (a.withColumn("i", F.pmod(F.xxhash64("v"), F.lit(ba)))
-             .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(br - 1)))))
-    r_blk = (r.withColumn("j", F.pmod(F.xxhash64("v"), F.lit(br)))
-             .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(ba - 1)))))
-    sums = (a_blk.groupBy("i", "j").cogroup(r_blk.groupBy("i", "j"))
-            .applyInPandas(_block_sums_fn(offsets, sizes), "pid long, t int, c int, s double")
-            .groupBy("pid", "t", "c").agg(F.sum("s").alias("s")))
-    size_rows = [(t, c, int(n)) for t in range(n_lab) for c, (n, _, _) in moments.get(t, {}).items()]
-    cluster_n = spark.createDataFrame(size_rows, "t int, c int, n bigint")
-    own = a.select("pid", "w", F.posexplode("lab").alias("t", "own"))
-    per = sums.join(F.broadcast(cluster_n), ["t", "c"]).join(own, ["pid", "t"])
-    is_own = F.col("c") == F.col("own")
-    ab = per.groupBy("pid", "t", "w").agg(
-        F.max(F.when(is_own, F.col("n"))).alias("own_n"),
-        F.max(F.when(is_own, F.try_divide(F.col("s"), F.col("n") - 1))).alias("a"),
-        F.min(F.when(~is_own, F.col("s") / F.col("n"))).alias("b"))
-    rows = (ab.groupBy("t").agg(F.sum(F.col("w") * _s_expr(F.col("a"), F.col("b"), F.col("own_n"))).alias("ws"),
-                                F.sum("w").alias("w")).collect())
-    by_t = {r["t"]: (r["ws"], r["w"]) for r in rows}
-    total_w = int(anchors.agg(F.sum("w")).first()[0] or 0)
+    counts = [[moments[t].get(c, (0,))[0] for c in range(max(moments[t]) + 1)] for t in range(n_lab)]
+    same = anchors is refs
+    a, r = (df.select("pid", "v", "w", "lab") for df in (anchors, refs))
+    ba, br = (max(1, math.ceil(df.count() / block_points)) for df in (a, r))
+    i, j = (F.pmod(F.xxhash64("v"), F.lit(blocks)) for blocks in (ba, br))
+    left = a.withColumn("i", i).withColumn("j", F.explode(F.sequence(F.col("i") if same else F.lit(0), F.lit(br - 1))))
+    right = r.withColumn("j", j).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("j") if same else F.lit(ba - 1))))
+    sizes = [len(n) for n in counts]
+    sums = (left.groupBy("i", "j").cogroup(right.groupBy("i", "j"))
+            .applyInPandas(pair_sums_kernel(sizes, same), "pid long, w long, lab array<int>, s array<double>")
+            .groupBy("pid", "w", "lab").agg(*[F.sum(F.col("s")[c]).alias(f"s{c}") for c in range(sum(sizes))])
+            .select("w", "lab", F.array(*[f"s{c}" for c in range(sum(sizes))]).alias("s")))
+    rows = (sums.mapInPandas(euclidean_kernel(counts), "t int, ws double, w double")
+            .groupBy("t").agg(F.sum("ws").alias("ws"), F.sum("w").alias("w")).collect())
+    by_t = {row["t"]: (row["ws"], row["w"]) for row in rows}
     out = []
     for t in range(n_lab):
-        k = len(moments.get(t, {}))
-        ws, w = by_t.get(t, (None, 0))
-        out.append(((ws / w) if (k >= 2 and ws is not None and w) else None, k, total_w))
+        ws, w = by_t.get(t, (0.0, 0.0))
+        out.append((ws / w if len(moments[t]) >= 2 and w else None, len(moments[t]), int(w)))
     return out
 
 
 def labelled_points(df: DataFrame, vec_col: str, label_col: str, path: str | None = None) -> DataFrame:
     """Rows collapsed to distinct ``(vector, label)``: ``pid, v, w, lab``, written once as a table."""
-    from typica.session import run_dir, write_table
     pts = (df.select(F.col(vec_col).alias("v"), F.col(label_col).cast("int").alias("c"))
            .groupBy("v", "c").agg(F.count(F.lit(1)).alias("w"))
            .select(F.monotonically_increasing_id().alias("pid"), "v", "w", F.array("c").alias("lab")))
@@ -182,11 +125,9 @@ def labelled_points(df: DataFrame, vec_col: str, label_col: str, path: str | Non
 
 def silhouette_of_labels(df: DataFrame, vec_col: str, label_col: str, metric: str) -> float:
     """Mean silhouette of a labelled table; fewer than two clusters is an error."""
-    pts = labelled_points(df, vec_col, label_col)
-    if metric == "squared":
-        value, k = squared_silhouettes(pts)[0]
-    else:
-        value, k, _ = euclidean_silhouettes(pts, pts)[0]
+    with scratch(df.sparkSession, "silhouette") as tmp:
+        pts = labelled_points(df, vec_col, label_col, f"{tmp}/points")
+        value, k = (squared_silhouettes(pts) if metric == "squared" else euclidean_silhouettes(pts, pts))[0][:2]
     if k < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {k}")
     return value
@@ -206,27 +147,13 @@ def sampled_euclidean_silhouette(df: DataFrame, vec_col: str, label_col: str, sa
     """
     n = df.count()
     fraction = 1.0 if n <= target_rows else target_rows / n
-    refs = labelled_points(df, vec_col, label_col)
-    if fraction >= 1.0:
-        anchors = refs
-    else:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in sample_cols]), F.lit(SAMPLE_BUCKETS))
-        sample = df.where(bucket < F.lit(int(fraction * SAMPLE_BUCKETS)))
-        anchors = labelled_points(sample, vec_col, label_col)
-    value, k, used = euclidean_silhouettes(anchors, refs)[0]
+    with scratch(df.sparkSession, "silhouette") as tmp:
+        refs = anchors = labelled_points(df, vec_col, label_col, f"{tmp}/points")
+        if fraction < 1.0:
+            bucket = F.pmod(F.xxhash64(*[F.col(c) for c in sample_cols]), F.lit(SAMPLE_BUCKETS))
+            sample = df.where(bucket < F.lit(int(fraction * SAMPLE_BUCKETS)))
+            anchors = labelled_points(sample, vec_col, label_col, f"{tmp}/anchors")
+        value, k, used = euclidean_silhouettes(anchors, refs)[0]
     if k < 2:
         raise ValueError(f"silhouette needs at least two clusters, found {k}")
     return value, used
-
-
-def hash_sample_points(points: DataFrame, target_rows: int) -> DataFrame:
-    """Weighted points whose vector hash falls in a fraction holding about ``target_rows`` rows.
-
-    Every copy of a vector is in or out together, as with a hash of the
-    row's values; the full set is returned when it is already small enough.
-    """
-    total = points.agg(F.sum("w")).first()[0] or 0
-    if total <= target_rows:
-        return points
-    bucket = F.pmod(F.xxhash64("v"), F.lit(SAMPLE_BUCKETS))
-    return points.where(bucket < F.lit(int(target_rows / total * SAMPLE_BUCKETS)))

@@ -10,68 +10,64 @@ from typica.operators.kmeans import (
 from typica.plans.cell_jobs import COUNTERS, cell_matrix
 from typica.plans.matrix_jobs import activity
 from typica.plans.profiling import best_k as choose_k, materialise, prepare_scores, sweep
-from typica.session import run_dir
+from typica.session import scratch
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS
 
 DEFAULT_K = 4
 
 
-def _scores(spark: SparkSession, df: DataFrame, keys, features, settings, name: str) -> DataFrame:
-    data = materialise(df, keys, features, run_dir(spark, name))
-    return prepare_scores(data, keys, features, settings)[2]
+def _scores(df: DataFrame, keys, features, settings, folder: str) -> DataFrame:
+    return prepare_scores(materialise(df, keys, features, f"{folder}/input"), keys, features, settings)[2]
 
 
-def matrix_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PCA scores of the repaired, filled activity matrix."""
-    return _scores(spark, activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES, SQUARED, "matrix_input")
+def matrix_scores(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """PCA scores of the repaired, filled activity matrix, whose copy is kept in ``folder``."""
+    return _scores(activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES, SQUARED, folder)
 
 
-def cell_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PCA scores of the cell matrix (six counters, undecodable cells absent)."""
-    return _scores(spark, cell_matrix(spark, tables_dir), ["row_key"], COUNTERS, EUCLIDEAN, "cell_input")
+def cell_scores(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """PCA scores of the cell matrix (six counters, undecodable cells absent), whose copy is kept in ``folder``."""
+    return _scores(cell_matrix(spark, tables_dir), ["row_key"], COUNTERS, EUCLIDEAN, folder)
 
 
-def _centres_with_sizes(spark, scores: DataFrame, clustering) -> DataFrame:
-    points = weighted_points(scores, "scores")
-    sizes = cluster_sizes(points, {clustering.k: clustering})[clustering.k]
-    return sizes_frame(spark, clustering, sizes)
+def _centres_with_sizes(spark: SparkSession, points: DataFrame, clustering) -> DataFrame:
+    return sizes_frame(spark, clustering, cluster_sizes(points, {clustering.k: clustering})[clustering.k])
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Spark ML k-means, parallel k-means++ seeding, seed 1, 20 iterations."""
-    scores = matrix_scores(spark, tables_dir)
-    clustering = spark_kmeans(scores, "scores", k, seed=1, max_iter=20)
-    return _centres_with_sizes(spark, scores, clustering)
+    with scratch(spark, "kmeans") as tmp:
+        scores = matrix_scores(spark, tables_dir, tmp)
+        clustering = spark_kmeans(scores, "scores", k, seed=1, max_iter=20)
+        return _centres_with_sizes(spark, weighted_points(scores, "scores", f"{tmp}/points"), clustering)
 
 
-def kmeans_plusplus_fit(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n_init: int = 1) -> DataFrame:
-    """Spark ML k-means on the cell matrix with k-means|| seeding and up to 300 iterations."""
-    scores = cell_scores(spark, tables_dir)
-    clustering = spark_kmeans(scores, "scores", k, seed=1, max_iter=300, n_init=n_init)
-    return _centres_with_sizes(spark, scores, clustering)
+def kmeans_plusplus_fit(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, n_init: int = 10) -> DataFrame:
+    """The best of ten Spark ML k-means fits on the cell matrix, with k-means|| seeding and up to 300 iterations."""
+    with scratch(spark, "kmeans") as tmp:
+        scores = cell_scores(spark, tables_dir, tmp)
+        clustering = spark_kmeans(scores, "scores", k, seed=1, max_iter=300, n_init=n_init)
+        return _centres_with_sizes(spark, weighted_points(scores, "scores", f"{tmp}/points"), clustering)
 
 
 def kmeans_repeatable(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    points = weighted_points(matrix_scores(spark, tables_dir), "scores")
-    clustering = repeatable_kmeans(points, [k], SQUARED.max_iter, strict=True)[k]
-    sizes = cluster_sizes(points, {k: clustering})[k]
-    return sizes_frame(spark, clustering, sizes)
+    with scratch(spark, "kmeans") as tmp:
+        points = weighted_points(matrix_scores(spark, tables_dir, tmp), "scores", f"{tmp}/points")
+        return _centres_with_sizes(spark, points, repeatable_kmeans(points, [k], SQUARED.max_iter, strict=True)[k])
 
 
-def _sweep_frame(spark, rows) -> DataFrame:
-    return spark.createDataFrame(rows, "k int, silhouette double, n_clusters int")
+def _sweep(spark: SparkSession, tables_dir: str, scores, settings) -> DataFrame:
+    with scratch(spark, "sweep") as tmp:
+        points = weighted_points(scores(spark, tables_dir, tmp), "scores", f"{tmp}/points")
+        return spark.createDataFrame(sweep(points, settings.ks, settings)[0], "k int, silhouette double, n_clusters int")
 
 
 def k_sweep_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = weighted_points(matrix_scores(spark, tables_dir), "scores")
-    rows, _ = sweep(points, SQUARED.ks, SQUARED)
-    return _sweep_frame(spark, rows)
+    return _sweep(spark, tables_dir, matrix_scores, SQUARED)
 
 
 def k_sweep_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points = weighted_points(cell_scores(spark, tables_dir), "scores")
-    rows, _ = sweep(points, EUCLIDEAN.ks, EUCLIDEAN)
-    return _sweep_frame(spark, rows)
+    return _sweep(spark, tables_dir, cell_scores, EUCLIDEAN)
 
 
 def best_k(spark: SparkSession, tables_dir: str) -> DataFrame:

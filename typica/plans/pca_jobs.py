@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.operators.outliers import fit_array_fences
-from typica.operators.pca import WIDE_COLUMNS, cutoff_frame, fit_pca, wide_variance_ratios
+from typica.operators.pca import cutoff_frame, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
 from typica.plans.event_jobs import day_user_matrix
-from typica.session import run_dir, write_table
+from typica.session import run_dir, scratch, write_table
 from typica.sources.tables import MATRIX_KEYS
 
 VARIANCE_TARGET = 0.65
@@ -40,24 +40,18 @@ def pca_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-by-employee matrix, repaired per employee over the days, then PCA variance shares.
 
-    Narrow matrices use the covariance form.  With many employees and few
-    days the shares come from the days' Gram matrix instead, which never
-    forms an employee-by-employee matrix.
+    The shares come from the days' Gram matrix, which never forms an employee-by-employee matrix.
     """
-    wide = write_table(day_user_matrix(spark, tables_dir).select(
-        "day", F.transform("counts", lambda x: x.cast("double")).alias("x")), run_dir(spark, "day_user"))
-    n_days, width = wide.select(F.count(F.lit(1)), F.max(F.size("x"))).first()
-    fences = fit_array_fences(wide, "x", int(width))
-    repaired = wide.select("day", fences.repair_array("x").alias("x"))
-    if int(width) <= WIDE_COLUMNS:
-        pca = fit_pca(repaired, "x", VARIANCE_TARGET, max_components=min(int(width), int(n_days)))
-        return pca.cutoff_frame(spark, min_ratio=1e-12)
-    return cutoff_frame(spark, wide_variance_ratios(repaired, "day", "x"), VARIANCE_TARGET, min_ratio=1e-12)
+    with scratch(spark, "day-user") as tmp:
+        wide = write_table(day_user_matrix(spark, tables_dir).select(
+            "day", F.transform("counts", lambda x: x.cast("double")).alias("x")), f"{tmp}/matrix")
+        width = wide.select(F.max(F.size("x"))).first()[0] or 0
+        repaired = wide.select("day", fit_array_fences(wide, "x", width).repair_array("x").alias("x"))
+        return cutoff_frame(spark, wide_variance_ratios(repaired, "day", "x"), VARIANCE_TARGET, min_ratio=1e-12)
 
 
 def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the component scores as header CSV (keys, PC1..PCm), then read them back."""
-    from typica.session import run_dir
     from typica.sources.csv import read_scores_csv, write_scores_csv
     vec, pca = _fit(spark, tables_dir)
     scores = pca.transform(vec, "features", "scores", keep=MATRIX_KEYS)

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from typica.streaming.user_day_counts import read_late_events, read_user_day_counts, run_to_end
+from typica.streaming.user_day_counts import read_late_events, read_user_day_counts, run_to_end, seen_on
 
 SCHEMA = ("event_id bigint, emp_id bigint, user_name string, event_ts timestamp, ingest_ts timestamp, "
           "event_type string, channel string, host string, src_ip string, user_agent string, "
@@ -79,3 +79,18 @@ def test_replayed_batch_adds_nothing(spark):
     run_to_end(spark, src, out, f"{out}/_checkpoint", schema)
     assert counts(read_user_day_counts(spark, out)) == EXPECTED
     assert read_user_day_counts(spark, out).where(F.col("login") > 2).count() == 0
+
+
+def test_redeliveries_alone_change_nothing_and_other_days_stay_closed(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    src, out = f"{base}/src", f"{base}/out"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stage(spark, src, FILES, 1_700_000_000)
+    run_to_end(spark, src, out, f"{out}/_checkpoint", schema)
+    for start in (1_700_000_100, 1_700_000_200):
+        stage(spark, src, [[ev(1, 7, "login", 0, 90), ev(5, 8, "logout", 2, 91)]], start)
+        run_to_end(spark, src, out, f"{out}/_checkpoint", schema)
+    assert counts(read_user_day_counts(spark, out)) == EXPECTED
+    seen = seen_on(spark, f"{out}/_checkpoint/seen_event_ids", [dt.date(2024, 1, 3), dt.date(2030, 1, 1)])
+    assert [r["event_id"] for r in seen.collect()] == [7]
+    assert all("event_day=2024-01-03" in f for f in seen.inputFiles())

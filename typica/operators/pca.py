@@ -144,7 +144,7 @@ def wide_variance_ratios(df: DataFrame, key_col: str, vec_col: str) -> list:
         raise ValueError(f"PCA needs at least two rows, got {n}")
     index = df.sparkSession.createDataFrame([(k, i) for i, k in enumerate(keys)],
                                             f"{key_col} {df.schema[key_col].dataType.simpleString()}, r int")
-    long = df.join(index, key_col).select("r", F.posexplode(vec_col).alias("j", "x"))
+    long = df.join(F.broadcast(index), key_col).select("r", F.posexplode(vec_col).alias("j", "x"))
     columns = (long.groupBy("j").agg(F.array_sort(F.collect_list(F.struct("r", "x"))).alias("rx"))
                .select(F.transform("rx", lambda e: e.getField("x").cast("double")).alias("x")))
     shares = columns.mapInPandas(gram_kernel(n), "a int, g array<double>")

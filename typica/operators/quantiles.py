@@ -122,7 +122,7 @@ def _select_in_brackets(long: DataFrame, brackets: dict, counts: dict) -> dict:
     table = spark.createDataFrame(
         rows, f"feature {long.schema['feature'].dataType.simpleString()}, q int, lo double, hi double, r0 bigint, r1 bigint")
     group = ["feature", "q"]
-    counted = (long.join(table, "feature").where(F.col("value") <= F.col("hi"))
+    counted = (long.join(F.broadcast(table), "feature").where(F.col("value") <= F.col("hi"))
                .groupBy(*group, F.when(F.col("value") >= F.col("lo"), F.col("value")).alias("v"))   # null: below the bracket
                .agg(F.count(F.lit(1)).alias("c")))
     with scratch(spark, "quartiles") as tmp:

@@ -55,7 +55,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

@@ -10,8 +10,8 @@ Every micro-batch goes through ``foreachBatch`` as ordinary DataFrame work:
    ``event_id`` (one aggregation, combined map-side);
 2. events already seen by earlier batches are removed with an anti join
    against the seen-ids table, which lives in the checkpoint folder and is
-   partitioned by batch and event day; only the event days present in the
-   batch are read, so the lookup stays small however long the stream runs;
+   partitioned by event day and batch; only the folders of the batch's own
+   event days are listed and read, so days long past cost nothing;
 3. the batch writes its new first copies (which are also its share of the
    seen ids), its partial counts and its late events into its own
    ``batch_id`` partitions with overwrite.
@@ -48,31 +48,37 @@ def batch_counts(firsts: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS
         *[F.sum(F.when(F.col("event_type") == x, 1).otherwise(0)).cast("bigint").alias(x) for x in LOGIN_TYPES])
 
 
-def new_first_copies(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """Earliest copy per event of this batch, minus events seen in earlier batches."""
-    spark = batch.sparkSession
-    firsts = earliest_copies(batch.select(*FIRST_COLUMNS), FIRST_COLUMNS) \
-        .withColumn("event_day", utc_day("event_ts"))
-    if not exists(spark, seen_dir):
-        return firsts
-    days = [r[0] for r in firsts.select("event_day").distinct().collect()]
-    if not days:
-        return firsts
-    seen = (spark.read.schema("event_id bigint, batch_id bigint, event_day date").parquet(seen_dir)
-            .where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
-            .select("event_id", "event_day"))
-    return firsts.join(seen, ["event_id", "event_day"], "left_anti")
+SEEN_SCHEMA = ("event_id bigint, ingest_ts timestamp, emp_id bigint, event_type string, event_ts timestamp, "
+               "event_day date, batch_id bigint")
+
+
+def seen_on(spark: SparkSession, seen_dir: str, days: list) -> DataFrame:
+    """First copies kept for the given event days; no other day's folder is opened."""
+    folders = [f"{seen_dir}/event_day={day}" for day in days]
+    folders = [f for f in folders if exists(spark, f)]
+    if not folders:
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).option("basePath", seen_dir).parquet(*folders)
+
+
+def new_first_copies(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Earliest copy per event of this batch, minus events seen in earlier batches; no event lacks its time."""
+    firsts = (earliest_copies(batch.select(*FIRST_COLUMNS), FIRST_COLUMNS)
+              .where(F.col("event_ts").isNotNull()).withColumn("event_day", utc_day("event_ts")))
+    return firsts.join(seen.select("event_id", "event_day"), ["event_id", "event_day"], "left_anti")
 
 
 def _writer(out_dir: str, seen_dir: str, late_after_seconds: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         part = f"batch_id={batch_id}"
+        days = [r[0] for r in batch.where(F.col("event_ts").isNotNull()).select(utc_day("event_ts")).distinct().collect()]
+        earlier = seen_on(spark, seen_dir, days).where(F.col("batch_id") < batch_id)
         # The batch's new first copies, by event day, are also its share of the seen ids.
-        own = f"{seen_dir}/{part}"
-        new = new_first_copies(batch, batch_id, seen_dir)
-        new.write.mode("overwrite").partitionBy("event_day").parquet(own)
-        firsts = spark.read.schema(new.schema).parquet(own)      # a batch of redeliveries leaves no file to infer from
+        (new_first_copies(batch, earlier).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_day", "batch_id").parquet(seen_dir))
+        firsts = seen_on(spark, seen_dir, days).where(F.col("batch_id") == batch_id).drop("batch_id")
         batch_counts(firsts, late_after_seconds).write.mode("overwrite").parquet(f"{out_dir}/counts/{part}")
         firsts.where(is_late(late_after_seconds)).drop("event_day") \
             .write.mode("overwrite").parquet(f"{out_dir}/late/{part}")

@@ -8,15 +8,13 @@ that labelled documents show to be toxic.
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typica.session import run_dir, write_table
@@ -38,6 +36,12 @@ GAPS = re.compile(r"[ .\-_*]+")
 REPEAT = re.compile(r"(.)\1+")
 OTHER = re.compile(r"[\W\d_]+")
 EDGE = " "
+#: The letter model tells these apart: a word's edge, a to z, and any other letter.
+LETTERS = EDGE + "abcdefghijklmnopqrstuvwxyz" + "ß"
+CODES = np.array([LETTERS.find(c) if c in LETTERS else len(LETTERS) - 1 if c.isalpha() else 0 for c in map(chr, range(256))], dtype=np.int16)
+#: Share of the letter model that comes from the known marks, which running text seldom holds.
+MARKS_SHARE = 0.02
+CHARS_AT_ONCE = 1 << 20
 #: Distinct words kept per worker process; the store starts afresh beyond it.
 MAX_KNOWN_WORDS = 600_000
 
@@ -61,8 +65,7 @@ class ToxicityModel:
     """Probability of the toxic label per mark, for texts without marks, and the letter model."""
     marks: dict[str, float]      # " word " or " begin"
     base: float
-    letters: dict[str, float]    # log-probability of a letter after two others
-    rare: float
+    letters: np.ndarray          # log-probability of a letter after two others, by their places in LETTERS
 
     def __post_init__(self):
         self.finder = None
@@ -76,15 +79,16 @@ class ToxicityModel:
             if options:
                 # A run may stand for one letter or for a true double.
                 steps.append([o * n for o in options for n in ((1, 2) if len(run[0]) > 1 else (1,))])
-        best = {EDGE + EDGE: (0.0, "")}
+        best = {(0, 0): (0.0, "")}
         for options in steps + [[EDGE]]:
-            after: dict[str, tuple[float, str]] = {}
+            after: dict[tuple[int, int], tuple[float, str]] = {}
             for context, (score, text) in best.items():
                 for option in options:
                     own, last = score, context
                     for c in option:
-                        own += self.letters.get(last + c, self.rare)
-                        last = last[1] + c
+                        code = LETTERS.find(c) if c in LETTERS else len(LETTERS) - 1
+                        own += self.letters[last + (code,)]
+                        last = last[1], code
                     if last not in after or own > after[last][0]:
                         after[last] = (own, text + option)
             best = after
@@ -122,12 +126,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
 
     Near copies, told by their smallest line hash, count once, or one copied document would make all
     its words look telling.  Null labels and texts are left out.  Without rows of both labels nothing
-    marks a text and every score is the share of toxic labels.
+    marks a text and every score is the share of toxic labels.  The letter model counts all texts.
     """
     known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     totals = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= sample_rows).drop("rank")
+    # Sorted and cut per label, so that every task passes on no more rows than are chosen.
+    first = lambda value: known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(sample_rows)
+    chosen = first(0).union(first(1))
     line = F.array_min(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text != ''")
     # At most two samples of keys are broadcast; only their texts are written, for the counts below.
@@ -152,18 +157,44 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                 continue
             toxic, clean = share * r["toxic"] / sizes[1], (1 - share) * (r["clean"] + 2) / sizes[0]
             marks[r["mark"]] = toxic / (toxic + clean)
-    letters, rare = _letter_model(sample.where("label = 0").select(F.substring("text", 1, 2000)).limit(500).collect(), marks)
-    return ToxicityModel(marks, min(share, 0.05) if marks else share, letters, rare)
+    return ToxicityModel(marks, min(share, 0.05) if marks else share, _letter_model(letter_counts(docs, text), marks))
 
 
-def _letter_model(texts: list, marks: dict[str, float]) -> tuple[dict[str, float], float]:
+def _count_letters(text: str) -> np.ndarray:
+    """How often each of ``LETTERS`` follows two others; words have two edges between them."""
+    size = len(LETTERS)
+    counts = np.zeros(size ** 3, dtype=np.int64)
+    for at in range(0, len(text), CHARS_AT_ONCE):
+        codes = CODES[np.frombuffer(f" {text[at:at + CHARS_AT_ONCE].lower()} ".encode("latin-1", "replace"), dtype=np.uint8)]
+        codes = codes[np.append(True, (codes[1:] > 0) | (codes[:-1] > 0))]
+        codes = np.repeat(codes, np.where(codes > 0, 1, 2)).astype(np.int32)
+        counts += np.bincount((codes[:-2] * size + codes[1:-1]) * size + codes[2:], minlength=size ** 3)
+    return counts.reshape(size, size, size)
+
+
+def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
+    """``_count_letters`` of all texts together; a task passes on one number for each combination met."""
+    def run(batches):
+        total = np.zeros((len(LETTERS),) * 3, dtype=np.int64)
+        for batch in batches:
+            for own in batch.column(0).to_pylist():
+                total += _count_letters(own or "")
+        flat = total.ravel()
+        met = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(met, pa.int32()), pa.array(flat[met])], names=["place", "n"])
+
+    total = np.zeros(len(LETTERS) ** 3)
+    found = docs.select(F.col(text).cast("string")).mapInArrow(run, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    for place, n in found.collect():      # at most one row for each combination of three letters
+        total[place] = n
+    return total.reshape((len(LETTERS),) * 3)
+
+
+def _letter_model(counts: np.ndarray, marks: dict[str, float]) -> np.ndarray:
     """Log-probabilities of a letter after two others, from running text and the known marks."""
-    after, before = Counter(), Counter()
-    lines = [f"{EDGE}{OTHER.sub('  ', t[0].lower())}{EDGE}" for t in texts] + [EDGE + m for m in marks] * 20
-    for line in lines:
-        after.update(map("".join, zip(line, line[1:], line[2:])))
-        before.update(map("".join, zip(line, line[1:-1])))
-    return {k: math.log((n + 0.1) / (before[k[:2]] + 5)) for k, n in after.items()}, math.log(1e-4)
+    own = _count_letters("".join(marks))
+    both = counts + own * max(1.0, MARKS_SHARE * counts.sum() / max(1, own.sum()))
+    return np.log((both + 0.1) / (both.sum(axis=2, keepdims=True) + 0.1 * len(LETTERS)))
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -18,28 +18,27 @@ from typica.sources.tables import read_table
 MAX_PHRASE_RATE = 0.6
 
 
-def _without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """Documents whose id isn't among the rejected, which are written first so that their true size plans the join."""
-    ids = write_table(rejected.select("doc_id"), run_dir(docs.sparkSession, name))
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled documents teach."""
-    found = langid.identify(docs, langid.fit(docs))
-    return _without(docs, found.where((F.col("lang_pred") == langid.UNKNOWN) | (F.col("phrase_rate") > MAX_PHRASE_RATE)), "no-language")
+    """Keep documents in a language that the labelled documents teach; without any labels all stay."""
+    model = langid.fit(docs)
+    if not model.languages:
+        return docs
+    found = langid.language_of(spark, model, F.col("text"))
+    return docs.where((found["lang_pred"] != langid.UNKNOWN) & (found["phrase_rate"] <= MAX_PHRASE_RATE))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that a source repeats across documents and drop documents that fail the rules."""
-    kept = quality.apply_rules(docs, host="source").where("kept")
-    size = dict(docs.dtypes)["n_chars"]
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(size)}).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]      # packed, so that no name meets one that the rules add
+    packed_rows = docs.select("text", F.col("source").alias("host"), F.struct(*others).alias("row"))
+    kept = quality.apply_rules(packed_rows, host="host").where("kept")
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(dict(docs.dtypes)["n_chars"])}
+    return kept.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group."""
-    return _without(docs, simhash.near_duplicates(docs, shingle_words=3).where("doc_id != component_id"), "near-duplicates")
+    return simhash.one_of_each(docs, shingle_words=3)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Of each language, the sample has this many labelled rows at most, and this much of each.
@@ -158,33 +158,38 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
     return LanguageModel(list(texts), joined, [phrase_table(symbols(t, classes), width) for t in joined])
 
 
-def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Language of every whole text: ``doc_id``, ``lang_pred``, ``score``, ``phrase_rate``.
+def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+    """Language of a text as a struct of ``lang_pred``, ``score`` and ``phrase_rate``.
 
     ``score`` is how many fewer phrases the winner needs than the runner-up, as a share from 0 to 1
     (1 if only one language is known).  ``phrase_rate`` is the winner's phrases per character; near
     1 the text is in no language that the model knows.  Null texts and texts without letters are
     ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches):
+    @F.arrow_udf("lang_pred string, score double, phrase_rate double")
+    def run(column: pa.Array) -> pa.Array:
         known = shared.value
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            counts, sizes = known.phrases(texts)
-            names, scores, rates = [], [], []
-            for t, own, n in zip(texts, counts, sizes):
-                if not known.languages or not LETTER.search(t):
-                    names.append(UNKNOWN), scores.append(0.0), rates.append(None)
-                    continue
-                best = int(np.argmin(own))
-                rest = np.delete(own, best)
-                names.append(known.languages[best])
-                scores.append(float(1 - own[best] / rest.min()) if len(rest) else 1.0)
-                rates.append(float(own[best] / n))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                                              pa.array(rates, pa.float64())], names=["doc_id", "lang_pred", "score", "phrase_rate"])
-
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, lang_pred string, score double, phrase_rate double")
+        texts = [t or "" for t in column.to_pylist()]
+        counts, sizes = known.phrases(texts)
+        names, scores, rates = [], [], []
+        for t, own, n in zip(texts, counts, sizes):
+            if not known.languages or not LETTER.search(t):
+                names.append(UNKNOWN), scores.append(0.0), rates.append(None)
+                continue
+            best = int(np.argmin(own))
+            rest = np.delete(own, best)
+            names.append(known.languages[best])
+            scores.append(float(1 - own[best] / rest.min()) if len(rest) else 1.0)
+            rates.append(float(own[best] / n))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(rates, pa.float64())],
+                                          names=["lang_pred", "score", "phrase_rate"])
+
+    return run(text.cast("string"))
+
+
+def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id`` and the fields of ``language_of`` for every row."""
+    found = language_of(docs.sparkSession, model, F.col(text))
+    return docs.select(F.col(key).cast("long").alias("doc_id"), found.alias("found")).select("doc_id", "found.*")

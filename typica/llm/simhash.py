@@ -48,14 +48,19 @@ def simhash(text: str | None, shingle_words: int, seed: int = SEED) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits``, the fingerprint as a signed long; a null text counts as empty."""
+    """``doc_id``, ``text_hash`` and ``bits``, the fingerprint as a signed long; a null text counts as empty."""
     def run(batches):
         for batch in batches:
             prints = np.array([simhash(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(prints.view(np.int64))],
+                                             names=["doc_id", "text_hash", "bits"])
 
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    rows = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"), _text_hash(text))
+    return rows.mapInArrow(run, "doc_id long, text_hash long, bits long")
+
+
+def _text_hash(text: str):
+    return F.xxhash64(F.col(text).cast("string")).alias("text_hash")
 
 
 def _keys(bits):
@@ -98,6 +103,17 @@ def links(prints: DataFrame) -> DataFrame:
     return near.union(stars).distinct()
 
 
+def _grouped(docs: DataFrame, shingle_words: int, key: str, text: str) -> DataFrame:
+    """Fingerprints of all rows with their group's ``root`` and ``component_id``, its smallest document id."""
+    prints = write_table(fingerprints(docs, shingle_words, key, text), run_dir(docs.sparkSession, "fingerprints"))
+    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(links(distinct.select("bits")))
+    rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left") \
+        .select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(rooted.join(lowest, "root").select("bits", "root", "component_id"), "bits")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Fingerprint and group of every document: ``doc_id``, ``fingerprint``, ``component_id``.
 
@@ -106,11 +122,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id"
     once, however many documents have them.  Documents without words share fingerprint zero and are
     linked like others; rows with a null id keep it and join groups by their text.
     """
-    prints = write_table(fingerprints(docs, shingle_words, key, text), run_dir(docs.sparkSession, "fingerprints"))
-    distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(links(distinct.select("bits")))
-    rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left") \
-        .select("bits", "first", F.coalesce("root", "bits").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("bits", "component_id")
-    return prints.join(groups, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle_words, key, text).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of every near-duplicate group, with all its columns: that with the smallest document id.
+
+    Rows are told apart by id and text, so ids may be null or repeated: a row without an id stays
+    only where its whole group has none, and of rows that repeat the smallest id any one stays.
+    """
+    grouped = _grouped(docs, shingle_words, key, text).select(
+        "doc_id", "text_hash", "root", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("least"))
+    grouped = write_table(grouped, run_dir(docs.sparkSession, "groups"))
+    repeated = grouped.where("least").groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root")
+    repeated = grouped.where("least").join(repeated, "root").select("doc_id", "text_hash", "root")
+    others = grouped.where("not least").select("doc_id", "text_hash", F.lit(None).cast("long").alias("root"))
+    # Written first: its true size then decides whether Spark broadcasts it.
+    marked = write_table(others.union(repeated).distinct(), run_dir(docs.sparkSession, "near-duplicates")) \
+        .select(*[F.col(c).alias(f"_marked_{c}") for c in ("doc_id", "text_hash", "root")])
+    same = F.col(key).cast("long").eqNullSafe(F.col("_marked_doc_id")) & (_text_hash(text) == F.col("_marked_text_hash"))
+    single = docs.join(marked, same, "left_anti")
+    chosen = docs.join(marked.where("_marked_root is not null"), same).dropDuplicates(["_marked_root"])
+    return single.union(chosen.select(*docs.columns))

@@ -139,7 +139,9 @@ def test_archives_and_index(spark):
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("response", None), 5: ("response", None)}
     for i, _, html in rows:
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len((html or "").encode()), hashlib.sha256((html or "").encode()).hexdigest())
-    assert bytes(warc.find(spark, f"{where}/index", "http://a.example/").first()["payload"]) == rows[3][2].encode()
+    for i, url, html in rows:
+        own = [r for r in warc.find(spark, f"{where}/index", url).collect() if r["page_id"] == i] if url else []
+        assert not url or warc.read_payload(spark, own[0]) == (None if i == 3 else html.encode())
     assert warc.find(spark, f"{where}/index", "http://nowhere.example/").count() == 0
 
 

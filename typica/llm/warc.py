@@ -5,7 +5,7 @@ half-written file never shows.  Equal payloads are stored once; later copies are
 records that refer to the first.  ``build_index`` reads the archives back, checks every payload
 against its digest, sorts the captures by reversed-host URL key and packs them into compressed
 blocks.  The blocks' first and last keys form a sparse directory: ``find`` searches it first, then
-one block, then reads the record's bytes alone.
+the block, and ``read_payload`` reads the bytes of one record alone.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ import hashlib
 import json
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from typica.session import run_dir, write_table
@@ -34,11 +34,12 @@ CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string,
 
 def url_key(url: str | None) -> str:
     """Sort key with the host reversed, so that pages of a domain and its subdomains lie together."""
+    url = re.sub("[\x00-\x20\x7F]", "%20", url or "").lower()      # as in the records
     try:
-        parts = urlsplit((url or "").strip().lower())
+        parts = urlsplit(url)
         host, port = parts.hostname or "", f":{parts.port}" if parts.port else ""
     except ValueError:
-        return (url or "").lower()
+        return url
     host = re.sub(r"^www\d*\.", "", host)
     return ",".join(reversed(host.split("."))) + port + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
@@ -148,35 +149,45 @@ def _lines(data: bytes) -> list[list]:
     return [json.loads(x) for x in zlib.decompress(data).decode().split("\n")]
 
 
-def _open(batches):
+def _open(key: str | None = None):
+    """Arrow function: blocks to their captures, or to those of one key, found by binary search."""
     names = [x.split()[0] for x in CAPTURE.split(", ")]
     types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-    for batch in batches:
-        for data in batch.column(0).to_pylist():
-            columns = list(zip(*_lines(data)))[1:]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    def run(batches):
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                lines = _lines(data)
+                if key is not None:
+                    of = lambda line: line[0]
+                    lines = lines[bisect_left(lines, key, key=of):bisect_right(lines, key, key=of)]
+                columns = list(zip(*lines))[1:] or [()] * len(types)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+    return run
 
 
 def captures(spark: SparkSession, path: str) -> DataFrame:
     """Every capture in the index, from its blocks."""
-    return spark.read.schema(BLOCK).parquet(f"{path}/blocks").select("data").mapInArrow(_open, CAPTURE)
+    return spark.read.schema(BLOCK).parquet(f"{path}/blocks").select("data").mapInArrow(_open(), CAPTURE)
 
 
 def find(spark: SparkSession, path: str, url: str) -> DataFrame:
-    """Captures of one URL with their stored ``payload`` bytes (null for revisits), by directory, block and byte range."""
+    """Captures of one URL; only blocks whose directory entry spans its key are opened."""
     key = url_key(url)
     blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks").where((F.col("first_key") <= key) & (F.col("last_key") >= key))
-    found = []
-    for (data,) in blocks.select("data").collect():      # one block, or more where captures of this URL fill several
-        lines = _lines(data)
-        at = bisect_left(lines, key, key=lambda x: x[0])
-        while at < len(lines) and lines[at][0] == key:
-            found.append(tuple(lines[at][1:]))
-            at += 1
-    rows = spark.createDataFrame(found, CAPTURE)
-    if not found:
-        return rows.withColumn("payload", F.lit(None).cast("binary"))
-    files = spark.read.format("binaryFile").load(sorted({x[6] for x in found})).select(F.col("path").alias("file"), "content")
-    record = F.substring(F.col("content"), (F.col("offset") + 1).cast("int"), F.col("length").cast("int"))
-    body = F.when(F.col("record_type") == "response", F.expr("substring(record, cast(length - payload_bytes + 1 as int), cast(payload_bytes as int))"))
-    return rows.join(files, "file").withColumn("record", record).withColumn("payload", body).select(*rows.columns, "payload")
+    return blocks.select("data").mapInArrow(_open(key), CAPTURE)
+
+
+def read_payload(spark: SparkSession, capture: Row) -> bytes | None:
+    """Payload of one capture, for which only its record's bytes are read; a revisit stores none."""
+    if capture["record_type"] != "response":
+        return None
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(capture["file"])
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        stream.seek(capture["offset"])
+        record = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, capture["length"]))
+    finally:
+        stream.close()
+    return read_record(record, 0)[1]

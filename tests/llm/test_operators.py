@@ -87,6 +87,23 @@ def test_boilerplate_lines_go_but_copied_articles_stay(spark):
     assert all(got[100 + i]["kept"] for i in range(60)) and not got[200]["kept"]
 
 
+@pytest.mark.parametrize("block_lines, own_lines", [(10, 3), (10, 1), (5, 8)])
+def test_shared_blocks_go_but_edited_copies_stay(spark, block_lines, own_lines):
+    # Invented words; a fifth of the host's documents share a block, and another fifth are copies of one article with a word changed.
+    rng = np.random.default_rng(7)
+    line = lambda: " ".join("".join(map(chr, rng.integers(97, 123, 6))) for _ in range(12))
+    block, article = [line() for _ in range(block_lines)], [line() for _ in range(20)]
+    own = {i: [line() for _ in range(own_lines)] for i in range(800)}
+    rows = [(i, "\n".join(own[i] + (block if i < 200 else [])), "a") for i in own]
+    for i in range(1000, 1200):
+        words = "\n".join(article).split(" ")
+        words[rng.integers(len(words))] = line()[:6]
+        rows.append((i, " ".join(words), "a"))
+    got = by_id(quality.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, host string"), "host"))
+    assert all(got[i]["clean_text"] == "\n".join(own[i]) for i in own)
+    assert all(got[i]["clean_text"] == text for i, text, _ in rows if i >= 1000)
+
+
 def test_languages(spark, docs, none):
     english = "the people of this town have always known that the water would come back"
     german = "die leute in dieser stadt haben immer gewusst dass das wasser wieder kommt"

@@ -3,10 +3,11 @@
 The base rule counts words, symbols and repeats within each text.  The cross-document rule hashes
 normalised lines, counts in how many distinct documents of a host each line occurs, removes lines
 above the limits and rejects documents that lose most of their text.  Copies of a document are one
-document here: what tells documents apart is the smallest line hash beside the counted line, which
-copies and lightly edited copies share, so a popular article isn't mistaken for boilerplate.
+document here: what tells documents apart is a sample of the word pairs of the whole text, chosen by
+hash.  Copies and most lightly edited copies share it, so a popular article isn't mistaken for
+boilerplate; documents that share only a block of lines don't, as their own text is sampled too.
 
-Everything is DataFrame functions; only line hashes are shuffled, never text within a document.
+Everything is DataFrame functions; only hashes are shuffled, never text within a document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from typica.session import run_dir, write_table
 SPACE = " \t\n\u000b\f\r"
 SPACES = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
+#: Word pairs that tell a document from others.  More of them part documents with little text of their own, and more edited copies too.
+SAMPLED_PAIRS = 8
 ADDED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "clean_text", "kept")
 
 
@@ -45,6 +48,15 @@ def _line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.rlike(line, F.lit("\\p{L}")), F.xxhash64(plain(line))))
 
 
+def _with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text by ``document``, a hash of its ``SAMPLED_PAIRS`` smallest word pair hashes; case and digits don't count."""
+    words = F.filter(F.split(F.lower(F.col(text)), "[^\\p{L}]+"), lambda w: w != "")
+    rows = rows.withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
+    pairs = F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1)))
+    sampled = F.slice(F.sort_array(F.array_distinct(pairs)), 1, SAMPLED_PAIRS)
+    return rows.withColumn("document", F.xxhash64(sampled)).drop("_words", text)
+
+
 def base_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``; null counts as empty."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -74,14 +86,13 @@ def common_lines(docs: DataFrame, host: str, text: str = "text", limits: Quality
 
     A host has at most (lines per document) / ``max_line_share`` of them, whatever its size.
     """
-    own = F.sort_array(F.array_distinct(F.array_compact(_line_hashes(F.col(text)))))
-    hashed = docs.select(F.col(host).alias("host"), own.alias("own")).where(F.size("own") > 0)
-    first, second = F.get("own", F.lit(0)), F.get("own", F.lit(1))
-    seen = hashed.select("host", F.explode("own").alias("line"), first.alias("first"), second.alias("second")) \
-        .select("host", "line", F.when(F.col("line") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("document"))
+    own = F.array_distinct(F.array_compact(_line_hashes(F.col(text))))
+    hashed = docs.select(F.col(host).alias("host"), own.alias("own"), F.col(text).alias("text")).where(F.size("own") > 0)
+    hashed = _with_document(hashed, "text")
+    seen = hashed.select("host", F.explode("own").alias("line"), "document")
     counted = seen.distinct().groupBy("host", "line").agg(F.count("*").alias("documents")) \
         .where(F.col("documents") >= limits.min_line_documents)
-    totals = hashed.select("host", first.alias("document")).distinct().groupBy("host").agg(F.count("*").alias("total"))
+    totals = hashed.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("total"))
     return counted.join(totals, counted["host"].eqNullSafe(totals["host"])) \
         .where(F.col("documents") > limits.max_line_share * F.col("total")) \
         .groupBy(counted["host"]).agg(F.collect_list("line").alias("common"))

@@ -145,6 +145,22 @@ def test_page_text(spark):
     assert got[5] == got[6] == "" and got[7] == "Only a line"
 
 
+def test_page_text_holds_the_whole_article(spark):
+    # Invented pages: a heading and a lead beside an inner container, sections of unequal size, and a page with little text on its host's usual path.
+    body = "<p>" + "The long part of the article goes on. " * 9
+    inner = "<body><main><article><h1><a href=x>Title</a></h1><p>Lead.</p><div class=content>{}</div><ul><li><a href=y>More like this</a></ul></article>" \
+            "<article class=teaser><p>Another story.</article></main>".format(body)
+    parts = f"<body><article><section class=intro><p>A short start.</section><section class=text>{body}</section><section class=end><p>The end.</section></article>"
+    usual = f"<body><div class=page><div class=a>{body}</div></div>"
+    rare = f"<body><div class=page><div class=a><p>{'Few words. ' * 12}</div><div class=b><p>{'Others here. ' * 12}</div><div class=c><p>{'And here too. ' * 12}</div></div>"
+    rows = [(i, f"https://{host}.example/{i}", page) for i, (host, page) in enumerate([("a", inner)] * 3 + [("b", parts)] * 3 + [("c", usual)] * 5 + [("c", rare)])]
+    got = {r["page_id"]: r["text"] for r in htmltext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    long = " ".join(body[3:].split())
+    assert got[0] == f"Title\nLead.\n{long}"
+    assert got[3] == f"A short start.\n{long}\nThe end."
+    assert got[6] == long and got[11].count("\n") == 2
+
+
 def test_archives_and_index(spark):
     page = "<p>" + "same payload " * 20
     rows = [(3, "http://b.example/x y", page), (1, "http://www.a.example/?q=1", page), (2, None, None), (4, "http://a.example/", "é\r\n\r\nWARC/1.1\r\n"), (5, "http://c.example/", "é\r\n\r\nWARC/1.1\r\n")]

@@ -3,7 +3,8 @@
 Each page's containers are scored by the running text they hold, and the best one's path, made of
 tags and classes without numbers, is the page's vote.  Spark counts the votes per host.  Every page
 is then extracted again from the containers on the path that most of its host's pages agree on;
-only a page that has none of its host's winning paths, or next to no text there, uses its own best.
+only a page that has none of its host's winning paths, or too little text there, uses its own best.
+Either is widened to the article around it, so headings, leads and further sections stay.
 """
 
 from __future__ import annotations
@@ -32,11 +33,20 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner sp
                       "alert popup modal overlay newsletter subscribe subscription signup login menu nav navbar navigation breadcrumb breadcrumbs "
                       "sidebar aside footer masthead header topbar toolbar widget widgets related recommended share sharing social comment comments "
                       "commentlist respond disqus replies pagination pager search skip hidden complementary contentinfo".split())
+#: Words in class, id or role that mark a container of a whole article, as the tags article and main do.
+ARTICLE = frozenset("article post hentry entry story main content".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WORDS = re.compile(r"[a-z]+")
 #: Path votes below this share of a host's pages don't win, so a host has 50 winning paths at most.
 MIN_VOTE_SHARE = 0.02
 #: A winning path must hold this share of the text under the page's own best container.
 MIN_TEXT_SHARE = 0.25
+#: And this share where it lies within that container, as the rest is then left out.
+MIN_INNER_SHARE = 0.5
+
+
+def _names(attributes: str) -> list[str]:
+    return WORDS.findall(" ".join("".join(m) for m in NAMES.findall(attributes)).lower())
 
 
 def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
@@ -44,11 +54,14 @@ def _furniture(tag: str, attributes: str, inside_article: bool) -> bool:
         return not (tag == "header" and inside_article)
     if tag in ("html", "body", "main") or not attributes:
         return False
-    names = " ".join("".join(m) for m in NAMES.findall(attributes)).lower()
-    found = FURNITURE.intersection(WORDS.findall(names))
+    found = FURNITURE.intersection(_names(attributes))
     return bool(found) and not (inside_article and found <= {"header"})
 
 
+def _whole_article(tag: str, attributes: str) -> bool:
+    return tag in ("article", "main") or tag not in ("html", "body") and bool(attributes) and not ARTICLE.isdisjoint(_names(attributes))
+
+
 def _step(tag: str, attributes: str) -> str:
     """A tag with its classes, numbers left out so that generated names agree."""
     found = CLASS.search(attributes) if attributes else None
@@ -61,9 +74,12 @@ class Page:
 
     def __init__(self, source: str):
         self.paths, self.blocks = [], []
+        self.around: list[tuple[int, ...]] = []           # of each container, those around it and itself
+        self.articles: set[int] = set()                   # containers of a whole article
+        self.tagged: set[int] = set()                     # those with the tag article
         stack: list[tuple[str, int, bool, bool]] = []     # tag, container number or -1, furniture, from its tag
         around: tuple[int, ...] = ()
-        muted, links, run, linked = 0, 0, [], 0
+        muted, links, run, linked, heading = 0, 0, [], 0, False
         at, end = 0, len(source)
 
         def flush():
@@ -72,7 +88,7 @@ class Page:
                 text = "".join(run)
                 text = " ".join((html.unescape(text) if "&" in text else text).split())
                 if text:
-                    self.blocks.append((text, around, linked))
+                    self.blocks.append((text, around, linked, heading))
                 run, linked = [], 0
 
         def pop(to: int):
@@ -111,6 +127,7 @@ class Page:
                             pop(i)
                             break
                 flush()
+                heading = False
                 continue
             if tag in RAW:
                 if not attributes.endswith("/"):
@@ -118,7 +135,7 @@ class Page:
                     at = close.end() if close else end if tag in ("script", "style") else at
                 continue
             flush()
-            links = 0
+            links, heading = 0, tag in HEADINGS
             if tag == "body" or tag in ("article", "main"):
                 # An article can't stand in a menu: the menu was never closed.
                 open_ = next((i for i, x in enumerate(stack) if x[3] or tag == "body" and x[0] == "head"), None)
@@ -133,6 +150,11 @@ class Page:
                     above = self.paths[around[-1]] + ">" if around else ""
                     self.paths.append(above + _step(tag, attributes))
                     around += (number,)
+                    self.around.append(around)
+                    if _whole_article(tag, attributes):
+                        self.articles.add(number)
+                    if tag == "article":
+                        self.tagged.add(number)
                 muted += furniture
                 stack.append((tag, number, furniture, furniture and tag in ("nav", "header", "footer", "aside", "head")))
         flush()
@@ -140,26 +162,32 @@ class Page:
     def best_path(self) -> str | None:
         """The container with most running text; what deeper containers hold counts less the deeper they are."""
         scores: dict[int, float] = defaultdict(float)
-        for text, around, linked in self.blocks:
+        for text, around, linked, _ in self.blocks:
             worth = max(0, len(text) - 2 * linked)
             for depth, number in enumerate(reversed(around[-4:])):
                 scores[number] += worth * 0.6 ** depth
         return self.paths[max(scores, key=lambda n: (scores[n], n))] if scores else None
 
     def under(self, path: str) -> list[str]:
+        """Blocks in the containers on a path and, without lists of links and other articles, in the whole article around them."""
         inside = {n for n, p in enumerate(self.paths) if p == path}
-        return [text for text, around, _ in self.blocks if inside.intersection(around)]
+        whole = {next((a for a in self.around[n] if a in self.articles), n) for n in inside}
+        others = self.tagged.difference(*(self.around[n] for n in inside))
+        added = lambda text, around, linked, heading: not whole.isdisjoint(around) and others.isdisjoint(around) \
+            and (heading or 2 * linked < len(text))
+        return [block[0] for block in self.blocks if not inside.isdisjoint(block[1]) or added(*block)]
 
     def text(self, winners: list[str]) -> str:
         """Blocks under the first winning path that holds enough of the page's text, joined by newlines."""
         best = self.best_path()
         if best is None:
-            return "\n".join(text for text, _, _ in self.blocks)
+            return "\n".join(block[0] for block in self.blocks)
         own = self.under(best)
-        enough = MIN_TEXT_SHARE * sum(map(len, own))
+        size = sum(map(len, own))
         for path in winners:
             found = own if path == best else self.under(path)
-            if found and sum(map(len, found)) >= enough:
+            enough = MIN_INNER_SHARE if path.startswith(best + ">") else MIN_TEXT_SHARE
+            if found and sum(map(len, found)) >= enough * size:
                 return "\n".join(found)
         return "\n".join(own)
 

@@ -185,9 +185,11 @@ def test_toxicity_reads_disguised_words(spark, docs, none):
     rows += [(f"{plain.format(chr(97 + i % 26) + chr(97 + i // 26))} you friend {i}", 0) for i in range(260)] + [(None, 1), ("x", None)]
     table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
     model = toxicity.fit(table, table)
-    for text in ("You 1d10t!", "what a m o r o n", "idiooooot"):
+    for text in ("You 1d10t!", "what a m o r o n", "idiooooot", "m 0 r 0 n", "you i d 1 o t !!", "a m-0-r-0-n", "i  d  i  o  t", "y o u  i d i 0 t",
+                 "1 d 1 0 t"):
         assert model.score(text) > 0.5, text
     assert model.score("") < 0.3 and model.score("we talked about the 3rd river") < 0.3
+    assert model.score("1 0 1 0 7 | 4 | 5 - 1 + 3") < 0.3
     assert toxicity.score(docs, model).count() == len(TEXTS) and toxicity.score(none, model).count() == 0
 
 

@@ -28,12 +28,14 @@ MIN_SHARE, MIN_RATIO = 0.02, 25
 #: Letters that digits and signs commonly stand for.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
-APART = re.compile(r"(?<![^\W_])[^\W\d_](?:[ .\-_*][^\W\d_]){3,}(?![^\W_])")    # l e t t e r s apart
+LETTER = rf"(?:[^\W\d_]|[{re.escape(''.join(STANDS_FOR))}])"
+APART = re.compile(rf"(?<![^\W_]){LETTER}(?:[ .\-_*]++{LETTER}){{3,}}(?![^\W_])")    # l e t t 3 r s apart
 DISGUISED = re.compile(
     r"[^\W_]*[^\W\d_][0-9@$!|+€(*]+(?=[^\W\d_])[^\s]*|(?<!\S)[0-9@$!|+€(]+[^\W\d_][^\s]*"  # signs within a word
     r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                            # a letter three times or more
 GAPS = re.compile(r"[ .\-_*]+")
 REPEAT = re.compile(r"(.)\1+")
+SIGNS = "".join(c for c in STANDS_FOR if not c.isdigit())
 OTHER = re.compile(r"[\W\d_]+")
 EDGE = " "
 #: The letter model tells these apart: a word's edge, a to z, and any other letter.
@@ -46,6 +48,22 @@ CHARS_AT_ONCE = 1 << 20
 MAX_KNOWN_WORDS = 600_000
 
 
+def _apart(text: str) -> set[str]:
+    """Passages of letters set apart, and what they may be without their neighbours."""
+    parts = set()
+    for m in APART.finditer(text):
+        # Where gaps differ, the wider ones may stand between words.
+        for gap in {len(g) for g in GAPS.findall(m[0])}:
+            for word in re.split(rf"[ .\-_*]{{{gap + 1},}}", m[0]):
+                letters = GAPS.sub("", word)
+                if len(letters) < 4 or letters.isdigit():
+                    continue
+                # A one-letter word or a closing sign beside letters set apart isn't one of them.
+                for part in (letters, letters.rstrip(SIGNS)):
+                    parts.update((part, part[1:], part[:-1]))
+    return parts
+
+
 class _WordMarks(dict):
     """Marks in each word met so far, found when first asked for."""
 
@@ -110,10 +128,8 @@ class ToxicityModel:
             self.words = _WordMarks(self._marks_in)
         lower = text.lower()
         found = set().union(*set(map(self.words.__getitem__, lower.split())))
-        for m in APART.finditer(lower):
-            # A one-letter word beside letters set apart isn't one of them.
-            for part in (m[0], m[0][1:], m[0][:-1]):
-                found.update(self.words[self.restore(part)])
+        for part in _apart(lower):
+            found.update(self.words[self.restore(part)])
         clean = 1 - self.base
         for mark in found:
             clean *= 1 - self.marks[mark]

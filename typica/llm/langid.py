@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Of each language, the sample has this many labelled rows at most, and this much of each.
+#: Of each language, the sample has this many different labelled texts at most, and this much of each.
 SAMPLE_ROWS = 64
 SAMPLE_CHARS = 400
 UNKNOWN = "und"
@@ -142,13 +142,16 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", sample_
         sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Build a model from a bounded, repeatable sample of labelled rows; null texts and labels are left out.
 
+    Copies of a text count once, or a much copied one could fill its language's sample.
+
     Without any labelled text the model knows no language and answers ``und``.
     """
     rows = labelled.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text"))
     rows = rows.where("language is not null and length(text) >= 20")
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"), "text"))
-    sample = rows.withColumn("rank", rank).where(F.col("rank") <= sample_rows) \
-        .select("language", "rank", F.substring("text", 1, sample_chars).alias("text")).collect()
+    rows = rows.select("language", F.xxhash64("text").alias("hash"), F.substring("text", 1, sample_chars).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("hash"))
+    chosen = rows.select("language", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= sample_rows)
+    sample = rows.join(F.broadcast(chosen), ["language", "hash"]).groupBy("language", "rank").agg(F.min("text").alias("text")).collect()
     texts: dict[str, list[str]] = {}
     for row in sorted(sample, key=lambda r: (r["language"], r["rank"])):
         texts.setdefault(row["language"], []).append(row["text"].lower())

@@ -10,13 +10,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typica.llm import htmltext, imatch, langid, packing, pieces, quality, simhash, tokenstore, toxicity, warc
+from typica.llm import (
+    htmltext, imatch, langid, packing, pieces, quality, search, simhash, tokencounts, tokenstore, toxicity, warc)
 from typica.session import run_dir
 from typica.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 4096
+#: Documents with more tokens than this don't fit a training context.
+CONTEXT_TOKENS = 1024
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER) -> str:
@@ -87,3 +91,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with SentencePiece pieces, decode it and say whether the text came back."""
     return pieces.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_file(PIECE_TOKENIZER))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like each benchmark item, among all documents."""
+    return search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document and whether it exceeds the context; each call starts a cache of its own."""
+    counted = tokencounts.count_tokens(read_table(spark, tables_dir, "documents"), run_dir(spark, "token-count-cache"), tokenizer_file(BYTE_TOKENIZER))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -4,6 +4,8 @@
         CSV export in; scores CSV and profile CSV written to OUT_DIR.
     python -m typica cells CELLS_PATH PROFILE_CELLS_PATH OUT_DIR
         cell table in; profile CSV and merged profile cells written to OUT_DIR.
+    python -m typica tables NAMESPACE TABLE PROFILE_NAMESPACE PROFILE_TABLE
+        the same between two catalog tables; the profile's cells are added to the second.
     python -m typica job NAME TABLES_DIR OUT_PATH
         any whole-table job of typica.plans written as Parquet to OUT_PATH.
 
@@ -19,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from typica.config import SQUARED
+from typica.config import EUCLIDEAN, SQUARED, ProfileSettings
 from typica.plans import cell_jobs, cluster_jobs, event_jobs, matrix_jobs, pca_jobs, profile_jobs
 from typica.sources.tables import MATRIX_KEYS
 
@@ -38,6 +40,16 @@ def job_names() -> dict:
     return out
 
 
+def _add_settings(command: argparse.ArgumentParser, settings: ProfileSettings) -> None:
+    command.add_argument("--k", nargs=2, type=int, default=(min(settings.ks), max(settings.ks)), metavar=("LEAST", "MOST"), help="numbers of clusters to try")
+    command.add_argument("--min-size", type=int, default=settings.min_density, help="members that a cluster needs to be profiled")
+    command.add_argument("--alpha", type=float, default=settings.alpha, help="threshold = alpha * mean distance + largest distance")
+
+
+def _settings(args: argparse.Namespace, settings: ProfileSettings) -> ProfileSettings:
+    return settings.with_(ks=tuple(range(args.k[0], args.k[1] + 1)), min_density=args.min_size, alpha=args.alpha)
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m typica", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -45,13 +57,16 @@ def main(argv=None) -> int:
     c.add_argument("export")
     c.add_argument("out_dir")
     c.add_argument("--keys", default=",".join(MATRIX_KEYS), help="comma-separated key columns, such as Date")
-    c.add_argument("--k", nargs=2, type=int, default=(min(SQUARED.ks), max(SQUARED.ks)), metavar=("LEAST", "MOST"), help="numbers of clusters to try")
-    c.add_argument("--min-size", type=int, default=SQUARED.min_density, help="members that a cluster needs to be profiled")
-    c.add_argument("--alpha", type=float, default=SQUARED.alpha, help="threshold = alpha * mean distance + largest distance")
+    _add_settings(c, SQUARED)
     k = sub.add_parser("cells", help="profile a cell table and merge the profile into stored cells")
     k.add_argument("cells")
     k.add_argument("profile_cells")
     k.add_argument("out_dir")
+    _add_settings(k, EUCLIDEAN)
+    t = sub.add_parser("tables", help="profile a named table of row maps and add the profile to a named cell table")
+    for name in ("namespace", "table", "profile_namespace", "profile_table"):
+        t.add_argument(name)
+    _add_settings(t, EUCLIDEAN)
     j = sub.add_parser("job", help="run one whole-table job")
     j.add_argument("name", choices=sorted(job_names()))
     j.add_argument("tables_dir")
@@ -60,14 +75,18 @@ def main(argv=None) -> int:
 
     spark = SparkSession.builder.appName(f"typica-{args.command}").getOrCreate()
     if args.command == "csv":
-        settings = SQUARED.with_(ks=tuple(range(args.k[0], args.k[1] + 1)), min_density=args.min_size, alpha=args.alpha)
-        profile, _ = profile_jobs.run_csv_job(spark, args.export, args.out_dir, args.keys.split(","), settings)
+        profile, _ = profile_jobs.run_csv_job(spark, args.export, args.out_dir, args.keys.split(","), _settings(args, SQUARED))
         profile.show(truncate=False)
     elif args.command == "cells":
         profile, _, snapshot = profile_jobs.run_cell_job(
-            spark, spark.read.parquet(args.cells), spark.read.parquet(args.profile_cells), args.out_dir)
+            spark, spark.read.parquet(args.cells), spark.read.parquet(args.profile_cells), args.out_dir,
+            _settings(args, EUCLIDEAN))
         profile.show(truncate=False)
         print(f"merged profile cells: {snapshot}")
+    elif args.command == "tables":
+        profile, _ = profile_jobs.run_named_job(spark, (args.namespace, args.table), (args.profile_namespace, args.profile_table),
+                                                _settings(args, EUCLIDEAN))
+        profile.show(truncate=False)
     else:
         job_names()[args.name](spark, args.tables_dir).write.mode("overwrite").parquet(args.out_path)
     return 0

@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 
 
 def nearest_labels(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,15 +29,15 @@ def _matrix(series: pd.Series) -> np.ndarray:
 
 
 def lloyd_kernel(spec: list, m: int):
-    """Per partition: weighted sums, counts and changed weight per (k, cluster).
+    """Per partition: weighted sums, counts and changed weight per (clustering, cluster).
 
-    ``spec`` holds ``(k, current centres, previous centres or None)``.
+    ``spec`` holds ``(number of the clustering, current centres, previous centres or None)``.
     """
     spec = [(k, np.asarray(c, dtype=np.float64), None if p is None else np.asarray(p, dtype=np.float64))
             for k, c, p in spec]
 
     def run(batches):
-        acc = {k: [np.zeros(k), np.zeros(k), np.zeros((k, m))] for k, _, _ in spec}
+        acc = {k: [np.zeros(len(c)), np.zeros(len(c)), np.zeros((len(c), m))] for k, c, _ in spec}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -46,13 +47,13 @@ def lloyd_kernel(spec: list, m: int):
                 lab, _ = nearest_labels(x, cur)
                 changed = np.ones(len(w), dtype=bool) if prev is None else lab != nearest_labels(x, prev)[0]
                 n, ch, s = acc[k]
-                n += np.bincount(lab, weights=w, minlength=k)
-                ch += np.bincount(lab, weights=w * changed, minlength=k)
+                n += np.bincount(lab, weights=w, minlength=len(cur))
+                ch += np.bincount(lab, weights=w * changed, minlength=len(cur))
                 for i in range(m):
-                    s[:, i] += np.bincount(lab, weights=w * x[:, i], minlength=k)
+                    s[:, i] += np.bincount(lab, weights=w * x[:, i], minlength=len(cur))
         rows = []
         for k, (n, ch, s) in acc.items():
-            for c in range(k):
+            for c in range(len(n)):
                 if n[c] > 0:
                     rows.append([k, c, n[c], ch[c], *s[c]])
         cols = ["k", "c", "n", "changed"] + [f"s{i}" for i in range(m)]
@@ -156,6 +157,50 @@ def farthest_kernel(seeds: list, mean: list | None):
     return run
 
 
+def draw_kernel(seeds: list, seed: int):
+    """Per partition and run: a point drawn in proportion to its weight times the squared distance to the run's seeds.
+
+    Rows are ``(run, key, v)``.  Every point draws an exponential key with that rate, and the
+    smallest key wins, so the smallest over all partitions is such a draw from all points.
+    Without seeds the weight alone counts; points on a seed can't be drawn.
+    """
+    seeds = [np.asarray(s, dtype=np.float64) for s in seeds]
+
+    def run(batches):
+        draws = np.random.default_rng([seed, TaskContext.get().partitionId()])
+        best = [(np.inf, None)] * len(seeds)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x, w = _matrix(pdf["v"]), pdf["w"].to_numpy(dtype=np.float64)
+            for r, own in enumerate(seeds):
+                rate = w * nearest_labels(x, own)[1] if len(own) else w
+                keys = np.full(len(w), np.inf)
+                np.divide(draws.exponential(size=len(w)), rate, out=keys, where=rate > 0)
+                i = int(keys.argmin())
+                if keys[i] < best[r][0]:
+                    best[r] = (float(keys[i]), x[i].tolist())
+        rows = [(r, key, v) for r, (key, v) in enumerate(best) if v is not None]
+        yield pd.DataFrame(rows, columns=["run", "key", "v"])
+
+    return run
+
+
+def cost_kernel(centers: list):
+    """Per partition and clustering ``t``: the weighted sum of squared distances to the nearest centre."""
+    centers = [np.asarray(c, dtype=np.float64) for c in centers]
+
+    def run(batches):
+        total = np.zeros(len(centers))
+        for pdf in batches:
+            if len(pdf):
+                x, w = _matrix(pdf["v"]), pdf["w"].to_numpy(dtype=np.float64)
+                total += [w @ nearest_labels(x, c)[1] for c in centers]
+        yield pd.DataFrame({"t": np.arange(len(centers), dtype=np.int32), "cost": total})
+
+    return run
+
+
 def gram_kernel(n_rows: int):
     """Per partition of columns ``x`` (one value per row): the sum of their shares of ``Y Y^T``, as rows ``(a, g)``."""
 

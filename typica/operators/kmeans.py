@@ -23,13 +23,14 @@ Only the k centres travel to the driver after each pass.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import secrets
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.functions.vectors import nearest
-from typica.operators.kernels import farthest_kernel, label_kernel, lloyd_kernel, lloyd_schema
+from typica.operators.kernels import cost_kernel, draw_kernel, farthest_kernel, label_kernel, lloyd_kernel, lloyd_schema
 from typica.session import run_dir, write_table
 
 
@@ -104,7 +105,7 @@ def farthest_first_seeds(points: DataFrame, k_max: int, mean: list) -> list:
 
 
 def lloyd(points: DataFrame, seeds_by_k: dict, max_iter: int, m: int) -> dict:
-    """Lloyd iterations for several k at once; returns ``{k: Clustering}``.
+    """Lloyd iterations for several numbered sets of seeds at once, such as one per k; returns ``{number: Clustering}``.
 
     Each pass is one ``mapInPandas`` over the points, emitting per
     partition and (k, cluster) the weight, the changed weight and the
@@ -129,7 +130,7 @@ def lloyd(points: DataFrame, seeds_by_k: dict, max_iter: int, m: int) -> dict:
             converged = st["prev"] is not None and changed == 0
             if converged or st["i"] > max_iter:
                 centers = tuple(sorted(tuple(float(x) for x in c) for c in st["c"]))
-                done[k] = Clustering(k, centers, iterations=st["i"] - 1, converged=converged)
+                done[k] = Clustering(len(centers), centers, iterations=st["i"] - 1, converged=converged)
                 del state[k]
                 continue
             new_c = []
@@ -169,6 +170,34 @@ def repeatable_kmeans(points: DataFrame, ks, max_iter: int = 20, strict: bool =
     return lloyd(points, {k: seeds[:k] for k in usable}, max_iter, m)
 
 
+def plusplus_seeds(points: DataFrame, k: int, runs: int, seed: int) -> list:
+    """``runs`` independent k-means++ seedings; each further seed of all runs takes one pass over the points."""
+    seeds: list = [[] for _ in range(runs)]
+    for step in range(k):
+        drawn = (points.select("v", "w").mapInPandas(draw_kernel(seeds, seed + step), "run int, key double, v array<double>")
+                 .groupBy("run").agg(F.min(F.struct("key", "v")).alias("b")).collect())
+        if len(drawn) < runs:
+            raise ValueError(f"k={k} needs at least {k} distinct points, found {step}")
+        for row in drawn:
+            seeds[row["run"]].append(list(row["b"]["v"]))
+    return seeds
+
+
+def kmeans_restarts(points: DataFrame, k: int, runs: int = 10, max_iter: int = 300, seed: int | None = None) -> list:
+    """Ordinary k-means from ``runs`` random k-means++ seedings; ``extra["cost"]`` is each fit's cost over all points.
+
+    All runs share every pass over the weighted points.  Without ``seed`` each call draws anew.
+    Fewer than k distinct points are an error.
+    """
+    seed = secrets.randbits(62) if seed is None else seed
+    seeds = plusplus_seeds(points, k, runs, seed)
+    fits = lloyd(points, dict(enumerate(seeds)), max_iter, len(seeds[0][0]))
+    fits = [fits[run] for run in range(runs)]
+    costs = dict(points.select("v", "w").mapInPandas(cost_kernel([f.centers for f in fits]), "t int, cost double")
+                 .groupBy("t").agg(F.sum("cost")).collect())
+    return [replace(fit, extra={"cost": float(costs[run])}) for run, fit in enumerate(fits)]
+
+
 def cluster_sizes(points: DataFrame, clusterings: dict) -> dict:
     """``{k: {cluster: weight}}`` under each clustering's final numbering."""
     keys = list(clusterings)

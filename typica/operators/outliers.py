@@ -15,8 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typica.operators.grouped import grouped_quartiles, join_group
 from typica.operators.quantiles import (
     DEFAULT_ACCURACY, exact_quartiles, long_array_values, long_values)
+from typica.session import write_table
 
 
 @dataclass(frozen=True)
@@ -148,3 +150,31 @@ def fit_array_fences(df: DataFrame, col: str, width: int, factor: float = 1.5,
     positions = list(range(width))
     quartiles = exact_quartiles(long_array_values(df, col), accuracy, features=positions)
     return fences_from_quartiles(positions, quartiles, factor)
+
+
+# fences of every group ------------------------------------------------------------
+
+def fit_group_fences(df: DataFrame, key: str, features, path: str, scratch_dir: str, factor: float = 1.5) -> DataFrame:
+    """Median and fences per feature within each group of ``key``, written to ``path``.
+
+    One row per group with a value: the key, ``n`` (values of its fullest
+    feature) and ``fences``, a struct with ``median, lower, upper`` per feature.
+    """
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), _clean(F.col(f)).alias("value")) for f in features])
+    long = df.select(key, F.inline(values)).where(F.col("value").isNotNull())
+    margin = F.lit(float(factor)) * (F.col("q3") - F.col("q1"))
+    fence = F.struct("median", (F.col("q1") - margin).alias("lower"), (F.col("q3") + margin).alias("upper"))
+    each = [F.max(F.when(F.col("feature") == f, fence)).alias(f) for f in features]
+    found = grouped_quartiles(long, [key, "feature"], scratch_dir).groupBy(key).agg(F.max("n").alias("n"), *each)
+    return write_table(found.select(key, "n", F.struct(*features).alias("fences")), path)
+
+
+def group_outliers(df: DataFrame, fences: DataFrame, key: str, keys, features) -> DataFrame:
+    """One row per value strictly outside its own group's fences: ``keys, feature, value, median, lower, upper``.
+
+    Rows with a null ``key`` belong to no group and are never flagged.
+    """
+    joined = join_group(df.select(*keys, F.struct(*[_clean(F.col(f)).alias(f) for f in features]).alias("values")), fences, key, "n")
+    values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col("values")[f].alias("value"), F.col("fences")[f].alias("fence")) for f in features])
+    outside = F.filter(values, lambda x: (x["value"] < x["fence"]["lower"]) | (x["value"] > x["fence"]["upper"]))
+    return joined.select(*keys, F.inline(outside)).select(*keys, "feature", "value", "fence.*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from typica.config import EUCLIDEAN, SQUARED
 from typica.operators.kmeans import (
-    cluster_sizes, repeatable_kmeans, sizes_frame, spark_kmeans, weighted_points)
+    cluster_sizes, kmeans_restarts as restarted_fits, repeatable_kmeans, sizes_frame, spark_kmeans, weighted_points)
 from typica.plans.cell_jobs import COUNTERS, cell_matrix
 from typica.plans.matrix_jobs import activity
 from typica.plans.profiling import best_k as choose_k, materialise, prepare_scores, sweep
@@ -50,6 +50,15 @@ def kmeans_plusplus_fit(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K
         return _centres_with_sizes(spark, weighted_points(scores, "scores", f"{tmp}/points"), clustering)
 
 
+def kmeans_restarts(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, runs: int = 10) -> DataFrame:
+    """Ten k-means fits of the cell matrix from random k-means++ seedings, with the cheapest one chosen."""
+    with scratch(spark, "kmeans") as tmp:
+        fits = restarted_fits(weighted_points(cell_scores(spark, tables_dir, tmp), "scores", f"{tmp}/points"), k, runs, EUCLIDEAN.max_iter)
+    best = min(range(runs), key=lambda run: fits[run].extra["cost"])
+    rows = [(run + 1, [list(c) for c in fit.centers], fit.extra["cost"], run == best) for run, fit in enumerate(fits)]
+    return spark.createDataFrame(rows, "run int, centers array<array<double>>, cost double, chosen boolean")
+
+
 def kmeans_repeatable(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
     with scratch(spark, "kmeans") as tmp:
         points = weighted_points(matrix_scores(spark, tables_dir, tmp), "scores", f"{tmp}/points")

@@ -7,14 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typica.session import run_dir
+from typica.session import run_dir, write_table
 from typica.sources.events import (
     EVENT_COLUMNS, classified_events, counted_events, day_hour_counts, day_user_counts,
-    user_counts, user_day_counts)
+    restated_user_day_counts, user_counts, user_day_counts)
 from typica.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+#: Daily counts are published once this much time has passed; events that land later are missing from them.
+PUBLISHED_AFTER_SECONDS = 72 * 3600
+
 
 def login_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "login_events")
@@ -44,6 +47,21 @@ def user_day_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_day_counts(counted_events(login_events(spark, tables_dir)))
 
 
+def restate_counts(events: DataFrame, out_dir: str, late_after_seconds: int = PUBLISHED_AFTER_SECONDS) -> DataFrame:
+    """Write the restated counts of all employee-days and return the days whose published counts were short.
+
+    An event belongs to the published counts if its earliest copy landed in time, whichever feed brought it.
+    """
+    restated = write_table(restated_user_day_counts(counted_events(events), late_after_seconds), out_dir)
+    return restated.where(F.col("late") > 0)
+
+
+def late_event_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published employee-day counts corrected by events that landed too late, from the login stream and the backlog together."""
+    events = login_events(spark, tables_dir).unionByName(read_table(spark, tables_dir, "login_backlog"))
+    return restate_counts(events, run_dir(spark, "restated_counts"))
+
+
 def user_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_counts(counted_events(login_events(spark, tables_dir)))
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.functions.vectors import array_of
-from typica.operators.outliers import fit_fences
+from typica.operators.outliers import fit_fences, fit_group_fences, group_outliers
 from typica.operators.quantiles import (
     approx_quartiles as approx_quartiles_op, exact_quartiles, long_array_values, long_values,
     quartiles_frame)
-from typica.session import run_dir
+from typica.session import run_dir, scratch
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS, numeric_features, read_table
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,14 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled.select(*MATRIX_KEYS, array_of(MATRIX_FEATURES).alias("features"))
 
 
+def personal_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that are unusual for the employee personally: outside the fences of that employee's own history."""
+    df = activity(spark, tables_dir)
+    with scratch(spark, "personal-quartiles") as tmp:
+        fences = fit_group_fences(df, "emp_id", MATRIX_FEATURES, run_dir(spark, "personal_fences"), tmp)
+    return group_outliers(df, fences, "emp_id", MATRIX_KEYS, MATRIX_FEATURES)
+
+
 def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles within 1% of n in rank from one bounded sketch per feature."""
     df = activity(spark, tables_dir)

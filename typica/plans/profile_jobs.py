@@ -24,6 +24,7 @@ from typica.sources.cells import (
     cells_to_matrix as pivot_cells, next_version, profile_to_cells, split_row_key,
     upsert_cells, write_snapshot)
 from typica.sources.csv import read_activity_csv, write_profile_csv, write_scores_csv
+from typica.sources.named import append_cells, named_matrix, read_named
 from typica.sources.events import LOGIN_TYPES, shared_event_user_days, EVENT_TYPES
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS, numeric_features, read_table
 
@@ -63,6 +64,21 @@ def run_cell_job(spark: SparkSession, cells: DataFrame, stored_profile: DataFram
     return profile, model, snapshot
 
 
+def run_named_job(spark: SparkSession, source: tuple[str, str], target: tuple[str, str],
+                  settings: ProfileSettings = EUCLIDEAN) -> tuple[DataFrame, ProfileModel]:
+    """The cell job between two catalog tables, each given as ``(namespace, name)``.
+
+    ``source`` has one row per row key with a map from column to value;
+    the profile's cells are upserted into the cell table ``target``.
+    """
+    read_named(spark, *target)          # a wrong name fails before the fit, not after it
+    matrix = named_matrix(spark, *source)
+    model = fit_profile(matrix, ["row_key"], [c for c in matrix.columns if c != "row_key"], settings)
+    profile = model.profile_frame(spark)
+    append_cells(spark, *target, profile_to_cells(profile))
+    return profile, model
+
+
 def cell_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     profile, _, _ = run_cell_job(spark, login_cells(spark, tables_dir),
                                  read_table(spark, tables_dir, "profile_cells"),
@@ -123,13 +139,43 @@ def detector_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.profile_frame(spark)
 
 
+def saved_detector(df: DataFrame) -> ProfileModel:
+    """The detector of the days before the training end, as read back from where it was saved."""
+    path = run_dir(df.sparkSession, "detector")
+    fit_detector(df.where(F.col("Date") < TRAINING_END), MATRIX_KEYS, MATRIX_FEATURES, path)
+    return ProfileModel.load(df.sparkSession, path)
+
+
 def detector_score_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = activity(spark, tables_dir)
-    path = run_dir(spark, "detector")
-    fit_detector(df.where(F.col("Date") < TRAINING_END), MATRIX_KEYS, MATRIX_FEATURES, path)
-    model = ProfileModel.load(spark, path)
-    return model.score(df.where(F.col("Date") >= TRAINING_END))
+    return saved_detector(df).score(df.where(F.col("Date") >= TRAINING_END))
+
+
+def unusual_day_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each flagged employee-day is unusual: the feature that, at its usual value, would leave it nearest to normal."""
+    df = activity(spark, tables_dir)
+    return saved_detector(df).reasons(df.where(F.col("Date") >= TRAINING_END))
+
 
+def usual_clusters(scored: DataFrame, key: str, period: str) -> DataFrame:
+    """Rows and most frequent cluster of each key before and after; ``period`` is true for rows after.
+
+    A tie goes to the smaller cluster; keys with rows in one period only are left out.
+    """
+    counted = scored.groupBy(key, period, "cluster").agg(F.count(F.lit(1)).alias("n"))
+    usual = counted.groupBy(key, period).agg(F.sum("n").alias("rows"), F.min(F.struct(-F.col("n"), "cluster")).alias("most"))
+    of = lambda after: F.max(F.when(F.col(period) == after, F.struct("rows", F.col("most.cluster").alias("cluster"))))
+    both = usual.groupBy(key).agg(of(False).alias("before"), of(True).alias("after")).where("before is not null and after is not null")
+    return both.select(key, F.col("before.rows").alias("rows_before"), F.col("before.cluster").alias("usual_before"),
+                       F.col("after.rows").alias("rows_after"), F.col("after.cluster").alias("usual_after"),
+                       (F.col("before.cluster") != F.col("after.cluster")).alias("changed"))
+
+
+def employee_type_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose usual kind of day before the training end differs from that since."""
+    df = activity(spark, tables_dir)
+    scored = saved_detector(df).score(df).withColumn("after", F.col("Date") >= TRAINING_END)
+    return usual_clusters(scored, "emp_id", "after")
 
 
 

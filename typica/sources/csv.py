@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from typica.operators.profile import PROFILE_COLUMNS
 from typica.sources.tables import numeric_features
@@ -20,13 +20,16 @@ def read_activity_csv(spark: SparkSession, path: str, key_types: dict | None = N
                       schema: StructType | str | None = None, sampling_ratio: float = 1.0) -> DataFrame:
     """Read a header CSV with inferred types; key columns get ``key_types``.
 
-    Fails if a non-key column is not numeric.
+    Fails if a non-key column is not numeric.  An export without rows has
+    no text to infer from; its features are then doubles.
     """
     key_types = {"Date": "string"} if key_types is None else key_types
     if schema is None:
-        inferred = (spark.read.option("header", True).option("inferSchema", True)
-                    .option("samplingRatio", sampling_ratio).csv(path).schema)
-        fields = [StructField(f.name, f.dataType, True) if f.name not in key_types
+        reader = spark.read.option("header", True)
+        inferred = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
+        texts = [f.name for f in inferred.fields if f.name not in key_types and f.dataType == StringType()]
+        untyped = texts if texts and reader.option("inferSchema", False).csv(path).isEmpty() else []
+        fields = [StructField(f.name, DoubleType() if f.name in untyped else f.dataType, True) if f.name not in key_types
                   else StructField(f.name, _type(spark, key_types[f.name]), True) for f in inferred.fields]
         schema = StructType(fields)
     df = spark.read.option("header", True).schema(schema).csv(path)

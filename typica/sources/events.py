@@ -69,12 +69,12 @@ def classified_events(events: DataFrame) -> DataFrame:
 
 
 def counted_events(events: DataFrame) -> DataFrame:
-    """``event_id, emp_id, event_type, event_ts`` of every counted event."""
+    """``event_id, emp_id, event_type, event_ts, ingest_ts`` of every counted event."""
     deduped = earliest_copies(events.select("event_id", "ingest_ts", "emp_id", "event_type", "event_ts"),
                               ["event_id", "ingest_ts", "emp_id", "event_type", "event_ts"])
     t = normalised_type()
     return (deduped.where(F.col("emp_id").isNotNull() & t.isin(LOGIN_TYPES))
-            .select("event_id", "emp_id", t.alias("event_type"), "event_ts"))
+            .select("event_id", "emp_id", t.alias("event_type"), "event_ts", "ingest_ts"))
 
 
 def _type_counts(types) -> list:
@@ -87,6 +87,13 @@ def user_day_counts(counted: DataFrame) -> DataFrame:
             .groupBy("emp_id", "day").agg(*_type_counts(LOGIN_TYPES)))
 
 
+def restated_user_day_counts(counted: DataFrame, late_after_seconds: int) -> DataFrame:
+    """``emp_id, day``, how many events were ``published`` in time and how many came ``late``, and the counts by type over both."""
+    late = F.expr(f"unix_micros(ingest_ts) - unix_micros(event_ts) > {late_after_seconds * 1_000_000}")
+    return (counted.withColumns({"day": utc_day("event_ts"), "late": late})
+            .groupBy("emp_id", "day").agg(F.count_if(~F.col("late")).alias("published"), F.count_if("late").alias("late"), *_type_counts(LOGIN_TYPES)))
+
+
 def user_counts(counted: DataFrame) -> DataFrame:
     return counted.groupBy("emp_id").agg(*_type_counts(LOGIN_TYPES))
 

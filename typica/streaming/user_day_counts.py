@@ -102,11 +102,14 @@ def start_user_day_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
     return writer.start()
 
 
+def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_user_day_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts so far: every batch's partial counts summed per employee-day."""
-    parts = spark.read.schema(
-        "emp_id bigint, day date, " + ", ".join(f"{t} bigint" for t in LOGIN_TYPES) + ", batch_id bigint"
-    ).parquet(f"{out_dir}/counts")
+    """The counts so far: every batch's partial counts summed per employee-day; none before the first batch."""
+    schema = "emp_id bigint, day date, " + ", ".join(f"{t} bigint" for t in LOGIN_TYPES) + ", batch_id bigint"
+    parts = _written(spark, f"{out_dir}/counts", schema)
     return parts.groupBy("emp_id", "day").agg(*[F.sum(t).cast("bigint").alias(t) for t in LOGIN_TYPES])
 
 
@@ -116,7 +119,7 @@ LATE_SCHEMA = ("event_id bigint, ingest_ts timestamp, emp_id bigint, event_type
 
 def read_late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """First copies that arrived too late to count, with their lag in hours."""
-    late = spark.read.schema(LATE_SCHEMA).parquet(f"{out_dir}/late")
+    late = _written(spark, f"{out_dir}/late", LATE_SCHEMA)
     lag = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(3_600_000_000)
     return late.select("event_id", "emp_id", "event_type", "event_ts", "ingest_ts", lag.alias("lag_hours"))
 

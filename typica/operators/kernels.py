@@ -268,6 +268,42 @@ def assign_kernel(ids: list, centers: list):
     return run
 
 
+def reason_kernel(centers: list, thresholds: list, medians: list, components: list, squared: bool):
+    """Keep the rows farther from their nearest centre than its threshold and find the feature that explains each best.
+
+    Rows come as ``keys, stored, filled, scores``.  Every feature in turn is put back to its median,
+    which moves the scores along its loadings, and the move that ends nearest to a centre wins; a
+    tie goes to the first feature.
+    """
+    centers, thresholds, medians, components = (np.asarray(x, dtype=np.float64) for x in (centers, thresholds, medians, components))
+    measured = (lambda d2: d2) if squared else np.sqrt
+
+    def nearest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best, label = np.full(len(x), np.inf), np.zeros(len(x), dtype=np.int64)
+        for at, d2 in _center_slices(x, centers):
+            low = d2.min(axis=1)
+            closer = low < best
+            best[closer], label[closer] = low[closer], at + d2.argmin(axis=1)[closer]
+        return measured(best), label
+
+    def run(batches):
+        for batch in batches:
+            dist, label = nearest(_vectors(batch.column(3), components.shape[0]))
+            unusual = np.flatnonzero(dist > thresholds[label])
+            rows = batch.take(pa.array(unusual))
+            filled, scores = _vectors(rows.column(2), len(medians)), _vectors(rows.column(3), components.shape[0])
+            tried = [nearest(scores - (filled[:, [i]] - medians[i]) * components[:, i]) for i in range(len(medians))]
+            left, where = (np.stack(column, axis=1) for column in zip(*tried))
+            at, n = left.argmin(axis=1), np.arange(len(unusual))
+            values = rows.column(1).flatten().take(pa.array(n * len(medians) + at))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(dist[unusual]), pa.array(thresholds[label[unusual]]), pa.array(at.astype(np.int32)), values,
+                 pa.array(left[n, at]), pa.array(left[n, at] <= thresholds[where[n, at]])],
+                names=["keys", "dist", "threshold", "at", "value", "dist_without", "normal_without"])
+
+    return run
+
+
 def pairs_kernel(ids: list, centers: list):
     """Replace the last column, a vector, by one row per centre with its id and distance."""
     ids, centers = np.asarray(ids, dtype=np.int32), np.asarray(centers, dtype=np.float64)

@@ -81,11 +81,15 @@ def approx_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+def real_day(date: str = "Date"):
+    """Whether a text is a day of the calendar written YYYY-MM-DD; false for null."""
+    parsed = F.try_to_date(F.col(date), "yyyy-MM-dd")
+    real = F.col(date).rlike(DATE_TEXT) & parsed.isNotNull() & (F.date_format(parsed, "yyyy-MM-dd") == F.col(date))
+    return F.coalesce(real, F.lit(False))
+
+
 def quarantine_reason(features=MATRIX_FEATURES):
-    parsed = F.try_to_date(F.col("Date"), "yyyy-MM-dd")
-    real_day = F.col("Date").rlike(DATE_TEXT) & parsed.isNotNull() & \
-        (F.date_format(parsed, "yyyy-MM-dd") == F.col("Date"))
-    reason = F.when(~F.coalesce(real_day, F.lit(False)), F.lit("bad_date"))
+    reason = F.when(~real_day(), F.lit("bad_date"))
     for f in features:
         reason = reason.when(F.col(f).isNull(), F.lit(f"null:{f}"))
     return reason

@@ -11,13 +11,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typica.config import EUCLIDEAN, SQUARED, ProfileSettings
 from typica.plans.cell_jobs import login_cells
 from typica.plans.event_jobs import day_hour_matrix, user_day_matrix, user_matrix
-from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, usable_embeddings
+from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, real_day, usable_embeddings
 from typica.plans.profiling import ProfileModel, fit_profile
 from typica.session import run_dir
 from typica.sources.cells import (
@@ -157,6 +159,33 @@ def unusual_day_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_detector(df).reasons(df.where(F.col("Date") >= TRAINING_END))
 
 
+def backtest(df: DataFrame, keys, features, settings: ProfileSettings = SQUARED, date: str = "Date", at_once: int = 4) -> list:
+    """Fit on all days before each month, score the month, and count what would have been flagged.
+
+    Returns ``(month, train_rows, k, dense_clusters, scored_rows, unusual_rows)`` for every month
+    with an earlier one.  The months' fits don't depend on each other: ``at_once`` of them run at
+    the same time, so that one month's small jobs fill the gaps of another's.
+    """
+    month = F.substring(date, 1, 7)
+    days = df.where(real_day(date))
+    sizes = sorted(tuple(r) for r in days.groupBy(month.alias("month")).agg(F.count(F.lit(1))).collect())
+
+    def judge(at: int) -> tuple:
+        name, rows = sizes[at]
+        model = fit_profile(days.where(F.col(date) < name), keys, features, settings)
+        unusual = model.score(days.where(month == name)).where("unusual").count()
+        return name, sum(n for _, n in sizes[:at]), model.clustering.k, len(model.profile_rows), rows, unusual
+
+    with ThreadPoolExecutor(at_once) as pool:
+        return list(pool.map(judge, range(1, len(sizes))))
+
+
+def detector_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the detector would have flagged each month, had it been fitted on everything before that month."""
+    rows = backtest(activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES)
+    return spark.createDataFrame(rows, "month string, train_rows bigint, k int, dense_clusters int, scored_rows bigint, unusual_rows bigint")
+
+
 def usual_clusters(scored: DataFrame, key: str, period: str) -> DataFrame:
     """Rows and most frequent cluster of each key before and after; ``period`` is true for rows after.
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from typica.config import ProfileSettings
 from typica.functions.vectors import array_of, nearest
+from typica.operators.kernels import reason_kernel
 from typica.operators.kmeans import Clustering, label_points, repeatable_kmeans, weighted_points
 from typica.operators.outliers import FeatureStats, Fences, fit_fences
 from typica.operators.pca import PcaFit, fit_pca
@@ -100,32 +101,18 @@ class ProfileModel:
         so the row isn't projected again.  ``dist_without`` is the distance then left to the nearest
         dense centre and ``normal_without`` says whether it is within that centre's threshold.
         """
-        schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in self.keys]
-                           + ["dist double", "threshold double", "feature string", "value double", "median double",
-                              "dist_without double", "normal_without boolean"])
-        rows = sorted(self.profile_rows, key=lambda r: r[0])
-        if not rows:
-            return df.sparkSession.createDataFrame([], schema)
-        centers, thresholds = [r[5] for r in rows], F.array(*[F.lit(float(r[6])) for r in rows])
-        measured = (lambda d: d) if self.settings.metric == "squared" else F.sqrt
-        medians = [self.fences.by_feature()[f].median for f in self.features]
-
-        stored = df.withColumn("_stored", array_of(self.features))
-        filled = self.fences.fill_missing(stored, [*self.keys, "_stored"], self.settings.on_missing)
-        filled = filled.select(*self.keys, "_stored", array_of(self.features).alias("_filled"))
-        scored = filled.withColumn("_scores", self.pca.scores_column("_filled")).withColumn("_near", nearest("_scores", centers))
-        unusual = scored.withColumns({"dist": measured(F.col("_near.d")), "threshold": F.get(thresholds, F.col("_near.c"))}) \
-            .where(F.col("dist") > F.col("threshold"))
-
-        without = F.array(*[F.array(*[F.col("_scores")[j] - (F.col("_filled")[i] - F.lit(medians[i])) * F.lit(component[i])
-                                      for j, component in enumerate(self.pca.kept)]) for i in range(len(self.features))])
-        left = F.transform(F.transform(without, lambda scores: nearest(scores, centers)),
-                           lambda near, i: F.struct(near["d"].alias("d"), i.alias("i"), near["c"].alias("c")))
-        best, at = unusual.withColumn("_best", F.array_min(left)), F.col("_best.i")
-        return best.select(
-            *self.keys, "dist", "threshold", F.get(F.lit(self.features), at).alias("feature"), F.get("_stored", at).alias("value"),
-            F.get(F.lit(medians), at).alias("median"), measured(F.col("_best.d")).alias("dist_without"),
-            (measured(F.col("_best.d")) <= F.get(thresholds, F.col("_best.c"))).alias("normal_without"))
+        keys = df.select(F.struct(*self.keys).alias("keys")).schema["keys"].dataType.simpleString()
+        schema = f"keys {keys}, dist double, threshold double, at int, value double, dist_without double, normal_without boolean"
+        rows, medians = sorted(self.profile_rows, key=lambda r: r[0]), [self.fences.by_feature()[f].median for f in self.features]
+        stored = df.select(*self.keys, *self.features, array_of(self.features).alias("_stored"))
+        vectors = self.fences.fill_missing(stored, [F.struct(*self.keys).alias("keys"), "_stored"], self.settings.on_missing)
+        scored = vectors.select("keys", F.col("_stored").alias("stored"), array_of(self.features).alias("filled")) \
+            .withColumn("scores", self.pca.scores_column("filled"))
+        kernel = reason_kernel([r[5] for r in rows], [r[6] for r in rows], medians, self.pca.kept, self.settings.metric == "squared")
+        found = scored.mapInArrow(kernel, schema) if rows else df.sparkSession.createDataFrame([], schema)
+        return found.select(
+            "keys.*", "dist", "threshold", F.get(F.lit(self.features), F.col("at")).alias("feature"), "value",
+            F.get(F.lit(medians), F.col("at")).alias("median"), "dist_without", "normal_without")
 
     # persistence -------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:

@@ -4,13 +4,16 @@ WITH every_copy AS (
   UNION ALL SELECT event_id, emp_id, event_type, event_ts, ingest_ts FROM login_backlog
 ),
 first_copy AS (
-  SELECT event_id, arg_min({'emp_id': emp_id, 'kind': lower(trim(event_type)), 'at': event_ts}, ingest_ts) AS e, min(ingest_ts) AS landed
-  FROM every_copy GROUP BY event_id
+  SELECT * FROM every_copy
+  QUALIFY row_number() OVER (PARTITION BY event_id
+                             ORDER BY ingest_ts, emp_id NULLS FIRST, event_type NULLS FIRST, event_ts NULLS FIRST) = 1
 ),
 counted AS (
-  SELECT e.emp_id AS emp_id, CAST(e.at AS DATE) AS day, e.kind AS kind, landed - e.at > INTERVAL 72 HOUR AS is_late
+  SELECT emp_id, CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS day, lower(trim(event_type)) AS kind,
+         ingest_ts - event_ts > INTERVAL 72 HOUR AS is_late
   FROM first_copy
-  WHERE e.emp_id IS NOT NULL AND e.kind IN ('login', 'login_failed', 'logout', 'mfa_challenge', 'password_reset')
+  WHERE emp_id IS NOT NULL
+    AND lower(trim(event_type)) IN ('login', 'login_failed', 'logout', 'mfa_challenge', 'password_reset')
 )
 SELECT emp_id, day, count(*) FILTER (WHERE NOT is_late) AS published, count(*) FILTER (WHERE is_late) AS late,
        count(*) FILTER (WHERE kind = 'login') AS login, count(*) FILTER (WHERE kind = 'login_failed') AS login_failed,

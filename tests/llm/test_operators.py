@@ -117,7 +117,7 @@ def test_copies_count_once_in_a_language_sample(spark):
     # Invented texts; every one has more copies than the sample has rows.
     texts = [f"the {word} of this town came back" for word in ("people", "water", "winter", "baker")]
     model = langid.fit(spark.createDataFrame([(t, "en") for t in texts for _ in range(70)], "text string, lang string"))
-    assert all(model.letters[0].count(t) == 1 for t in texts)
+    assert all(model.samples[0].count(t) == 1 for t in texts)
 
 
 def test_token_store_and_packing(spark, docs, none):

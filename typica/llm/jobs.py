@@ -36,7 +36,7 @@ def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids in doc_id order, read them back and digest them."""
     path = run_dir(spark, "token-ids")
     tokenstore.write_ids(read_table(spark, tables_dir, "documents"), path, tokenizer_file(), end_id=2)
-    return tokenstore.digests(tokenstore.read_ids(spark, path))
+    return tokenstore.read_digests(spark, path)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

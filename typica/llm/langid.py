@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Of each language, the sample has this many different passages at most, from anywhere in its labelled texts.
-SAMPLE_PASSAGES = 64
+SAMPLE_PASSAGES = 128
 PASSAGE_CHARS = 400
 #: Shorter passages are sampled only where a language has too few others.
 SHORT_PASSAGE = 20

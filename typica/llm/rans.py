@@ -15,19 +15,30 @@ from dataclasses import dataclass
 import numpy as np
 
 MAGIC = b"RANS0001"
-LANES = 32
+LANES = 128
 BLOCK_IDS = 1 << 16
 #: Coding steps between two checkpoints; a step codes one id in every lane.
-CHECKPOINT_STEPS = 512
+CHECKPOINT_STEPS = 128
+SMALL_IDS = 1 << 22
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 HEADER = struct.Struct("<8sQIIIIII")
 
 
-def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Distinct ids, their frequencies and the power of two that the frequencies add up to."""
-    symbols, counts = np.unique(ids, return_counts=True)
-    bits = max(12, min(18, int(len(ids)).bit_length()), int(len(symbols)).bit_length() + 2)
+def distinct_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ids in order, the place of each id among them, and their counts; counted without sorting while ids are small."""
+    if int(ids.max()) >= SMALL_IDS:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), dtype=np.int32)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
+def frequency_table(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Frequencies in proportion to the counts, none of them zero, and the power of two that they add up to."""
+    bits = max(12, min(18, int(counts.sum()).bit_length()), len(counts).bit_length() + 2)
     total = 1 << bits
     freqs = np.maximum(1, counts * total // counts.sum())
     spare = total - int(freqs.sum())
@@ -38,7 +49,7 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         cut = min(-spare, int(freqs[most]) // 2)
         freqs[most] -= cut
         spare += cut
-    return symbols.astype("<u4"), freqs.astype("<u4"), bits
+    return freqs.astype("<u4"), bits
 
 
 def encode_section(ids: np.ndarray) -> bytes:
@@ -46,10 +57,10 @@ def encode_section(ids: np.ndarray) -> bytes:
     n = len(ids)
     if not n:
         return HEADER.pack(MAGIC, 0, 0, 0, 0, 0, 0, 0)
-    symbols, freqs, bits = frequency_table(ids)
+    symbols, order, counts = distinct_ids(ids)
+    freqs, bits = frequency_table(counts)
     blocks = -(-n // BLOCK_IDS)
     steps = -(-n // (blocks * LANES))
-    order = np.searchsorted(symbols, ids)
     # Steps run over all blocks at once; ids past the end repeat the commonest one and are cut when read.
     padded = np.full(blocks * steps * LANES, np.argmax(freqs), dtype=np.int64)
     padded[:n] = order
@@ -73,7 +84,7 @@ def encode_section(ids: np.ndarray) -> bytes:
         if step % CHECKPOINT_STEPS == 0:
             marks[step] = state
     full, words = full.reshape(steps, blocks, LANES), words.reshape(steps, blocks, LANES)
-    table = zlib.compress(symbols.tobytes() + freqs.tobytes(), 1)
+    table = zlib.compress(symbols.astype("<u4").tobytes() + freqs.tobytes(), 1)
     states = np.stack([marks[s] for s in sorted(marks)]).reshape(-1, blocks, LANES)
     before = np.concatenate([np.zeros((1, blocks), np.int64), np.cumsum(full.sum(2), axis=0)])[sorted(marks)]
     parts, directory = [], []

@@ -62,23 +62,39 @@ def write_ids(docs: DataFrame, path: str, tokenizer_path: str, end_id: int,
     ordered.mapInArrow(_sections(tokenizer_path, end_id), SECTION).write.mode("errorifexists").parquet(path)
 
 
-def _decode(batches):
-    """Arrow function: sections with their start to one row of ids per document."""
+def _documents(batches):
+    """Sections with their start, decoded: document ids, places and lengths of their ids in the store, and all the ids."""
     for batch in batches:
         for row in batch.to_pylist():
             ids = Section(row["data"]).decode()
             if len(ids) != row["n_ids"]:
                 raise ValueError(f"a section of part {row['part']} holds {len(ids)} ids, not {row['n_ids']}")
             lengths = np.array(row["lengths"], dtype=np.int64)
-            ends = np.cumsum(lengths)
-            for lo in range(0, len(lengths), 1000):
-                cut = slice(lo, lo + 1000)
-                first, last = int(ends[lo] - lengths[lo]), int(ends[cut][-1])
-                offsets = np.concatenate([[0], ends[cut] - first]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["doc_ids"][cut], pa.int64()), pa.array(row["start"] + ends[cut] - lengths[cut]),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[first:last].view(np.int32)))],
-                    names=["doc_id", "start", "ids"])
+            yield row["doc_ids"], row["start"] + np.cumsum(lengths) - lengths, lengths, ids
+
+
+def _ids(batches):
+    """Arrow function: sections to one row of ids per document."""
+    for keys, starts, lengths, ids in _documents(batches):
+        ends = np.cumsum(lengths)
+        for lo in range(0, len(lengths), 1000):
+            cut = slice(lo, lo + 1000)
+            first, last = int(ends[lo] - lengths[lo]), int(ends[cut][-1])
+            offsets = np.concatenate([[0], ends[cut] - first]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys[cut], pa.int64()), pa.array(starts[cut]),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids[first:last].view(np.int32)))],
+                names=["doc_id", "start", "ids"])
+
+
+def _digests(batches):
+    """Arrow function: sections to the length and checksum of each document's ids."""
+    for keys, starts, lengths, ids in _documents(batches):
+        raw = memoryview(ids.astype("<u4").tobytes())
+        ends = (4 * np.cumsum(lengths)).tolist()
+        crcs = [zlib.crc32(raw[a:b]) for a, b in zip([0, *ends], ends)]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts), pa.array(lengths), pa.array(crcs, pa.int64())],
+                                         names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
 def _sections_with_start(spark: SparkSession, path: str) -> DataFrame:
@@ -92,18 +108,12 @@ def _sections_with_start(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id``, ``start`` (ids of all documents before it) and ``ids``."""
-    return _sections_with_start(spark, path).mapInArrow(_decode, "doc_id long, start long, ids array<int>")
-
+    return _sections_with_start(spark, path).mapInArrow(_ids, "doc_id long, start long, ids array<int>")
 
-def _digests(batches):
-    for batch in batches:
-        ids = batch.column(2)
-        flat, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-        crcs = [zlib.crc32(flat[a:b].astype("<u4").tobytes()) for a, b in zip(offsets[:-1], offsets[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.diff(offsets), pa.int64()),
-                                          pa.array(crcs, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
+def read_digests(spark: SparkSession, path: str) -> DataFrame:
+    """Per document ``doc_id``, ``start``, ``n_tokens`` and the checksum of its ids as little-endian unsigned 32-bit integers.
 
-def digests(stored: DataFrame) -> DataFrame:
-    """Length and checksum of each document's ids as little-endian unsigned 32-bit integers."""
-    return stored.mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    Every id is read and decoded, but only its document's digest leaves the task.
+    """
+    return _sections_with_start(spark, path).mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")

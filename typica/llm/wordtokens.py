@@ -12,14 +12,17 @@ import os
 import re
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import numpy as np
 
 #: Letters whose normal form and lower case need no context, then marks that the splitter keeps together.
-PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|*#$%&]*)")
+#: Words come one to a line; any other word fills the third group.
+WORD_PARTS = re.compile("^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|*#$%&]*)|(.+))$", re.M)
 WORD_END = "</w>"
-#: Distinct words kept per worker process; the store starts afresh beyond it.
+#: Distinct words kept per worker process, and their bytes; the store starts afresh beyond either.
 MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_BYTES = 16 << 20
 TEXT_CHUNK_BYTES = 2 << 20
 
 
@@ -49,7 +52,9 @@ class WordTokenizer:
         elif not self._drops_space():
             raise ValueError(f"{path}: this vocabulary encodes white space, so words can't be encoded alone")
         self.letters = _byte_letters()
+        del self.letters[ord(" ")]      # parts words here
         self.known: dict[bytes, bytes] = {}
+        self.known_bytes = 0
 
     def _drops_space(self) -> bool:
         apart = [i for w in ("one", "two") for i in self.whole.encode(w, add_special_tokens=False).ids]
@@ -57,8 +62,6 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]):
         """Yield the ids of each text as bytes; a null text has none."""
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known = {}
         chunk, size = [], 0
         for text in texts:
             chunk.append((text or "").encode().split())
@@ -69,37 +72,34 @@ class WordTokenizer:
         yield from self._encode_words(chunk)
 
     def _encode_words(self, chunk: list[list[bytes]]):
-        words = list(chain.from_iterable(chunk))
-        ids = list(map(self.known.get, words))
-        new = [i for i, found in enumerate(ids) if found is None]
-        self._learn({words[i] for i in new})
-        for i in new:
-            ids[i] = self.known[words[i]]
-        start = 0
+        if len(self.known) > MAX_KNOWN_WORDS or self.known_bytes > MAX_KNOWN_BYTES:
+            self.known, self.known_bytes = {}, 0
+        known = self.known
+        self._learn(list(set(chain.from_iterable(chunk)).difference(known)))
         for own in chunk:
-            yield b"".join(ids[start:start + len(own)])
-            start += len(own)
-
-    def _learn(self, words: set[bytes]) -> None:
-        plain, other = [], []
-        for word in words:
-            parts = self.model and PLAIN_WORD.fullmatch(word.decode())
-            if parts:
-                plain.append((word, parts[1].lower().encode(), parts[2].encode()))
-            else:
-                other.append(word)
-        parts = {x for _, letters, marks in plain for x in (letters, marks) if x} - self.known.keys()
-        self._learn_parts(list(parts))
-        for word, letters, marks in plain:
-            self.known[word] = self.known[letters] + (self.known[marks] if marks else b"")
+            yield b"".join(map(known.__getitem__, own))
+
+    def _learn(self, words: list[bytes]) -> None:
+        if not words:
+            return
+        known, other, lines = self.known, words, b"\n".join(words)
+        self.known_bytes += len(lines)
+        if self.model:
+            letters, marks, rest = zip(*WORD_PARTS.findall(lines.decode()))
+            letters = "\n".join(letters).lower().encode().split(b"\n")
+            marks = "\n".join(marks).encode().split(b"\n")
+            known[b""] = b""
+            self._learn_parts(list({*letters, *marks}.difference(known)))
+            known.update(zip(words, map(add, map(known.__getitem__, letters), map(known.__getitem__, marks))))
+            other = [word for word, whole in zip(words, rest) if whole]
         encoded = self.whole.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)
         for word, e in zip(other, encoded):
-            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+            known[word] = np.array(e.ids, dtype="<u4").tobytes()
 
     def _learn_parts(self, parts: list[bytes], at_once: int = 500) -> None:
         """Store the ids of words that the splitter leaves whole; a word's last piece marks its end."""
         lines = [parts[i:i + at_once] for i in range(0, len(parts), at_once)]
-        spelled = [" ".join(p.decode("latin-1").translate(self.letters) for p in line) for line in lines]
+        spelled = [b" ".join(line).decode("latin-1").translate(self.letters) for line in lines]
         for line, e in zip(lines, self.model.encode_batch_fast(spelled, add_special_tokens=False) if lines else []):
             ids = np.array(e.ids, dtype="<u4")
             cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()

@@ -14,8 +14,9 @@ from typica.llm import jobs, langid, packing, quality, simhash
 from typica.session import run_dir, write_table
 from typica.sources.tables import read_table
 
-#: A text needing more phrases per character than this is like nothing in the labelled samples.
-MAX_PHRASE_RATE = 0.6
+#: A text needing more phrases per character than this is in no language of the labelled samples.  Texts in
+#: those languages need up to 0.31, those in a related language that was left out of the samples mostly 0.35 to 0.48.
+MAX_PHRASE_RATE = 0.35
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Text operators on small tables that the tests build, odd rows included."""
 
 import hashlib
+import os
 import re
+import time
+import zlib
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from typica.llm import components, htmltext, imatch, langid, packing, quality, simhash, tokenstore, toxicity, warc
 from typica.session import run_dir
@@ -121,7 +125,6 @@ def test_copies_count_once_in_a_language_sample(spark):
 
 
 def test_token_store_and_packing(spark, docs, none):
-    import os
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     where = run_dir(spark, "test-ids")
     tokenstore.write_ids(docs, where, path, end_id=2)
@@ -168,6 +171,78 @@ def test_page_text_holds_the_whole_article(spark):
     assert got[6] == long and got[11].count("\n") == 2
 
 
+def page_text(source):
+    page = htmltext.Page(source)
+    return page.text([page.best_path()])
+
+
+# Invented markup around one long paragraph, and what belongs to the article beside it.
+LONG = "<p>" + "The long part of the article goes on. " * 9
+LAYOUTS = {
+    f'<body><article class="post comments-open">{LONG}</article><footer>(c)</footer>': [],
+    f'<body><div class="content no-sidebar">{LONG}</div>': [],
+    f'<body><form action=x><div>{LONG}</div><input name=q></form>': [],
+    f'<body><div class="sidebar-right"><article>{LONG}</article></div>': [],
+    f'<article>{LONG}<p class="advert">Buy!<p>After it.<ul><li class=ad>Buy more!<li>An item.</ul><p class="cookie-notice">We use them.</p></article>':
+        ["After it.", "An item."],
+    f'<article>{LONG}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</article>': ["So x=2 holds."],
+    f'<article>{LONG}</article><div class=comments>{LONG * 4}</div>': [],
+}
+
+
+@pytest.mark.parametrize("source", LAYOUTS)
+def test_page_layouts(source):
+    assert page_text(source) == "\n".join([" ".join(LONG[3:].split()), *LAYOUTS[source]])
+
+
+def test_a_paragraph_of_one_link_stays():
+    assert page_text(f"<article><p><a href=x>All of it a link</a><div class=content>{LONG}</div></article>").startswith("All of it a link\n")
+
+
+@pytest.mark.parametrize("source", ["<div>x" * 20000, "<a " * 50000, "<textarea>" * 20000, "<article>" * 20000, "<div>" * 9000 + "</p>" * 9000, "<!--" * 20000])
+def test_broken_pages_take_no_longer_than_their_length(source):
+    start = time.process_time()
+    page_text(source)
+    assert time.process_time() - start < 5
+
+
+def test_unseen_scripts_match_no_language(spark):
+    # Made-up Chinese: random pairs of 2000 characters.  Russian is in no sample.
+    rng = np.random.default_rng(3)
+    pairs = ["".join(map(chr, 0x4E00 + rng.integers(0, 2000, 2))) for _ in range(400)]
+    chinese = lambda: "".join(pairs[i] for i in rng.integers(0, 400, 300))
+    english = "the people of this town have always known that the water would come back"
+    model = langid.fit(spark.createDataFrame([(chinese(), "zh") for _ in range(40)] + [(english, "en"), ("ja", "xx")], "text string, lang string"))
+    counts, sizes = model.phrases([chinese(), "весною в час небывало жаркого заката в москве", english])
+    rates = counts / sizes[:, None]
+    assert model.languages == ["en", "xx", "zh"] and rates[0].argmin() == 2 and rates[0, 2] < 0.6 and rates[1].min() > 0.7 and rates[2, 0] < 0.1
+
+
+def test_phrases_equal_plain_longest_matches():
+    sample, text = "abracadabra", "abra cadxabrac"
+    alphabet = langid.Alphabet([sample])
+    model = langid.LanguageModel(["a"], [sample], [langid.phrase_table(alphabet.symbols(sample)[0])])
+    phrases, now = 1, ""
+    for c in text:
+        now += c
+        if now not in sample:
+            phrases, now = phrases + 1, c if c in sample else ""
+    assert model.phrases([text])[0][0, 0] == phrases
+
+
+def test_stored_digests_equal_a_plain_encoding(spark, docs, none):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, where, start = Tokenizer.from_file(path), run_dir(spark, "test-digests"), 0
+    tokenstore.write_ids(docs, where, path, end_id=2)
+    rows = by_id(tokenstore.read_digests(spark, where))
+    for i, text in enumerate(TEXTS):
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
+        assert tuple(rows[i]) == (i, start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    tokenstore.write_ids(none, f"{where}-none", path, end_id=2)
+    assert tokenstore.read_digests(spark, f"{where}-none").count() == 0
+
+
 def test_archives_and_index(spark):
     page = "<p>" + "same payload " * 20
     rows = [(3, "http://b.example/x y", page), (1, "http://www.a.example/?q=1", page), (2, None, None), (4, "http://a.example/", "é\r\n\r\nWARC/1.1\r\n"), (5, "http://c.example/", "é\r\n\r\nWARC/1.1\r\n")]

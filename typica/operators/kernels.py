@@ -10,6 +10,8 @@ sums.  Spark still partitions the points and combines the results.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -201,14 +203,26 @@ def cost_kernel(centers: list):
     return run
 
 
-def gram_kernel(n_rows: int):
-    """Per partition of columns ``x`` (one value per row): the sum of their shares of ``Y Y^T``, as rows ``(a, g)``."""
+def repair_columns(cols: np.ndarray, factor: float) -> np.ndarray:
+    """Each row of values with those outside its own midpoint quartile fences replaced by its median."""
+    ordered, top = np.sort(cols, axis=1), cols.shape[1] - 1
+    q1, median, q3 = ((ordered[:, math.floor(top * p)] + ordered[:, math.ceil(top * p)])[:, None] / 2 for p in (0.25, 0.5, 0.75))
+    margin = factor * (q3 - q1)
+    return np.where((cols < q1 - margin) | (cols > q3 + margin), median, cols)
+
+
+def gram_kernel(n_rows: int, iqr_factor: float | None = None):
+    """Per partition of columns ``x`` (one value per row): the sum of their shares of ``Y Y^T``, as rows ``(a, g)``.
+
+    With ``iqr_factor`` every column is first repaired by its own fences.
+    """
 
     def run(batches):
         g = np.zeros((n_rows, n_rows))
         for pdf in batches:
             if len(pdf):
                 cols = _matrix(pdf["x"])
+                cols = cols if iqr_factor is None else repair_columns(cols, iqr_factor)
                 cols -= cols.mean(axis=1, keepdims=True)
                 g += cols.T @ cols
         yield pd.DataFrame({"a": np.arange(n_rows, dtype=np.int32), "g": list(g)})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from typica.operators.grouped import grouped_quartiles, join_group
 from typica.operators.quantiles import (
-    DEFAULT_ACCURACY, exact_quartiles, long_array_values, long_values)
+    DEFAULT_ACCURACY, exact_quartiles, long_values)
 from typica.session import write_table
 
 
@@ -52,7 +52,6 @@ class Fences:
         rows = [(s.feature, s.n, s.q1, s.median, s.q3, s.iqr, s.lower, s.upper) for s in self.stats]
         return spark.createDataFrame(rows, STATS_SCHEMA.format(ftype=feature_type))
 
-    # column form -----------------------------------------------------
     def flag(self, feature: str) -> Column:
         s = self.by_feature()[feature]
         x = _clean(F.col(feature))
@@ -106,18 +105,6 @@ class Fences:
     def fill(self, df: DataFrame, keys) -> DataFrame:
         return df.select(*keys, *[self.filled(f).alias(f) for f in self.features])
 
-    # array form (wide tables, feature = position) ---------------------
-    def _arrays(self):
-        lo = [s.lower if s.lower is not None else float("-inf") for s in self.stats]
-        hi = [s.upper if s.upper is not None else float("inf") for s in self.stats]
-        med = [s.median for s in self.stats]
-        return F.lit(lo), F.lit(hi), F.lit(med)
-
-    def repair_array(self, col: str) -> Column:
-        lo, hi, med = self._arrays()
-        return F.transform(F.col(col), lambda x, i: F.when(
-            (x < lo[i]) | (x > hi[i]), med[i]).otherwise(x))
-
 
 def _clean(x: Column) -> Column:
     x = x.cast("double")
@@ -144,14 +131,6 @@ def fit_fences(df: DataFrame, features, factor: float = 1.5,
     return fences_from_quartiles(features, quartiles, factor)
 
 
-def fit_array_fences(df: DataFrame, col: str, width: int, factor: float = 1.5,
-                     accuracy: int = DEFAULT_ACCURACY) -> Fences:
-    """Fences per position of a fixed-width array column."""
-    positions = list(range(width))
-    quartiles = exact_quartiles(long_array_values(df, col), accuracy, features=positions)
-    return fences_from_quartiles(positions, quartiles, factor)
-
-
 # fences of every group ------------------------------------------------------------
 
 def fit_group_fences(df: DataFrame, key: str, features, path: str, scratch_dir: str, factor: float = 1.5) -> DataFrame:

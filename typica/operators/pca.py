@@ -126,13 +126,13 @@ def fit_pca(df: DataFrame, vec_col: str, variance: float = 0.65, max_components:
     return PcaFit(tuple(float(x) for x in mean), comps, tuple(float(r) for r in ratios), variance, n)
 
 
-def wide_variance_ratios(df: DataFrame, key_col: str, vec_col: str) -> list:
+def wide_variance_ratios(df: DataFrame, key_col: str, vec_col: str, iqr_factor: float | None = None) -> list:
     """Variance shares of a wide table with few rows, largest first.
 
     The d x d covariance and the n x n Gram matrix of the centred rows
     have the same non-zero eigenvalues, so only the small matrix is formed,
     whatever the width.  Values are transposed by a shuffle; each task
-    centres its columns and adds up their share of the Gram matrix with
+    repairs (with ``iqr_factor``) and centres its columns and adds up their share of the Gram matrix with
     NumPy, and the shares are summed row by row.  The driver decomposes the
     n x n matrix.
     """
@@ -147,7 +147,7 @@ def wide_variance_ratios(df: DataFrame, key_col: str, vec_col: str) -> list:
     long = df.join(F.broadcast(index), key_col).select("r", F.posexplode(vec_col).alias("j", "x"))
     columns = (long.groupBy("j").agg(F.array_sort(F.collect_list(F.struct("r", "x"))).alias("rx"))
                .select(F.transform("rx", lambda e: e.getField("x").cast("double")).alias("x")))
-    shares = columns.mapInPandas(gram_kernel(n), "a int, g array<double>")
+    shares = columns.mapInPandas(gram_kernel(n, iqr_factor), "a int, g array<double>")
     g = np.zeros((n, n))
     for row in shares.groupBy("a").applyInPandas(sum_rows, "a int, g array<double>").collect():
         g[row["a"]] = row["g"]

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typica.operators.outliers import fit_array_fences
+from typica.config import SQUARED
 from typica.operators.pca import cutoff_frame, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
 from typica.plans.event_jobs import day_user_matrix
 from typica.session import run_dir, scratch, write_table
 from typica.sources.tables import MATRIX_KEYS
 
-VARIANCE_TARGET = 0.65
+VARIANCE_TARGET = SQUARED.variance
+IQR_FACTOR = SQUARED.iqr_factor
 
 
 def _fit(spark: SparkSession, tables_dir: str):
@@ -45,9 +46,7 @@ def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     with scratch(spark, "day-user") as tmp:
         wide = write_table(day_user_matrix(spark, tables_dir).select(
             "day", F.transform("counts", lambda x: x.cast("double")).alias("x")), f"{tmp}/matrix")
-        width = wide.select(F.max(F.size("x"))).first()[0] or 0
-        repaired = wide.select("day", fit_array_fences(wide, "x", width).repair_array("x").alias("x"))
-        return cutoff_frame(spark, wide_variance_ratios(repaired, "day", "x"), VARIANCE_TARGET, min_ratio=1e-12)
+        return cutoff_frame(spark, wide_variance_ratios(wide, "day", "x", IQR_FACTOR), VARIANCE_TARGET, min_ratio=1e-12)
 
 
 def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

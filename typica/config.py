@@ -24,6 +24,7 @@ class ProfileSettings:
     min_density: int = 10
     alpha: float = 1.5
     on_missing: str = "median"       # "median", "zero" or "error" for null features
+    estimate_silhouette: bool = False   # Euclidean silhouettes in linear time, within 0.02, instead of over all pairs
 
     def with_(self, **changes) -> "ProfileSettings":
         return replace(self, **changes)

@@ -235,6 +235,92 @@ def sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": pdf["a"].iloc[:1], "g": [_matrix(pdf["g"]).sum(axis=0)]})
 
 
+def block_products_kernel(width: int):
+    """Per partition of rows ``mean, q``: sums of ``q q^T`` as rows 0 to ``width - 1`` and of ``mean q`` as the last row."""
+
+    def run(batches):
+        total = np.zeros((width + 1, width))
+        for pdf in batches:
+            if len(pdf):
+                q = _matrix(pdf["q"])
+                total[:width] += q.T @ q
+                total[width] += pdf["mean"].to_numpy() @ q
+        yield pd.DataFrame({"i": np.arange(width + 1, dtype=np.int32), "g": list(total)})
+
+    return run
+
+
+def turned_kernel(turn: np.ndarray):
+    """Multiply every array ``q`` by the matrix ``turn``."""
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pdf.assign(q=list(_matrix(pdf["q"]) @ turn))
+
+    return run
+
+
+def influence_kernel(centers: list):
+    """Per partition, labelling ``t`` and cluster ``c``: the weight and the weighted distances to the cluster's mean."""
+
+    def run(batches):
+        sums = [np.zeros((len(means), 2)) for means in centers]
+        for pdf in batches:
+            if len(pdf):
+                x, w, labs = _matrix(pdf["v"]), pdf["w"].to_numpy(dtype=np.float64), np.stack(pdf["lab"].to_numpy())
+                for t, means in enumerate(centers):
+                    far = np.linalg.norm(x - means[labs[:, t]], axis=1)
+                    np.add.at(sums[t], labs[:, t], np.stack([w, w * far], axis=1))
+        yield pd.DataFrame([(t, c, *row) for t, part in enumerate(sums) for c, row in enumerate(part)], columns=["t", "c", "n", "far"])
+
+    return run
+
+
+def witness_kernel(centers: list, totals: list, size: int):
+    """Draw points to stand for their clusters, each with a chance in proportion to its influence on summed distances.
+
+    Half of the chance follows the point's weight and half its distance from the cluster's mean, so
+    points far out are never missed.  ``u`` is the point's own number between 0 and 1.  Rows are
+    ``(t, c, v, far, f)``: the drawn point stands for a weight of ``f``.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x, w, labs, u = _matrix(pdf["v"]), pdf["w"].to_numpy(dtype=np.float64), np.stack(pdf["lab"].to_numpy()), pdf["u"].to_numpy()
+            for t, means in enumerate(centers):
+                own = labs[:, t]
+                n, spread = totals[t][own].T
+                far = np.linalg.norm(x - means[own], axis=1)
+                chance = np.minimum(1.0, size * w * (1 / n + np.where(spread > 0, far / np.where(spread > 0, spread, 1.0), 1 / n)) / 2)
+                at = np.flatnonzero(u < chance)
+                yield pd.DataFrame({"t": np.full(len(at), t, np.int32), "c": own[at].astype(np.int32), "v": list(x[at]),
+                                    "far": far[at], "f": w[at] / chance[at]})
+
+    return run
+
+
+def witness_sums_kernel(witnesses: list):
+    """Replace ``v`` by ``s``: summed distances to each cluster, estimated from its witnesses ``(points, weights)``."""
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf):
+                x = _matrix(pdf["v"])
+                sums = np.zeros((len(x), len(witnesses)))
+                for j, (y, f) in enumerate(witnesses):
+                    for at in range(0, len(x), 256):
+                        d2 = np.zeros((len(x[at:at + 256]), len(y)))
+                        for i in range(x.shape[1]):
+                            d2 += (x[at:at + 256, i, None] - y[None, :, i]) ** 2
+                        sums[at:at + 256, j] = np.sqrt(d2) @ f
+                yield pd.DataFrame({"w": pdf["w"], "lab": pdf["lab"], "s": list(sums)})
+
+    return run
+
+
 CENTERS_AT_ONCE = 64
 
 

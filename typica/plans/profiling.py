@@ -29,7 +29,7 @@ from typica.operators.kmeans import Clustering, label_points, repeatable_kmeans,
 from typica.operators.outliers import FeatureStats, Fences, fit_fences
 from typica.operators.pca import PcaFit, fit_pca
 from typica.operators.profile import PROFILE_SCHEMA, profile_from_clustering
-from typica.operators.silhouette import euclidean_silhouettes, squared_silhouettes
+from typica.operators.silhouette import estimated_euclidean_silhouettes, euclidean_silhouettes, squared_silhouettes
 from typica.session import scratch, write_table
 
 
@@ -173,6 +173,8 @@ def sweep(points: DataFrame, ks, settings: ProfileSettings) -> tuple[list, dict]
     try:
         if settings.metric == "squared":
             scores = squared_silhouettes(labelled)
+        elif settings.estimate_silhouette:
+            scores = estimated_euclidean_silhouettes(labelled)
         else:
             scores = euclidean_silhouettes(labelled, labelled)
     finally:

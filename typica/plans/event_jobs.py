@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typica.operators.quantiles import exact_quartiles, quartiles_frame
 from typica.session import run_dir, write_table
 from typica.sources.events import (
     EVENT_COLUMNS, classified_events, counted_events, day_hour_counts, day_user_counts,
@@ -62,6 +63,13 @@ def late_event_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restate_counts(events, run_dir(spark, "restated_counts"))
 
 
+def landing_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact midpoint quartiles of how long login events take to land, in microseconds, redelivered copies included."""
+    delay = F.expr("unix_micros(ingest_ts) - unix_micros(event_ts)").cast("double")
+    long = login_events(spark, tables_dir).select(F.lit("delay").alias("feature"), delay.alias("value"))
+    return quartiles_frame(spark, exact_quartiles(long, features=["delay"])).drop("feature")
+
+
 def user_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_counts(counted_events(login_events(spark, tables_dir)))
 

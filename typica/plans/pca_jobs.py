@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from typica.config import SQUARED
 from typica.operators.pca import cutoff_frame, fit_pca, wide_variance_ratios
 from typica.plans.matrix_jobs import assemble_features
-from typica.plans.event_jobs import day_user_matrix
+from typica.operators.sparse_pca import fit_sparse_pca, sparse_scores
+from typica.plans.event_jobs import day_user_matrix, login_events
 from typica.session import run_dir, scratch, write_table
 from typica.sources.tables import MATRIX_KEYS
 
@@ -49,6 +50,22 @@ def wide_pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
         return cutoff_frame(spark, wide_variance_ratios(wide, "day", "x", IQR_FACTOR), VARIANCE_TARGET, min_ratio=1e-12)
 
 
+def host_use(events: DataFrame) -> DataFrame:
+    """Entries ``row, col, x`` of the employee-by-host matrix: 1 where the employee has any event on the host."""
+    used = events.where("emp_id is not null and host is not null").select(F.col("emp_id").alias("row"), F.col("host").alias("col"))
+    return used.distinct().withColumn("x", F.lit(1.0))
+
+
+def host_use_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten main patterns in which employees use hosts; each employee's scores on them are written as a table."""
+    out = run_dir(spark, "host_use")
+    with scratch(spark, "host-use") as tmp:
+        entries = write_table(host_use(login_events(spark, tables_dir)), f"{tmp}/entries")
+        fit = fit_sparse_pca(entries, f"{out}/loadings")
+        write_table(sparse_scores(entries, fit).withColumnRenamed("row", "emp_id"), f"{out}/scores")
+    return spark.createDataFrame(list(enumerate(fit.ratios, start=1)), "component int, variance_ratio double")
+
+
 def scores_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the component scores as header CSV (keys, PC1..PCm), then read them back."""
     from typica.sources.csv import read_scores_csv, write_scores_csv

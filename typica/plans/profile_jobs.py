@@ -13,21 +13,21 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typica.config import EUCLIDEAN, SQUARED, ProfileSettings
 from typica.plans.cell_jobs import login_cells
-from typica.plans.event_jobs import day_hour_matrix, user_day_matrix, user_matrix
+from typica.plans.event_jobs import day_hour_matrix, login_events, user_day_matrix, user_matrix
 from typica.plans.matrix_jobs import EMBEDDING_WIDTH, activity, real_day, usable_embeddings
 from typica.plans.profiling import ProfileModel, fit_profile
-from typica.session import run_dir
+from typica.session import run_dir, write_table
 from typica.sources.cells import (
     cells_to_matrix as pivot_cells, next_version, profile_to_cells, split_row_key,
     upsert_cells, write_snapshot)
 from typica.sources.csv import read_activity_csv, write_profile_csv, write_scores_csv
 from typica.sources.named import append_cells, named_matrix, read_named
-from typica.sources.events import LOGIN_TYPES, shared_event_user_days, EVENT_TYPES
+from typica.sources.events import LOGIN_TYPES, shared_event_user_days, utc_day, EVENT_TYPES
 from typica.sources.tables import MATRIX_FEATURES, MATRIX_KEYS, numeric_features, read_table
 
 TRAINING_END = "2024-03-01"
@@ -119,6 +119,17 @@ def events_user_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profile(spark, df, ["user_id", "day"], EVENT_TYPES, SQUARED, k=FIXED_K)
 
 
+def euclidean_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Euclidean silhouettes of the daily export for k = 2..5, and which k was chosen; its profile is written as a table.
+
+    The export has too many distinct rows to compare all pairs, so silhouettes are estimated.
+    """
+    model = fit_profile(activity(spark, tables_dir), MATRIX_KEYS, MATRIX_FEATURES, EUCLIDEAN.with_(estimate_silhouette=True))
+    model.profile_frame(spark).write.parquet(f"{run_dir(spark, 'euclidean_activity')}/profile")
+    rows = [(k, silhouette, clusters, k == model.chosen_k) for k, silhouette, clusters in model.sweep]
+    return spark.createDataFrame(rows, "k int, silhouette double, n_clusters int, chosen boolean")
+
+
 def profile_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = activity(spark, tables_dir)
     model = fit_profile(df, MATRIX_KEYS, MATRIX_FEATURES, SQUARED)
@@ -153,6 +164,43 @@ def detector_score_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved_detector(df).score(df.where(F.col("Date") >= TRAINING_END))
 
 
+def unusual_runs(scored: DataFrame, day: str) -> DataFrame:
+    """Each employee's runs of unusual days without a normal day in between.
+
+    A day is unusual if any of its rows is.  Rows are collapsed to days first, so an employee's
+    window holds no more rows than there are days.
+    """
+    far = F.max(F.when(F.col("unusual"), F.col("dist"))).alias("dist")
+    days = scored.groupBy("emp_id", F.col(day).alias("day")).agg(F.max("unusual").alias("unusual"), far)
+    normal_before = F.count_if(~F.col("unusual")).over(Window.partitionBy("emp_id").orderBy("day"))
+    return (days.withColumn("run", normal_before).where("unusual").groupBy("emp_id", "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("unusual_days"),
+                 F.max("dist").alias("worst_dist"))
+            .drop("run"))
+
+
+def with_new_places(cases: DataFrame, events: DataFrame) -> DataFrame:
+    """Cases with the hosts and addresses that the employee used for the first time during each of them."""
+    places = F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("place")) for kind in ("host", "src_ip")]))
+    first_use = (events.join(cases.select("emp_id").distinct(), "emp_id", "left_semi")
+                 .select("emp_id", utc_day("event_ts").alias("day"), places.alias("p")).where("p.place is not null")
+                 .groupBy("emp_id", "p").agg(F.min("day").alias("day")))
+    during = (first_use.join(cases.select("emp_id", "first_day", "last_day"), "emp_id")
+              .where("day between first_day and last_day").groupBy("emp_id", "first_day")
+              .agg(*[F.array_sort(F.collect_list(F.when(F.col("p.kind") == kind, F.col("p.place")))).alias(name)
+                     for kind, name in (("host", "new_hosts"), ("src_ip", "new_addresses"))]))
+    none = F.array().cast("array<string>")
+    return (cases.join(during, ["emp_id", "first_day"], "left")
+            .withColumns({name: F.coalesce(name, none) for name in ("new_hosts", "new_addresses")}))
+
+
+def alert_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases to investigate: runs of an employee's unusual days, with the hosts and addresses that were new to them."""
+    scored = detector_score_days(spark, tables_dir).where(real_day("Date")).withColumn("day", F.to_date("Date"))
+    cases = write_table(unusual_runs(scored, "day"), f"{run_dir(spark, 'alert_cases')}/runs")
+    return with_new_places(cases, login_events(spark, tables_dir))
+
+
 def unusual_day_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why each flagged employee-day is unusual: the feature that, at its usual value, would leave it nearest to normal."""
     df = activity(spark, tables_dir)

@@ -44,6 +44,11 @@ class ProfileModel:
     profile_rows: list = field(default_factory=list)
     settings: ProfileSettings = field(default_factory=ProfileSettings)
 
+    @property
+    def chosen_k(self) -> int:
+        """The number of clusters that the sweep settled on."""
+        return best_k(self.sweep)[0]
+
     def profile_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.profile_rows, PROFILE_SCHEMA)
 

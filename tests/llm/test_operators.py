@@ -284,3 +284,36 @@ def test_fingerprints_of_texts_and_edits(docs, none):
     assert rows[4]["fingerprint"] == rows[5]["fingerprint"] and rows[4]["near_next"] == 1.0
     assert all(0 <= r[c] <= 1 for r in rows.values() for c in ("near_edited", "near_next"))
     assert imatch.edited_likeness(none).count() == 0
+
+
+def test_archives_are_bounded_by_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", {200: 4, 2000: 2, 1 << 62: 1})
+    pages = [(i, f"http://a.example/{i}", f"{i} " + "x" * size) for i, size in enumerate([10] * 6 + [1500] * 4 + [9000] * 3)]
+    path = run_dir(spark, "sized")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{path}/archives")
+    warc.build_index(spark, f"{path}/archives", f"{path}/index")
+    found = warc.captures(spark, f"{path}/index").collect()
+    assert {r["page_id"]: r["payload_bytes"] for r in found} == {i: len(html) for i, _, html in pages}
+    assert sorted(Counter(r["file"] for r in found).values()) == [1, 1, 1, 2, 2, 2, 4]
+
+
+def test_no_pages_give_an_empty_index(spark):
+    path = run_dir(spark, "none")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{path}/archives")
+    warc.build_index(spark, f"{path}/archives", f"{path}/index")
+    assert warc.captures(spark, f"{path}/index").count() == 0
+
+
+def test_quality_keeps_columns_named_like_its_own_steps(spark):
+    rows = spark.createDataFrame([(1, "a b", "s", "w", 5, "h")], "doc_id long, text string, source string, _words string, _SORTED int, _host string")
+    judged = quality.apply_rules(rows, host="_host").first()
+    assert (judged["_words"], judged["_SORTED"], judged["_host"], judged["n_words"]) == ("w", 5, "h", 2)
+
+
+@pytest.mark.parametrize("text", ["语" * 100_000, "ab" * 50_000, "a1" * 50_000, "aaab" * 25_000, "a " * 50_000])
+def test_long_unspaced_texts_are_scored_in_linear_time(text):
+    letters = np.zeros((len(toxicity.LETTERS),) * 3)
+    model = toxicity.ToxicityModel({" idiot ": 0.9}, 0.05, letters)
+    start = time.perf_counter()
+    assert model.score(text) == pytest.approx(0.05)
+    assert time.perf_counter() - start < 10

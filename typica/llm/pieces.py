@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-#: Distinct words kept per worker process; the store starts afresh beyond it.
+#: Distinct words kept per worker process, and their characters; the store starts afresh beyond either.
 MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_CHARS = 16 << 20
 
 
 class DoubleArrayTrie:
@@ -99,6 +101,7 @@ class PieceTokenizer:
         lines = any("\n" in p for p in words)
         self.cut = re.compile(r"(?s).+" if inside or lines else f"\n|{MARKER}*[^{MARKER}\n]+|{MARKER}+")
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     @classmethod
     def from_file(cls, path: str) -> "PieceTokenizer":
@@ -112,18 +115,19 @@ class PieceTokenizer:
     def best_path(self, text: str) -> list[int]:
         """Ids of the segmentation with the highest sum of scores; of equal ones, that whose last pieces start first."""
         codes = [self.trie.codes.get(c, 0) for c in text]
-        best, back = [0.0] + [-math.inf] * len(text), [(0, -1)] * (len(text) + 1)
+        best = array("d", [0.0]) + array("d", [-math.inf]) * len(text)
+        starts, chosen = array("q", [0]) * (len(text) + 1), array("q", [-1]) * (len(text) + 1)
         for at in range(len(text)):
             here, single = best[at], False
             for end, piece in self.trie.prefixes(codes, at):
                 single |= end == at + 1
                 if here + self.scores[piece] > best[end]:
-                    best[end], back[end] = here + self.scores[piece], (at, piece)
+                    best[end], starts[end], chosen[end] = here + self.scores[piece], at, piece
             if not single and here + self.byte_score > best[at + 1]:
-                best[at + 1], back[at + 1] = here + self.byte_score, (at, -1)
+                best[at + 1], starts[at + 1], chosen[at + 1] = here + self.byte_score, at, -1
         out, end = [], len(text)
         while end:
-            at, piece = back[end]
+            at, piece = starts[end], chosen[end]
             out += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[at:end].encode())]
             end = at
         return out[::-1]
@@ -132,8 +136,8 @@ class PieceTokenizer:
         """Ids as little-endian unsigned 32-bit integers; an empty text has none."""
         if not text:
             return b""
-        if len(self.known) > MAX_KNOWN_WORDS:
-            self.known = {}
+        if len(self.known) > MAX_KNOWN_WORDS or self.known_chars > MAX_KNOWN_CHARS:
+            self.known, self.known_chars = {}, 0
         marker = np.array([self.bytes[b] for b in MARKER.encode()], "<u4").tobytes()
         out = []
         # A marker in the text itself goes in as bytes, so that it isn't read back as a space.
@@ -145,6 +149,7 @@ class PieceTokenizer:
                 ids = self.known.get(word)
                 if ids is None:
                     ids = self.known[word] = np.array(self.best_path(word), "<u4").tobytes()
+                    self.known_chars += len(word)
                 out.append(ids)
         return b"".join(out)
 
@@ -166,7 +171,8 @@ def encode_and_decode(docs: DataFrame, path: str, key: str = "doc_id", text: str
     """Encode whole texts and decode them again.
 
     Returns ``doc_id``, ``n_pieces``, ``ids_crc32`` and ``restored`` (the decoded text equals the
-    original), with ``ids`` too if asked for.  A null text counts as empty.
+    original), with ``ids`` too if asked for.  A null text counts as empty; repeated rows are encoded
+    alike, and a table without rows gives none.
     """
     def run(batches):
         tokenizer = piece_tokenizer(path)

@@ -37,6 +37,16 @@ class QualityLimits:
     min_kept_share: float = 0.3       # of a text's characters that must be left without removed lines
 
 
+#: Names of columns that hold steps of the work; input columns of these names are set aside meanwhile.
+STEPS = ("_words", "_lines", "_windows", "_sorted", "_host", "_common")
+
+
+def _set_aside(docs: DataFrame) -> dict[str, str]:
+    """Other names for the columns that are named like steps; longer than any name there, so they are free."""
+    free = "_" * max([len(c) for c in docs.columns], default=0)
+    return {c: f"{free}_{i}" for i, c in enumerate(docs.columns) if c.lower() in STEPS}
+
+
 def _words(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(SPACE))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES))
@@ -105,6 +115,9 @@ def apply_rules(docs: DataFrame, host: str, text: str = "text", limits: QualityL
     with a null host form one host; repeated rows are judged alike.  Columns named like those added
     are replaced.
     """
+    given, aside = docs.columns, _set_aside(docs)
+    docs = docs.withColumnsRenamed(aside)
+    host, text = aside.get(host, host), aside.get(text, text)
     # Written first: its true size then decides whether Spark broadcasts it.
     common = write_table(common_lines(docs, host, text, limits), run_dir(docs.sparkSession, "common-lines")) \
         .select(F.col("host").alias("_host"), F.col("common").alias("_common"))
@@ -119,4 +132,4 @@ def apply_rules(docs: DataFrame, host: str, text: str = "text", limits: QualityL
     depleted = F.length("clean_text") < limits.min_kept_share * F.length(whole)
     out = out.withColumn("kept", ~F.col("base_failed") & ~depleted)
     # Through a generator, because a filter on ``kept`` is pushed below projections and repeats their expressions.
-    return out.select(*[c for c in docs.columns if c not in ADDED], F.inline(F.array(F.struct(*ADDED))))
+    return out.select(*[F.col(aside.get(c, c)).alias(c) for c in given if c.lower() not in ADDED], F.inline(F.array(F.struct(*ADDED))))

@@ -30,9 +30,10 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
 LETTER = rf"(?:[^\W\d_]|[{re.escape(''.join(STANDS_FOR))}])"
 APART = re.compile(rf"(?<![^\W_]){LETTER}(?:[ .\-_*]++{LETTER}){{3,}}(?![^\W_])")    # l e t t 3 r s apart
+#: A match starts where letters do, so that a long text without spaces is tried once and not from every letter.
 DISGUISED = re.compile(
-    r"[^\W_]*[^\W\d_][0-9@$!|+€(*]+(?=[^\W\d_])[^\s]*|(?<!\S)[0-9@$!|+€(]+[^\W\d_][^\s]*"  # signs within a word
-    r"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                            # a letter three times or more
+    r"(?<![^\W_])[^\W_]*[^\W\d_][0-9@$!|+€(*]+(?=[^\W\d_])[^\s]*|(?<!\S)[0-9@$!|+€(]+[^\W\d_][^\s]*"  # signs within a word
+    r"|(?<![^\W\d_])[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*")                                            # a letter three times or more
 GAPS = re.compile(r"[ .\-_*]+")
 REPEAT = re.compile(r"(.)\1+")
 SIGNS = "".join(c for c in STANDS_FOR if not c.isdigit())
@@ -44,8 +45,9 @@ CODES = np.array([LETTERS.find(c) if c in LETTERS else len(LETTERS) - 1 if c.isa
 #: Share of the letter model that comes from the known marks, which running text seldom holds.
 MARKS_SHARE = 0.02
 CHARS_AT_ONCE = 1 << 20
-#: Distinct words kept per worker process; the store starts afresh beyond it.
+#: Distinct words kept per worker process, and their letters; the store starts afresh beyond either.
 MAX_KNOWN_WORDS = 600_000
+MAX_KNOWN_LETTERS = 16 << 20
 
 
 def _apart(text: str) -> set[str]:
@@ -70,10 +72,13 @@ class _WordMarks(dict):
     def __init__(self, find):
         super().__init__()
         self.find = find
+        self.letters = 0
 
     def __missing__(self, word: str) -> tuple:
-        if len(self) > MAX_KNOWN_WORDS:
+        if len(self) > MAX_KNOWN_WORDS or self.letters > MAX_KNOWN_LETTERS:
             self.clear()
+            self.letters = 0
+        self.letters += len(word)
         found = self[word] = self.find(word)
         return found
 
@@ -97,10 +102,10 @@ class ToxicityModel:
             if options:
                 # A run may stand for one letter or for a true double.
                 steps.append([o * n for o in options for n in ((1, 2) if len(run[0]) > 1 else (1,))])
-        best = {(0, 0): (0.0, "")}
+        best = {(0, 0): (0.0, None)}      # by the last two letters: the score, and the letters as a chain from the last one back
         for options in steps + [[EDGE]]:
-            after: dict[tuple[int, int], tuple[float, str]] = {}
-            for context, (score, text) in best.items():
+            after: dict[tuple[int, int], tuple] = {}
+            for context, (score, before) in best.items():
                 for option in options:
                     own, last = score, context
                     for c in option:
@@ -108,9 +113,13 @@ class ToxicityModel:
                         own += self.letters[last + (code,)]
                         last = last[1], code
                     if last not in after or own > after[last][0]:
-                        after[last] = (own, text + option)
+                        after[last] = (own, (before, option))
             best = after
-        return max(best.values())[1].strip()
+        chain, letters = max(best.values(), key=lambda reading: reading[0])[1], []
+        while chain:
+            chain, option = chain
+            letters.append(option)
+        return "".join(reversed(letters)).strip()
 
     def _marks_in(self, word: str) -> tuple:
         """Marks in a word as written or as restored."""
@@ -149,7 +158,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     # Sorted and cut per label, so that every task passes on no more rows than are chosen.
     first = lambda value: known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(sample_rows)
     chosen = first(0).union(first(1))
-    line = F.array_min(F.transform(F.split("text", "\n"), lambda x: F.xxhash64(x)))
+    line = F.array_min(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text != ''")
     # At most two samples of keys are broadcast; only their texts are written, for the counts below.
     sample = write_table(texts.join(F.broadcast(chosen), "key").withColumn("line", line).dropDuplicates(["label", "line"]),
@@ -214,7 +223,10 @@ def _letter_model(counts: np.ndarray, marks: dict[str, float]) -> np.ndarray:
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` for every whole text; a null text is scored as empty."""
+    """``doc_id``, ``score`` and ``predicted`` for every whole text; a null text is scored as empty.
+
+    Repeated rows are scored alike, and a table without rows gives none.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

@@ -25,8 +25,9 @@ from typica.session import run_dir, write_table
 
 #: Payloads shorter than this are always stored.
 MIN_SHARED_BYTES = 100
-#: Bounds the size of an archive, which one task reads as a whole.
-RECORDS_PER_FILE = 2000
+#: One task reads an archive as a whole, so payloads up to each number of bytes are written with others
+#: of their kind, this many to a file: half a gigabyte at most.  Larger payloads have files of their own.
+RECORDS_PER_FILE = {1 << 18: 2000, 1 << 23: 64, 1 << 62: 1}
 BLOCK_LINES = 3000
 RECORD_URI = "urn:x-page:"
 CAPTURE = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, offset long, length long"
@@ -76,8 +77,11 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
         .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
     shared = write_table(shared, run_dir(pages.sparkSession, "shared-payloads"))
     refers = F.when(F.col("first") < F.col("page_id"), F.col("first"))
-    rows.join(shared, "digest", "left").withColumn("refers_to", refers).select(_record(date).alias("value")) \
-        .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    kind = F.expr("case " + " ".join(f"when payload_bytes <= {top} then {top}L" for top in sorted(RECORDS_PER_FILE)) + " end")
+    kinds = [r[0] for r in rows.select(kind).distinct().collect()]
+    for top in sorted(kinds) or [min(RECORDS_PER_FILE)]:
+        rows.where(kind == top).join(shared, "digest", "left").withColumn("refers_to", refers).select(_record(date).alias("value")) \
+            .write.mode("append").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE[top]).text(path)
 
 
 def read_record(content: bytes, at: int) -> tuple[dict[str, str], bytes, int]:
@@ -137,7 +141,10 @@ BLOCK = "first_key string, last_key string, lines int, data binary"
 
 
 def build_index(spark: SparkSession, archives: str, path: str) -> None:
-    """Read the archives back and write their captures as sorted, compressed blocks."""
+    """Read the archives back and write their captures as sorted, compressed blocks.
+
+    Every record is a capture, repeated ones too; archives without records give an empty index.
+    """
     files = spark.read.format("binaryFile").load(archives).select("path", "content")
     captures = write_table(files.mapInArrow(_captures, CAPTURE + ", key string"), f"{path}/captures")
     names = [x.split()[0] for x in CAPTURE.split(", ")]

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 import re
 import zlib
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -115,8 +114,7 @@ class PieceTokenizer:
     def best_path(self, text: str) -> list[int]:
         """Ids of the segmentation with the highest sum of scores; of equal ones, that whose last pieces start first."""
         codes = [self.trie.codes.get(c, 0) for c in text]
-        best = array("d", [0.0]) + array("d", [-math.inf]) * len(text)
-        starts, chosen = array("q", [0]) * (len(text) + 1), array("q", [-1]) * (len(text) + 1)
+        best, starts, chosen = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1), [-1] * (len(text) + 1)
         for at in range(len(text)):
             here, single = best[at], False
             for end, piece in self.trie.prefixes(codes, at):

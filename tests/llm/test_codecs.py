@@ -87,13 +87,14 @@ def test_pieces_restore_every_text(pieces):
 
 def test_piece_path_has_the_best_score_of_all_segmentations(pieces):
     known = {p: s for i, (p, s) in enumerate(zip(pieces.pieces, pieces.scores)) if i > 2 and i not in pieces.bytes.values()}
-    for word in ["▁internationalization", "▁über", "▁中文x", "▁▁▁a", "zzzzqq"]:
+    texts = ["internationalization", "über", "中文x", "  a", "zzzzqq", "a\0b"]
+    for text, found in zip(texts, pieces.encode_all(texts)):      # all new words are encoded together
+        word = "▁" + text.replace(" ", "▁")
         best = [0.0]
         for end in range(1, len(word) + 1):
             ways = [best[at] + known[word[at:end]] for at in range(end) if word[at:end] in known]
             ways += [] if word[end - 1] in known else [best[end - 1] + pieces.byte_score]
             best.append(max(ways))
-        found = pieces.best_path(word)
-        whole = [i for i in found if i not in pieces.bytes.values()]
+        whole = [i for i in np.frombuffer(found, "<u4") if i not in pieces.bytes.values()]
         spelled = sum(c not in known for c in word)
         assert sum(pieces.scores[i] for i in whole) + spelled * pieces.byte_score == pytest.approx(best[-1])

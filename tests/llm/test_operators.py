@@ -11,9 +11,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from typica.llm import components, htmltext, imatch, langid, packing, quality, simhash, tokenstore, toxicity, warc
+from typica.llm import components, htmltext, imatch, langid, packing, pieces, quality, simhash, tokenstore, toxicity, warc
 from typica.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, size int, bits string"
@@ -317,3 +318,16 @@ def test_long_unspaced_texts_are_scored_in_linear_time(text):
     start = time.perf_counter()
     assert model.score(text) == pytest.approx(0.05)
     assert time.perf_counter() - start < 10
+
+
+def test_pieces_of_a_table_equal_those_of_each_text_alone(spark):
+    texts = [None, "", "one  two\nthree", "one  two\nthree", "▁ marks ▁▁", "中文 café", "x" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit("clash"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = {r["doc_id"]: r for r in pieces.encode_and_decode(docs, path, with_ids=True).collect()}
+    alone = pieces.PieceTokenizer.from_file(path)
+    for at, text in enumerate(texts):
+        ids = alone.encode(text or "")
+        assert found[at]["ids"] == np.frombuffer(ids, "<u4").tolist()
+        assert (found[at]["n_pieces"], found[at]["ids_crc32"], found[at]["restored"]) == (len(ids) // 4, zlib.crc32(ids), True)
+    assert pieces.encode_and_decode(docs.limit(0), path).count() == 0

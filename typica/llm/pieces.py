@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+import struct
+import sys
 import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +25,10 @@ BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 #: Distinct words kept per worker process, and their characters; the store starts afresh beyond either.
 MAX_KNOWN_WORDS = 600_000
 MAX_KNOWN_CHARS = 16 << 20
+#: Texts are split into words together until they hold this many characters; their new words are encoded at once.
+CHARS_AT_ONCE = 1 << 16
+#: Pieces found in new words that are weighed at a time.
+MATCHES_AT_ONCE = 1 << 16
 
 
 class DoubleArrayTrie:
@@ -57,6 +64,9 @@ class DoubleArrayTrie:
                 self.check[start + c] = at
             queue += [(start + c, child) for c, child in node.items()]
         self._grow(max(self.base) + len(self.codes) + 1)
+        self.base, self.check, self.value = (np.array(x, np.int64) for x in (self.base, self.check, self.value))
+        self.code_of = np.zeros(sys.maxunicode + 1, np.int32)
+        self.code_of[[ord(c) for c in self.codes]] = list(self.codes.values())
 
     def _grow(self, size: int) -> None:
         more = size - len(self.check)
@@ -65,17 +75,23 @@ class DoubleArrayTrie:
             self.check += [-1] * more
             self.value += [-1] * more
 
-    def prefixes(self, codes: list[int], at: int):
-        """End and value of every word that starts at ``at``."""
-        node, base, check, value = 0, self.base, self.check, self.value
-        for end in range(at, len(codes)):
-            code = codes[end]
-            to = base[node] + code
-            if not code or check[to] != node:
-                return
-            node = to
-            if value[node] >= 0:
-                yield end + 1, value[node]
+    def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and value of every word found anywhere in ``codes``, by start; no word spans a zero.
+
+        All starts walk down the trie together, one character a step.
+        """
+        at = np.flatnonzero(codes)
+        node, found, length = np.zeros(len(at), np.int64), [], 0
+        while len(at):
+            code = codes[at + length]
+            to = self.base[node] + code
+            goes_on = (code > 0) & (self.check[to] == node)
+            at, node, length = at[goes_on], to[goes_on], length + 1
+            word = self.value[node] >= 0
+            found.append((at[word], at[word] + length, self.value[node[word]]))
+        starts, ends, values = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+        order = np.argsort(starts, kind="stable")
+        return starts[order], ends[order], values[order]
 
 
 class PieceTokenizer:
@@ -92,14 +108,16 @@ class PieceTokenizer:
             scores = list(scores)
             for rank, i in enumerate(sorted(words.values(), key=lambda i: (-scores[i], i))):
                 scores[i] = -math.log(rank + 2) - total
-        self.scores = scores
+        self.scores = np.array(scores, np.float64)
         self.byte_score = min(scores[i] for i in words.values()) - 10
         self.trie = DoubleArrayTrie(words)
         # Where no piece has a marker after another character, words can be encoded one by one.
         inside = any(MARKER in p.lstrip(MARKER) for p in words)
         lines = any("\n" in p for p in words)
-        self.cut = re.compile(r"(?s).+" if inside or lines else f"\n|{MARKER}*[^{MARKER}\n]+|{MARKER}+")
-        self.known: dict[str, bytes] = {}
+        self.cut = re.compile(r"(?s).+" if inside or lines else " *[^ \n]+| +|\n")
+        # A marker in the text itself goes in as bytes, so that it isn't read back as a space; it is the word None.
+        self.marker = np.array([self.bytes[b] for b in MARKER.encode()], "<u4").tobytes()
+        self.known: dict[str | None, bytes] = {None: self.marker}
         self.known_chars = 0
 
     @classmethod
@@ -111,45 +129,74 @@ class PieceTokenizer:
         special = {i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         return cls([model.id_to_piece(i) for i in ids], [model.get_score(i) for i in ids], special)
 
-    def best_path(self, text: str) -> list[int]:
-        """Ids of the segmentation with the highest sum of scores; of equal ones, that whose last pieces start first."""
-        codes = [self.trie.codes.get(c, 0) for c in text]
-        best, starts, chosen = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1), [-1] * (len(text) + 1)
-        for at in range(len(text)):
-            here, single = best[at], False
-            for end, piece in self.trie.prefixes(codes, at):
-                single |= end == at + 1
-                if here + self.scores[piece] > best[end]:
-                    best[end], starts[end], chosen[end] = here + self.scores[piece], at, piece
-            if not single and here + self.byte_score > best[at + 1]:
-                best[at + 1], starts[at + 1], chosen[at + 1] = here + self.byte_score, at, -1
-        out, end = [], len(text)
-        while end:
-            at, piece = starts[end], chosen[end]
-            out += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(text[at:end].encode())]
-            end = at
-        return out[::-1]
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of each word's segmentation with the highest sum of scores; of equal ones, that whose last pieces start first."""
+        text = "\0".join(words).replace(" ", MARKER) + "\0"
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        begins = np.cumsum(lengths + 1) - lengths - 1
+        codes = self.trie.code_of[chars]
+        codes[begins + lengths] = 0
+        starts, ends, pieces = self.trie.matches(codes)
+        # A character that is no piece by itself may become bytes.
+        alone = np.ones(len(chars), bool)
+        alone[starts[ends == starts + 1]] = False
+        alone[begins + lengths] = False
+        alone = np.flatnonzero(alone)
+        scores = np.concatenate([self.scores[pieces], np.full(len(alone), self.byte_score)])
+        starts, ends = np.concatenate([starts, alone]), np.concatenate([ends, alone + 1])
+        pieces = np.concatenate([pieces, np.full(len(alone), -1)])
+        order = np.argsort(starts, kind="stable")
+        best, came_from, chosen = [-math.inf] * len(chars), [0] * len(chars), [-1] * len(chars)
+        for at in begins.tolist():
+            best[at] = 0.0
+        for at in range(0, len(order), MATCHES_AT_ONCE):
+            some = order[at:at + MATCHES_AT_ONCE]
+            for start, end, piece, score in zip(starts[some].tolist(), ends[some].tolist(), pieces[some].tolist(), scores[some].tolist()):
+                total = best[start] + score
+                if total > best[end]:
+                    best[end], came_from[end], chosen[end] = total, start, piece
+        for word, begin, length in zip(words, begins.tolist(), lengths.tolist()):
+            ids, end = [], begin + length
+            while end > begin:
+                piece, start = chosen[end], came_from[end]
+                if piece >= 0:
+                    ids.append(piece)
+                else:
+                    ids += [self.bytes[b] for b in reversed(text[start].encode())]
+                end = start
+            self.known[word] = struct.pack(f"<{len(ids)}I", *reversed(ids))
+        self.known_chars += len(text)
+
+    def _words(self, text: str) -> list:
+        """The words of a text, each with the spaces before it; an empty text has none."""
+        if MARKER not in text:
+            return self.cut.findall(" " + text) if text else []
+        words = []
+        for i, part in enumerate(text.split(MARKER)):
+            words += [None] * (i > 0) + self.cut.findall(" " * (not i) + part)
+        return words
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text as little-endian unsigned 32-bit integers."""
+        waiting, chars = [], 0
+        for at, text in enumerate(texts, 1):
+            waiting.append(self._words(text))
+            chars += len(text)
+            if chars < CHARS_AT_ONCE and at < len(texts):
+                continue
+            if len(self.known) > MAX_KNOWN_WORDS or self.known_chars > MAX_KNOWN_CHARS:
+                self.known, self.known_chars = {None: self.marker}, 0
+            new = set().union(*waiting).difference(self.known)
+            if new:
+                self._learn(list(new))
+            for words in waiting:
+                yield b"".join(map(self.known.__getitem__, words))
+            waiting, chars = [], 0
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers; an empty text has none."""
-        if not text:
-            return b""
-        if len(self.known) > MAX_KNOWN_WORDS or self.known_chars > MAX_KNOWN_CHARS:
-            self.known, self.known_chars = {}, 0
-        marker = np.array([self.bytes[b] for b in MARKER.encode()], "<u4").tobytes()
-        out = []
-        # A marker in the text itself goes in as bytes, so that it isn't read back as a space.
-        for i, part in enumerate(text.split(MARKER)):
-            if i:
-                out.append(marker)
-            words = self.cut.findall((MARKER if not i else "") + part.replace(" ", MARKER))
-            for word in words:
-                ids = self.known.get(word)
-                if ids is None:
-                    ids = self.known[word] = np.array(self.best_path(word), "<u4").tobytes()
-                    self.known_chars += len(word)
-                out.append(ids)
-        return b"".join(out)
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids: bytes) -> str:
         """The text that ``encode`` was given."""
@@ -176,7 +223,7 @@ def encode_and_decode(docs: DataFrame, path: str, key: str = "doc_id", text: str
         tokenizer = piece_tokenizer(path)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            ids = [tokenizer.encode(t) for t in texts]
+            ids = list(tokenizer.encode_all(texts))
             arrays = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64()),
                       pa.array([tokenizer.decode(x) == t for x, t in zip(ids, texts)])]
             if with_ids:

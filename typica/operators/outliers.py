@@ -157,3 +157,17 @@ def group_outliers(df: DataFrame, fences: DataFrame, key: str, keys, features) -
     values = F.array(*[F.struct(F.lit(f).alias("feature"), F.col("values")[f].alias("value"), F.col("fences")[f].alias("fence")) for f in features])
     outside = F.filter(values, lambda x: (x["value"] < x["fence"]["lower"]) | (x["value"] > x["fence"]["upper"]))
     return joined.select(*keys, F.inline(outside)).select(*keys, "feature", "value", "fence.*")
+
+
+def repair_groups(df: DataFrame, fences: DataFrame, key: str, features) -> DataFrame:
+    """Each row's ``key`` and complete vector ``v``, repaired and filled by its own group's fences and medians.
+
+    A feature without any value in a group is 0 there.  Groups without any value at all have no rows.
+    """
+    def usable(f: str) -> Column:
+        x, fence = F.col("values")[f], F.col("fences")[f]
+        inside = F.when((x < fence["lower"]) | (x > fence["upper"]), fence["median"]).otherwise(x)
+        return F.coalesce(inside, fence["median"], F.lit(0.0))
+
+    joined = join_group(df.select(key, F.struct(*[_clean(F.col(f)).alias(f) for f in features]).alias("values")), fences, key, "n")
+    return joined.select(key, F.array(*[usable(f) for f in features]).alias("v"))

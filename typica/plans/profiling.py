@@ -188,14 +188,29 @@ def sweep(points: DataFrame, ks, settings: ProfileSettings) -> tuple[list, dict]
     return rows, clusterings
 
 
+class NoClustering(ValueError):
+    """No candidate k tells the points apart."""
+
+
 def best_k(rows) -> tuple[int, float]:
     """Highest silhouette strictly above 0; a tie keeps the smaller k."""
     ok = [(k, s) for k, s, *_ in rows if s is not None and s > 0]
     if not ok:
-        raise ValueError("no candidate k has a positive silhouette; the data has no usable clustering")
+        raise NoClustering("no candidate k has a positive silhouette; the data has no usable clustering")
     return min(ok, key=lambda ks: (-ks[1], ks[0]))
 
 
+def profile_points(points: DataFrame, settings: ProfileSettings, k: int | None = None) -> tuple[Clustering, list, list]:
+    """Cluster weighted points, with the best candidate k unless ``k`` is given; also the sweep's and the profile's rows."""
+    if k is not None:
+        rows, clustering = [], repeatable_kmeans(points, [k], settings.max_iter, strict=True)[k]
+    else:
+        rows, clusterings = sweep(points, settings.ks, settings)
+        clustering = clusterings[best_k(rows)[0]]
+    prof = profile_from_clustering(points, clustering, settings.metric, settings.min_density, settings.alpha)
+    return clustering, rows, sorted((tuple(r) for r in prof.collect()), key=lambda r: r[0])
+
+
 def fit_profile(df: DataFrame, keys, features, settings: ProfileSettings, k: int | None = None) -> ProfileModel:
     """Fit the whole profile; ``k`` fixes the number of clusters instead of sweeping.
 
@@ -208,13 +223,5 @@ def fit_profile(df: DataFrame, keys, features, settings: ProfileSettings, k: int
         data = materialise(df, keys, features, f"{tmp}/input")
         fences, pca, scores = prepare_scores(data, keys, features, settings)
         points = weighted_points(scores, "scores", f"{tmp}/points")
-        if k is not None:
-            clustering = repeatable_kmeans(points, [k], settings.max_iter, strict=True)[k]
-            rows = []
-        else:
-            rows, clusterings = sweep(points, settings.ks, settings)
-            chosen, _ = best_k(rows)
-            clustering = clusterings[chosen]
-        prof = profile_from_clustering(points, clustering, settings.metric, settings.min_density, settings.alpha)
-        profile_rows = sorted((tuple(r) for r in prof.collect()), key=lambda r: r[0])
+        clustering, rows, profile_rows = profile_points(points, settings, k)
     return ProfileModel(keys, features, fences, pca, clustering, rows, profile_rows, settings)

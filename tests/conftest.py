@@ -37,3 +37,11 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """While a test runs, a join that sends rows through the driver fails."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    yield
+    spark.conf.unset("spark.sql.maxBroadcastTableSize")

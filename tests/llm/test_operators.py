@@ -331,3 +331,11 @@ def test_pieces_of_a_table_equal_those_of_each_text_alone(spark):
         assert found[at]["ids"] == np.frombuffer(ids, "<u4").tolist()
         assert (found[at]["n_pieces"], found[at]["ids_crc32"], found[at]["restored"]) == (len(ids) // 4, zlib.crc32(ids), True)
     assert pieces.encode_and_decode(docs.limit(0), path).count() == 0
+
+
+def test_near_duplicates_are_found_without_broadcasts(spark, no_broadcast):
+    # Made-up texts: every third repeats its predecessor, so there are links, copies and single documents.
+    texts = [" ".join(f"w{(i - (i % 3 == 2)) * 7 + j}" for j in range(40)) for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
+    assert groups == {i: i - (i % 3 == 2) for i in range(90)}

@@ -1,8 +1,8 @@
 """Connected components of a link table by alternating star contraction.
 
 Each pass hangs every node's larger neighbours, then its smaller ones, on the smallest node it
-knows.  Only aggregations with map-side partial minima and equality joins are used, so a node with
-very many links is neither gathered in one task nor brought to the driver.  Every pass is written
+knows.  Only aggregations with map-side partial minima and merge joins are used, so a node with very
+many links is never held in memory and no links are brought to the driver.  Every pass is written
 to the shared folder, which cuts the lineage and survives lost executors.
 """
 
@@ -31,9 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state[0]:
         both = now.union(now.select("b", "a"))
         nearest = both.groupBy("a").agg(F.min("b").alias("least"))
-        large = both.join(nearest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
+        large = both.join(nearest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct()
         nearest = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(nearest, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        small = large.join(nearest.hint("merge"), "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         step += 1
         now = write_table(small.union(nearest).distinct(), f"{folder}/{step}")
         before, state = state, _state(now)

@@ -6,6 +6,9 @@ one bit at a time left out, the upper half.  Fingerprints that share an index ke
 and their distance is verified.  Keys shared by very many fingerprints are not joined: there the
 other half is indexed with its bits left out too, after which all that share a key are within two
 bits, and each is linked to the smallest of them alone.  No link is lost and no group is paired out.
+
+Tables joined here grow with the documents, and compressed they look small enough to broadcast long
+before they fit the driver's memory.  They therefore ask for merge joins.
 """
 
 from __future__ import annotations
@@ -91,15 +94,15 @@ def links(prints: DataFrame) -> DataFrame:
     # A key with a bit left out matters only where that bit differs; equal halves meet in their own key.
     shared = indexed.groupBy("key").agg(F.count("*").alias("members"), F.min("side").alias("low"), F.max("side").alias("high")) \
         .where("members > 1 and (low != high or key < (2L << 32))").select("key", "members")
-    met = write_table(indexed.join(shared, "key"), run_dir(prints.sparkSession, "simhash"))
+    met = write_table(indexed.join(shared.hint("merge"), "key"), run_dir(prints.sparkSession, "simhash"))
     few = met.where(F.col("members") <= CROWDED)
     other = few.select("key", F.col("bits").alias("b"), F.col("side").alias("other_side"))
-    near = few.join(other, "key").where(
+    near = few.join(other.hint("merge"), "key").where(
         (F.col("bits") < F.col("b")) & ((F.col("side") != F.col("other_side")) | (F.col("key") < (2 << 32)))
         & (F.bit_count(F.col("bits").bitwiseXOR(F.col("b"))) <= MAX_BITS)).select(F.col("bits").alias("a"), "b")
     many = met.where(F.col("members") > CROWDED).select("bits", "key", _finer_keys(F.col("key"), F.col("bits")).alias("finer"))
     least = many.groupBy("key", "finer").agg(F.min("bits").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    stars = many.join(least, ["key", "finer"]).where("bits != b").select(F.col("bits").alias("a"), "b")
+    stars = many.join(least.hint("merge"), ["key", "finer"]).where("bits != b").select(F.col("bits").alias("a"), "b")
     return near.union(stars).distinct()
 
 
@@ -108,10 +111,13 @@ def _grouped(docs: DataFrame, shingle_words: int, key: str, text: str) -> DataFr
     prints = write_table(fingerprints(docs, shingle_words, key, text), run_dir(docs.sparkSession, "fingerprints"))
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = connected_components(links(distinct.select("bits")))
-    rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left") \
+    rooted = distinct.join(roots.hint("merge"), distinct["bits"] == roots["node"], "left") \
         .select("bits", "first", F.coalesce("root", "bits").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(rooted.join(lowest, "root").select("bits", "root", "component_id"), "bits")
+    # Written first: Spark splits a fingerprint that very many documents have only if both sides are plain tables.
+    groups = write_table(rooted.join(lowest.hint("merge"), "root").select("bits", "root", "component_id"),
+                         run_dir(docs.sparkSession, "fingerprint-groups"))
+    return prints.join(groups.hint("merge"), "bits")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -138,7 +144,6 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", te
     repeated = grouped.where("least").groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root")
     repeated = grouped.where("least").join(repeated, "root").select("doc_id", "text_hash", "root")
     others = grouped.where("not least").select("doc_id", "text_hash", F.lit(None).cast("long").alias("root"))
-    # Written first: its true size then decides whether Spark broadcasts it.
     marked = write_table(others.union(repeated).distinct(), run_dir(docs.sparkSession, "near-duplicates")) \
         .select(*[F.col(c).alias(f"_marked_{c}") for c in ("doc_id", "text_hash", "root")])
     same = F.col(key).cast("long").eqNullSafe(F.col("_marked_doc_id")) & (_text_hash(text) == F.col("_marked_text_hash"))

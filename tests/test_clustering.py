@@ -137,3 +137,18 @@ def test_clustering_jobs_leave_no_folders(spark, sf001):
         assert len(rows) == 4 and all(r["size"] > 0 for r in rows)
         assert [r["center"] for r in rows] == sorted(r["center"] for r in rows)
     assert set(os.listdir(folder)) == before
+
+
+def test_sampled_silhouette_meets_every_pair_of_blocks_in_many_tasks(spark):
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(400, 2)) + np.repeat([[0.0], [3.0]], 200, axis=0), 3)
+    labels = np.repeat([0, 1], 200)
+    pts = labelled_points(spark.createDataFrame([(list(map(float, r)), int(c)) for r, c in zip(x, labels)], "v array<double>, c int"), "v", "c")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        anchors = pts.where("w > 0")      # the same points, but judged as a sample
+        (value, clusters, used), = euclidean_silhouettes(anchors, pts, block_points=40)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert (clusters, used) == (2, 400)
+    assert value == pytest.approx(brute_silhouette(x, labels, "euclidean"), abs=1e-9)

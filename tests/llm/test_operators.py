@@ -339,3 +339,4 @@ def test_near_duplicates_are_found_without_broadcasts(spark, no_broadcast):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     groups = {r["doc_id"]: r["component_id"] for r in simhash.near_duplicates(docs).collect()}
     assert groups == {i: i - (i % 3 == 2) for i in range(90)}
+    assert {r["doc_id"] for r in simhash.one_of_each(docs).collect()} == set(groups.values())

@@ -142,11 +142,11 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, key: str = "doc_id", te
         "doc_id", "text_hash", "root", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("least"))
     grouped = write_table(grouped, run_dir(docs.sparkSession, "groups"))
     repeated = grouped.where("least").groupBy("root").agg(F.count("*").alias("n")).where("n > 1").select("root")
-    repeated = grouped.where("least").join(repeated, "root").select("doc_id", "text_hash", "root")
+    repeated = grouped.where("least").join(repeated.hint("merge"), "root").select("doc_id", "text_hash", "root")
     others = grouped.where("not least").select("doc_id", "text_hash", F.lit(None).cast("long").alias("root"))
     marked = write_table(others.union(repeated).distinct(), run_dir(docs.sparkSession, "near-duplicates")) \
         .select(*[F.col(c).alias(f"_marked_{c}") for c in ("doc_id", "text_hash", "root")])
     same = F.col(key).cast("long").eqNullSafe(F.col("_marked_doc_id")) & (_text_hash(text) == F.col("_marked_text_hash"))
-    single = docs.join(marked, same, "left_anti")
-    chosen = docs.join(marked.where("_marked_root is not null"), same).dropDuplicates(["_marked_root"])
+    single = docs.join(marked.hint("merge"), same, "left_anti")
+    chosen = docs.join(marked.where("_marked_root is not null").hint("merge"), same).dropDuplicates(["_marked_root"])
     return single.union(chosen.select(*docs.columns))

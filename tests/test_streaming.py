@@ -94,3 +94,7 @@ def test_redeliveries_alone_change_nothing_and_other_days_stay_closed(spark):
     seen = seen_on(spark, f"{out}/_checkpoint/seen_event_ids", [dt.date(2024, 1, 3), dt.date(2030, 1, 1)])
     assert [r["event_id"] for r in seen.collect()] == [7]
     assert all("event_day=2024-01-03" in f for f in seen.inputFiles())
+
+
+def test_seen_ids_are_not_sent_through_the_driver(spark, no_broadcast):
+    test_counts_once_and_respects_lateness(spark)

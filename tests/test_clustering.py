@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from typica.config import EUCLIDEAN, SQUARED
+from typica.operators import kmeans
 from typica.operators.kmeans import cluster_sizes, repeatable_kmeans, weighted_points
 from typica.operators.profile import profile_from_clustering
 from typica.operators.silhouette import (
@@ -152,3 +153,31 @@ def test_sampled_silhouette_meets_every_pair_of_blocks_in_many_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert (clusters, used) == (2, 400)
     assert value == pytest.approx(brute_silhouette(x, labels, "euclidean"), abs=1e-9)
+
+
+def test_late_passes_read_only_points_that_can_still_change(spark, monkeypatch):
+    """Overlapping made-up groups take many passes; the centres are those of passes over every point."""
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.normal(c, 1.0, (1500, 2)) for c in (0.0, 2.0, 4.5)])
+    points = spark.createDataFrame([(i, v.tolist(), 1 + i % 3) for i, v in enumerate(x)], "pid long, v array<double>, w long").persist()
+    read, summed = [], kmeans._summed
+
+    def counting(df, kernel, m):
+        read.append(df.count())
+        return summed(df, kernel, m)
+
+    monkeypatch.setattr(kmeans, "_summed", counting)
+    seeds = {k: x[:k].tolist() for k in (3, 4)}
+    found = kmeans.lloyd(points, seeds, 300, 2)
+    w = 1 + np.arange(len(x)) % 3
+    for k, centers in seeds.items():
+        centers, label = np.array(centers), None
+        for passes in range(1, 301):
+            last, label = label, ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+            if last is not None and (last == label).all():
+                break
+            centers = np.array([np.average(x[label == j], axis=0, weights=w[label == j]) for j in range(k)])
+        assert found[k].converged and found[k].iterations == passes - 1 > 10
+        np.testing.assert_allclose(found[k].centers, sorted(centers.tolist()), rtol=1e-9)
+    assert read[:9] == [len(x)] * 9 and min(read) < len(x) / 4
+    points.unpersist()

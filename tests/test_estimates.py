@@ -56,3 +56,15 @@ def test_small_and_flat_sparse_matrices(spark):
     assert small.ratios == pytest.approx([0.75, 0.25])
     with pytest.raises(ValueError, match="zero total variance"):
         fit_sparse_pca(entries_of(spark, np.ones((4, 3))), run_dir(spark, "loadings"))
+
+
+def test_batches_without_a_witness_are_passed_over(spark):
+    """Large inputs have many batches from which no point is drawn; here a batch is a single made-up point."""
+    rows = [(i, [float(i % 2 * 50 + i % 7), float(i % 11)], 1, [i % 2]) for i in range(400)]
+    points = spark.createDataFrame(rows, "pid long, v array<double>, w long, lab array<int>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        (value, clusters), = estimated_euclidean_silhouettes(points, witnesses=20)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert clusters == 2 and value > 0.8

@@ -94,8 +94,9 @@ def start_user_day_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
     Seen event ids are kept below the checkpoint folder, next to the
     stream's offsets and commits.
     """
+    # A batch is handed over with every column of the stream, so those not counted are left in the files.
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source_dir))
+              .parquet(source_dir).select(*FIRST_COLUMNS))
     seen_dir = f"{checkpoint_dir.rstrip('/')}/seen_event_ids"
     writer = (events.writeStream.foreachBatch(_writer(out_dir, seen_dir, late_after_seconds))
               .option("checkpointLocation", checkpoint_dir))

@@ -98,3 +98,13 @@ def test_redeliveries_alone_change_nothing_and_other_days_stay_closed(spark):
 
 def test_seen_ids_are_not_sent_through_the_driver(spark, no_broadcast):
     test_counts_once_and_respects_lateness(spark)
+
+
+def test_columns_that_are_not_counted_stay_in_the_files(spark):
+    """Here the made-up details were written as numbers, so reading them as text would fail."""
+    base = tempfile.mkdtemp(prefix="stream-")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    rows = spark.createDataFrame([r for file in FILES[:1] for r in file], SCHEMA)
+    rows.withColumn("detail", F.lit(1).cast("bigint")).coalesce(1).write.parquet(f"{base}/src")
+    result = run_to_end(spark, f"{base}/src", f"{base}/out", f"{base}/out/_checkpoint", schema)
+    assert counts(result) == {(7, "2024-01-01"): (2, 0, 0)}

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from typica.streaming.user_day_counts import read_late_events, read_user_day_counts, run_to_end, seen_on
+from typica.streaming.user_day_counts import new_first_copies, read_late_events, read_user_day_counts, run_to_end, seen_on
 
 SCHEMA = ("event_id bigint, emp_id bigint, user_name string, event_ts timestamp, ingest_ts timestamp, "
           "event_type string, channel string, host string, src_ip string, user_agent string, "
@@ -100,6 +100,15 @@ def test_seen_ids_are_not_sent_through_the_driver(spark, no_broadcast):
     test_counts_once_and_respects_lateness(spark)
 
 
+def test_a_batch_is_shuffled_once_to_drop_copies_and_seen_events(spark):
+    events = spark.createDataFrame([r for file in FILES for r in file], SCHEMA)
+    seen = events.where("event_id = 1").selectExpr("event_id", "to_date(event_ts) AS event_day")
+    firsts = new_first_copies(events, seen)
+    assert sorted(r["event_id"] for r in firsts.collect()) == [2, 3, 4, 5, 6, 7]
+    # One shuffle for the batch and one for the seen ids.
+    assert new_first_copies(events, seen)._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+
+
 def test_columns_that_are_not_counted_stay_in_the_files(spark):
     """Here the made-up details were written as numbers, so reading them as text would fail."""
     base = tempfile.mkdtemp(prefix="stream-")

@@ -65,8 +65,9 @@ def new_first_copies(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Earliest copy per event of this batch, minus events seen in earlier batches; no event lacks its time."""
     firsts = (earliest_copies(batch.select(*FIRST_COLUMNS), FIRST_COLUMNS)
               .where(F.col("event_ts").isNotNull()).withColumn("event_day", utc_day("event_ts")))
-    # Merged, as seen ids grow with the stream and every batch would send them through the driver.
-    return firsts.join(seen.select("event_id", "event_day").hint("merge"), ["event_id", "event_day"], "left_anti")
+    # Merged, as seen ids grow with the stream and every batch would send them through the driver.  By event id alone,
+    # as the first copies already lie spread and sorted by it.
+    return firsts.join(seen.select("event_id").hint("merge"), "event_id", "left_anti")
 
 
 def _writer(out_dir: str, seen_dir: str, late_after_seconds: int):
